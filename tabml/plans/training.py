@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import finite_or_null, key_bucket
+from tabml.functions.columns import finite_or_null, group_size, key_bucket
 from tabml.operators.metrics import auc_from_counts, confusion_counts, roc_auc, score_counts, with_class_metrics
 from tabml.operators.prep import require_rows, split_by_source, union_by_name
 from tabml.plans.preparation import processed_passengers, read_raw
@@ -77,11 +77,20 @@ def assign_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pipeline
 
 
-def fit_imputer(raw: DataFrame, spec: FeatureSpec = PASSENGERS):
-    """Mean imputer over the raw rows (NULL and NaN skipped); stored as the model's first stage."""
+def fit_imputer(raw: DataFrame, spec: FeatureSpec = PASSENGERS) -> PipelineModel:
+    """Fill stages fitted on the raw rows, stored at the front of the model.
+
+    Age and Fare take their mean (NULL and NaN skipped); a family size that
+    cannot be derived (a count is missing) takes the most frequent one.
+    """
     cols = list(spec.impute_mean)
-    doubles = raw.select(*[finite_or_null(c).alias(c) for c in cols])
-    return Imputer(inputCols=cols, outputCols=cols, strategy="mean").fit(doubles)
+    values = raw.select(
+        *[finite_or_null(c).alias(c) for c in cols],
+        group_size("SibSp", "Parch").cast("double").alias("FamilySize"),
+    )
+    means = Imputer(inputCols=cols, outputCols=cols, strategy="mean").fit(values)
+    mode = Imputer(inputCols=["FamilySize"], outputCols=["FamilySize"], strategy="mode").fit(values)
+    return PipelineModel(stages=[means, mode])
 
 
 def feature_stages(spec: FeatureSpec = PASSENGERS) -> list:
@@ -160,9 +169,9 @@ def predictions(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFra
     return scored.select(*keep, p.alias("probability"), F.when(p > 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def with_imputer(imputer, fitted: PipelineModel) -> PipelineModel:
-    """Prefix a fitted pipeline with the raw-file mean imputer."""
-    return PipelineModel(stages=[imputer] + list(fitted.stages))
+def with_imputer(imputer: PipelineModel, fitted: PipelineModel) -> PipelineModel:
+    """Prefix a fitted pipeline with the fill stages fitted on the raw files."""
+    return PipelineModel(stages=list(imputer.stages) + list(fitted.stages))
 
 
 # ---------------------------------------------------------------- tuning
@@ -240,6 +249,7 @@ class Tuned:
     grid: DataFrame
     holdout: DataFrame
     feature_names: list[str]
+    fitted_rows: int = 0
 
 
 def feature_names(model: PipelineModel, spec: FeatureSpec = PASSENGERS) -> list[str]:
@@ -252,14 +262,16 @@ def feature_names(model: PipelineModel, spec: FeatureSpec = PASSENGERS) -> list[
 
 
 def tune(labelled: DataFrame, imputer, grid: dict = DEFAULT_GRID, seed: int = SEED,
-         spec: FeatureSpec = PASSENGERS, parallelism: int = 12, holdout_keys: DataFrame | None = None) -> Tuned:
+         spec: FeatureSpec = PASSENGERS, parallelism: int = 12, holdout_keys: DataFrame | None = None,
+         keep: tuple[str, ...] = ()) -> Tuned:
     """Tune on the fitted part of ``labelled``, refit the best setting and score the holdout.
 
     The holdout is the key-hash holdout of ``labelled`` (or the keys in
     ``holdout_keys``) and is never seen by any fit.
     """
     require_rows(labelled.filter(F.col(spec.label).isNotNull()), "labelled input")
-    split = with_holdout_split(labelled.filter(F.col(spec.label).isNotNull()), spec.key)
+    filled = imputer.transform(labelled.filter(F.col(spec.label).isNotNull()))
+    split = with_holdout_split(filled, spec.key)
     if holdout_keys is not None:
         marked = holdout_keys.select(spec.key).distinct().withColumn("_h", F.lit(True))
         split = split.join(marked, spec.key, "left").withColumn(
@@ -269,6 +281,7 @@ def tune(labelled: DataFrame, imputer, grid: dict = DEFAULT_GRID, seed: int = SE
     fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_rows(fit_rows, "fitted part")
+        fitted_rows = fit_rows.count()
         _log.info("cross-validating %d settings", len(grid_points(grid)))
         grid_table = summarize_grid(cross_validate(fit_rows, grid, 3, seed, parallelism, spec))
         grid_table = grid_table.persist(StorageLevel.MEMORY_AND_DISK)
@@ -277,10 +290,10 @@ def tune(labelled: DataFrame, imputer, grid: dict = DEFAULT_GRID, seed: int = SE
     finally:
         fit_rows.unpersist()
     model = with_imputer(imputer, fitted)
-    holdout = split.filter("split_name = 'holdout'").select(spec.key, *spec.features, spec.label)
-    scored = predictions(model, holdout, [spec.key, spec.label])
+    holdout = split.filter("split_name = 'holdout'").select(spec.key, *spec.features, spec.label, *keep)
+    scored = predictions(model, holdout, [spec.key, spec.label, *keep])
     return Tuned(model, best.num_trees, best.max_depth, best.mean_auc, grid_table, scored,
-                 feature_names(fitted, spec))
+                 feature_names(fitted, spec), fitted_rows)
 
 
 def holdout_report(tuned: Tuned, spec: FeatureSpec = PASSENGERS) -> DataFrame:
@@ -321,7 +334,7 @@ def train_passengers(spark: SparkSession, data_dir: str) -> Trained:
         train, test = read_raw(spark, data_dir)
         processed, _ = processed_passengers(spark, data_dir)
         labelled = split_by_source(processed, "train")
-        imputer = fit_imputer(union_by_name(train.select("Age", "Fare"), test.select("Age", "Fare")))
+        imputer = fit_imputer(union_by_name(train, test))
         tuned = tune(labelled, imputer)
         model_path = workspace(spark, data_dir, "models", "current")
         tuned.model.write().overwrite().save(model_path)
