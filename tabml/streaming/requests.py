@@ -10,10 +10,12 @@
 3. records are validated and the valid ones scored with the model loaded
    when the processor was built;
 4. accepted, rejected (quarantine) and scored records and the handled ids
-   are written partitioned by (arrival_day, epoch) with dynamic partition
-   overwrite, so a replayed micro-batch rewrites its own output only;
+   are written partitioned by (arrival month, epoch) with dynamic partition
+   overwrite, so a replayed micro-batch rewrites its own output only, and
+   readers of a few days prune to their months;
 5. the per-day rows (positive rate, drift of Age and Fare) are recomputed
-   for the days this micro-batch touched.
+   for the days this micro-batch touched and replace those days in the
+   small per-day tables (one row per day and column, whatever the volume).
 
 The stream checkpoint records which files were consumed, so a restart
 neither loses nor repeats rows.  Final results read the tables and keep,
@@ -37,6 +39,8 @@ from tabml.session import fresh_dir
 from tabml.sources.schemas import SCORE_REQUESTS
 
 DAY = "arrival_day"
+MONTH = "arrival_month"
+PARTS = [MONTH, "epoch"]
 RECORD_KEEP = ["request_id", "client_id", "received_at", DAY]
 DRIFT_COLS = ["Age", "Fare"]
 
@@ -75,25 +79,27 @@ class RequestLogProcessor:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
-    def _write(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+    def _write(self, df: DataFrame, name: str) -> None:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
+            .partitionBy(*PARTS)
             .parquet(self.path(name))
         )
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
         first = first_deliveries(batch).withColumnRenamed("first_received_at", "received_at")
-        first = first.withColumn(DAY, utc_day("received_at")).checkpoint(eager=True)
-        bounds = first.agg(F.min(DAY).alias("lo")).first()
-        if bounds.lo is None:
+        first = first.withColumn(DAY, utc_day("received_at")).withColumn(MONTH, F.trunc(DAY, "month"))
+        first = first.checkpoint(eager=True)
+        lo = first.agg(F.min(DAY)).first()[0]
+        if lo is None:
             return
         if self._exists("handled"):
-            horizon = F.date_sub(F.lit(bounds.lo), self.horizon_days)
+            since = F.date_sub(F.lit(lo), self.horizon_days)
             earlier = (
                 self.spark.read.parquet(self.path("handled"))
-                .filter((F.col(DAY) >= horizon) & (F.col("epoch") != epoch))
+                .filter((F.col(MONTH) >= F.trunc(since, "month")) & (F.col(DAY) >= since))
+                .filter(F.col("epoch") != epoch)
                 .groupBy("request_id")
                 .agg(F.min("received_at").alias("_seen"))
             )
@@ -101,25 +107,32 @@ class RequestLogProcessor:
                 F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))
             ).drop("_seen")
         first = first.withColumn("epoch", F.lit(epoch))
-        records = validate_records(first, RECORD_KEEP + ["epoch"]).checkpoint(eager=True)
-        self._write(first.select("request_id", "received_at", DAY, "epoch"), "handled", [DAY, "epoch"])
-        self._write(records.filter("valid"), "accepted", [DAY, "epoch"])
-        self._write(records.filter("NOT valid"), "rejected", [DAY, "epoch"])
-        scored = predictions(self.model, records.filter("valid"), RECORD_KEEP + ["epoch", "record_index"])
-        self._write(scored, "scored", [DAY, "epoch"])
-        days = records.select(DAY).distinct()
-        self._refresh_days(days)
+        records = validate_records(first, RECORD_KEEP + [MONTH, "epoch"]).checkpoint(eager=True)
+        self._write(first.select("request_id", "received_at", DAY, MONTH, "epoch"), "handled")
+        self._write(records.filter("valid"), "accepted")
+        self._write(records.filter("NOT valid"), "rejected")
+        scored = predictions(self.model, records.filter("valid"), RECORD_KEEP + PARTS + ["record_index"])
+        self._write(scored, "scored")
+        self._refresh_days(records.select(DAY, MONTH).distinct())
 
     def _current(self, name: str, days: DataFrame | None = None) -> DataFrame:
         """Rows of a table from each request's earliest handled delivery (optionally for some days)."""
         table = self.spark.read.parquet(self.path(name))
         handled = self.spark.read.parquet(self.path("handled"))
         if days is not None:
-            table = table.join(days, DAY, "left_semi")
-            handled = handled.join(days, DAY, "left_semi")
+            months = [r[0] for r in days.select(MONTH).distinct().collect()]
+            table = table.filter(F.col(MONTH).isin(months)).join(days.select(DAY), DAY, "left_semi")
+            handled = handled.filter(F.col(MONTH).isin(months)).join(days.select(DAY), DAY, "left_semi")
         earliest = handled.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
         return table.join(earliest, ["request_id", "received_at"], "left_semi")
 
+    def _replace_days(self, name: str, fresh: DataFrame, days: DataFrame) -> None:
+        """Swap the rows of the touched days in a small per-day table."""
+        if self._exists(name):
+            kept = self.spark.read.parquet(self.path(name)).join(days.select(DAY), DAY, "left_anti")
+            fresh = kept.unionByName(fresh)
+        fresh.coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(self.path(name))
+
     def _refresh_days(self, days: DataFrame) -> None:
         days = days.checkpoint(eager=True)
         scored = self._current("scored", days)
@@ -127,12 +140,12 @@ class RequestLogProcessor:
             F.count(F.lit(1)).alias("valid_records"),
             F.count_if(F.col("prediction") == 1).alias("predicted_positive"),
         ).withColumn("positive_rate", F.col("predicted_positive") / F.col("valid_records"))
-        self._write(rate, "daily_rate", [DAY])
+        self._replace_days("daily_rate", rate, days)
         accepted = self._current("accepted", days)
         cur = long_values(accepted, DRIFT_COLS, keep=[DAY])
-        expected = days.crossJoin(F.broadcast(column_list(self.spark, DRIFT_COLS)))
+        expected = days.select(DAY).crossJoin(F.broadcast(column_list(self.spark, DRIFT_COLS)))
         drift = ks_tests(self.reference, cur, expected, [DAY]).filter(F.col("cur_n") > 0)
-        self._write(drift, "daily_drift", [DAY])
+        self._replace_days("daily_drift", drift, days)
 
     # ------------------------------------------------------------ final results
 
