@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabml.session import checkpoint_root
+
 _RANGE = "_range"
 
 
@@ -27,9 +29,14 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
     ``df`` must hold one row per (group, ``order_col`` value), as after a
     ``groupBy(group + [order_col])``; ties are therefore grouped already.
+    It is checkpointed (written to the session's checkpoint folder) before use.
     """
     group_cols = list(group_cols)
     sum_cols = list(sum_cols)
+    checkpoint_root(df.sparkSession)
+    # The input feeds the boundaries, the windows and the range totals; materialize it once
+    # so the (usually much larger) data it was aggregated from is read a single time.
+    df = df.checkpoint(eager=True)
     if ranges > 1:
         cuts = [k / ranges for k in range(1, ranges)]
         bounds = df.groupBy(*group_cols).agg(

@@ -70,7 +70,10 @@ class HistoryStore:
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key: the record with the latest delivery (base rows count as earliest)."""
-        order = F.struct(F.col("last_loaded_at").isNotNull(), F.col("last_loaded_at"))
+        # Equal delivery times are broken by a hash of the record, so the same inputs always keep the same row.
+        order = F.struct(
+            F.col("last_loaded_at").isNotNull(), F.col("last_loaded_at"), F.xxhash64(*self.record_cols)
+        )
         winner = F.struct(*self.record_cols, "last_batch_id", "last_loaded_at")
         agg = rows.groupBy(self.key).agg(
             F.max_by(winner, order).alias("_w"), F.sum("deliveries").alias("deliveries")
