@@ -50,8 +50,7 @@ def _is_numeric(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
-def _int_value(x: Column) -> Column:
-    kind = F.schema_of_variant(x)
+def _int_value(x: Column, kind: Column) -> Column:
     number = F.try_variant_get(x, "$", "decimal(38,6)")
     from_number = F.when(
         _is_numeric(kind) & (number == F.floor(number)) & number.between(INT_MIN, INT_MAX),
@@ -62,8 +61,7 @@ def _int_value(x: Column) -> Column:
     return F.when(kind == "STRING", from_text).otherwise(from_number)
 
 
-def _double_value(x: Column) -> Column:
-    kind = F.schema_of_variant(x)
+def _double_value(x: Column, kind: Column) -> Column:
     text = F.try_variant_get(x, "$", "string")
     return (
         F.when(kind == "STRING", F.when(is_decimal_text(text), text.try_cast("double")))
@@ -71,24 +69,36 @@ def _double_value(x: Column) -> Column:
     )
 
 
-def _string_value(x: Column) -> Column:
-    return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
+def _string_value(x: Column, kind: Column) -> Column:
+    return F.when(kind == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def typed_fields(record: Column) -> list[Column]:
-    """The ten record fields, typed, NULL where the value is missing or unacceptable."""
-    is_object = F.schema_of_variant(record).startswith("OBJECT")
-    out = []
+def with_typed_fields(df: DataFrame, record: str) -> DataFrame:
+    """Add the ten record fields of the VARIANT column ``record``, typed, NULL where unacceptable.
+
+    Each field is looked up once and its JSON kind computed once (separate
+    projections, so the optimizer does not repeat them per use).
+    """
+    names = [f.name for f in RECORD]
+    keep = [c for c in df.columns if c != record]
+    is_object = F.schema_of_variant(F.col(record)).startswith("OBJECT")
+    raw = df.select(
+        *keep,
+        is_object.alias("_is_object"),
+        *[F.try_variant_get(F.col(record), f"$.{n}", "variant").alias(f"_x_{n}") for n in names],
+    )
+    kinds = raw.select("*", *[F.schema_of_variant(F.col(f"_x_{n}")).alias(f"_k_{n}") for n in names])
+    typed = []
     for f in RECORD:
-        x = F.try_variant_get(record, f"$.{f.name}", "variant")
+        x, k = F.col(f"_x_{f.name}"), F.col(f"_k_{f.name}")
         if f.dataType.typeName() == "integer":
-            value = _int_value(x)
+            value = _int_value(x, k)
         elif f.dataType.typeName() == "double":
-            value = _double_value(x)
+            value = _double_value(x, k)
         else:
-            value = _string_value(x)
-        out.append(F.when(is_object, value).alias(f.name))
-    return out
+            value = _string_value(x, k)
+        typed.append(F.when(F.col("_is_object"), value).alias(f.name))
+    return kinds.select(*keep, *typed)
 
 
 def validate_records(requests: DataFrame, keep: list[str]) -> DataFrame:
@@ -105,7 +115,7 @@ def validate_records(requests: DataFrame, keep: list[str]) -> DataFrame:
     )
     # An array with no elements has no records; an unusable body keeps one row.
     exploded = exploded.filter((F.col("_kind") == "invalid") | F.col("record_index").isNotNull())
-    typed = exploded.select(*keep, "_kind", "record_index", *typed_fields(F.col("_record")))
+    typed = with_typed_fields(exploded.select(*keep, "_kind", "record_index", "_record"), "_record")
     names = [f.name for f in RECORD]
     failed = F.when(
         F.col("_kind") == "invalid", F.array(F.lit("body"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.records import body_kind, body_records, parsed_body, validate_records
+from tabml.session import checkpoint_root
 from tabml.plans.training import load_model, predictions, train_passengers
 from tabml.sources.tables import read_table
 
@@ -89,33 +90,37 @@ def score_records(model, records: DataFrame) -> DataFrame:
 
 
 def answers(reqs: DataFrame, records: DataFrame, scored: DataFrame) -> DataFrame:
-    """One answer per request: record count, rejected count and classes in body order."""
-    per_record = records.select("request_id", "record_index", "valid").join(
+    """One answer per request: record count, rejected count and classes in body order.
+
+    An unusable body shows as a record row without an index; a request
+    without record rows sent an empty array.
+    """
+    per_record = records.select("request_id", "record_index").join(
         scored.select("request_id", "record_index", "prediction"), ["request_id", "record_index"], "left"
     )
-    grouped = per_record.filter(F.col("record_index").isNotNull()).groupBy("request_id").agg(
-        F.array_sort(F.collect_list(F.struct("record_index", "prediction"))).alias("_p")
+    grouped = per_record.groupBy("request_id").agg(
+        F.max(F.col("record_index").isNull()).alias("_unusable"),
+        F.array_sort(
+            F.collect_list(F.when(F.col("record_index").isNotNull(), F.struct("record_index", "prediction")))
+        ).alias("_p"),
     )
-    v = parsed_body("body")
-    kinds = reqs.select("request_id", "client_id", "endpoint", body_kind(v).alias("_kind"))
-    preds = F.transform("_p", lambda s: s["prediction"].cast("int"))
-    out = kinds.join(grouped, "request_id", "left").select(
+    preds = F.transform("_p", lambda e: e["prediction"].cast("int"))
+    out = reqs.select("request_id", "client_id", "endpoint").join(grouped, "request_id", "left").select(
         "request_id",
         "client_id",
         "endpoint",
-        F.when(F.col("_kind") == "invalid", F.lit(None).cast("array<int>"))
+        F.when(F.coalesce(F.col("_unusable"), F.lit(False)), F.lit(None).cast("array<int>"))
         .otherwise(F.coalesce(preds, F.array().cast("array<int>")))
         .alias("predictions"),
     )
+    known = F.col("predictions").isNotNull()
     return out.select(
         "request_id",
         "client_id",
         "endpoint",
-        F.size("predictions").cast("int").alias("n_records"),
-        F.size(F.filter("predictions", lambda p: p.isNull())).cast("int").alias("rejected"),
+        F.when(known, F.size("predictions")).cast("int").alias("n_records"),
+        F.when(known, F.size(F.filter("predictions", lambda p: p.isNull()))).cast("int").alias("rejected"),
         "predictions",
-    ).withColumn("n_records", F.when(F.col("predictions").isNotNull(), F.col("n_records"))).withColumn(
-        "rejected", F.when(F.col("predictions").isNotNull(), F.col("rejected"))
     )
 
 
@@ -126,7 +131,9 @@ def production_model(spark: SparkSession, data_dir: str):
 
 def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request answered as the batch endpoint would, rejects not affecting others."""
-    reqs = distinct_requests(spark, data_dir)
-    records = request_records(reqs)
-    scored = score_records(production_model(spark, data_dir), records)
-    return answers(reqs, records, scored)
+    model = production_model(spark, data_dir)
+    checkpoint_root(spark)
+    # De-duplication and validation each feed two branches; materialize them once.
+    reqs = distinct_requests(spark, data_dir).checkpoint(eager=True)
+    records = request_records(reqs).checkpoint(eager=True)
+    return answers(reqs, records, score_records(model, records))
