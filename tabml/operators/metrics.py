@@ -99,7 +99,7 @@ def roc_auc_binned(df: DataFrame, by: Sequence[str], label: str, score: str,
     """
     counts = score_counts(df, by, label, score).withColumn("rows", F.col("pos") + F.col("neg"))
     cum = running_sums(counts, by, score, ["rows"], ranges=ranges)
-    sizes = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("rows").alias("_total"))
+    sizes = cum.groupBy(*by).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("rows").alias("_total"))
     binned_key = F.floor((F.col("rows_cum") - 1) * bins / F.col("_total")).cast("double")
     keyed = cum.join(sizes, list(by)).withColumn(
         "_bin", F.when(F.col("_distinct") <= bins, F.col(score)).otherwise(binned_key)
