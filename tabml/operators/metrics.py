@@ -106,3 +106,34 @@ def roc_auc_binned(df: DataFrame, by: Sequence[str], label: str, score: str,
     )
     per_bin = keyed.groupBy(*by, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     return auc_from_counts(per_bin, by, "_bin", ranges).select(*by, "auc")
+
+
+def score_separation(df: DataFrame, by: Sequence[str], label: str, score: str, ranges: int = 64) -> DataFrame:
+    """KS separation per group: the largest gap between the score distributions of the two classes.
+
+    Returns ``by``, positives, negatives, ks_statistic (NULL when a class is
+    absent) and threshold, the smallest score at which the gap is largest.
+    Scores are counted per distinct value and both running counts come from
+    one parallel running sum, so the gap is exact.
+    """
+    cum = running_sums(score_counts(df, by, label, score), by, score, ["pos", "neg"], ranges=ranges)
+    totals = cum.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    gap = F.abs(F.col("neg_cum") / F.col("negatives") - F.col("pos_cum") / F.col("positives"))
+    best = (
+        cum.join(totals, list(by))
+        .withColumn("_gap", gap)
+        .groupBy(*by)
+        .agg(
+            F.first("positives").alias("positives"),
+            F.first("negatives").alias("negatives"),
+            F.max(F.struct(F.col("_gap"), -F.col(score))).alias("_best"),
+        )
+    )
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return best.select(
+        *by,
+        "positives",
+        "negatives",
+        F.when(both, F.col("_best._gap")).alias("ks_statistic"),
+        F.when(both, -F.col("_best.col2")).alias("threshold"),
+    )

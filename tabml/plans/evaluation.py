@@ -16,6 +16,7 @@ from tabml.operators.metrics import (
     confusion_matrix,
     roc_auc,
     roc_auc_binned,
+    score_separation,
     with_class_metrics,
 )
 from tabml.session import workspace
@@ -50,6 +51,11 @@ def roc_auc_binned_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc_binned(_scores(spark, data_dir), [VERSION], "Survived", "probability", bins=1000)
 
 
+def score_separation_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version, the KS separation of class-1 and class-0 holdout scores and where it peaks."""
+    return score_separation(_scores(spark, data_dir), [VERSION], "Survived", "probability")
+
+
 def logged_int(col: str) -> F.Column:
     """A logged setting as an integer; NULL unless the text is an optional sign and digits."""
     return F.when(is_integer_text(col), F.col(col).try_cast("int"))

@@ -137,3 +137,22 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = distinct_requests(spark, data_dir).checkpoint(eager=True)
     records = request_records(reqs).checkpoint(eager=True)
     return answers(reqs, records, score_records(model, records))
+
+
+def request_delay_by_client(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per client: requests, how many lack a client time, and the delay from sending to arrival.
+
+    Delay is first arrival minus the client's send time, in seconds; its
+    median and 95th percentile are approximate (``percentile_approx``),
+    the counts exact.  A request is late when the delay exceeds
+    ``late_after_seconds``.
+    """
+    reqs = distinct_requests(spark, data_dir)
+    delay = (F.unix_micros("first_received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
+    return reqs.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("sent_at").isNull()).alias("without_sent_at"),
+        F.percentile_approx(delay, 0.5, 10000).alias("median_delay_seconds"),
+        F.percentile_approx(delay, 0.95, 10000).alias("p95_delay_seconds"),
+        F.count_if(delay > late_after_seconds).alias("late_requests"),
+    )

@@ -82,3 +82,21 @@ def test_no_predicted_positive_gives_zero_metrics(spark):
     df = spark.createDataFrame([(1, 0), (0, 0), (1, 0)], "y int, p int").selectExpr("0 AS g", "y", "p")
     m = with_class_metrics(confusion_counts(df, ["g"], "y", "p")).first()
     assert (m.class1_precision, m.class1_recall, m.class1_f1) == (0.0, 0.0, 0.0)
+
+
+def test_score_separation_equals_brute_force(spark):
+    from tabml.operators.metrics import score_separation
+
+    rng = random.Random(9)
+    pairs = [(round(rng.random() * 0.7 + 0.3 * y, 2), y) for y in (rng.randint(0, 1) for _ in range(600))]
+    df = spark.createDataFrame(pairs, "s double, y int").repartition(4).selectExpr("0 AS g", "s", "y")
+    row = score_separation(df, ["g"], "y", "s", ranges=5).first()
+    pos = sorted(s for s, y in pairs if y == 1)
+    neg = sorted(s for s, y in pairs if y == 0)
+    best, where = -1.0, None
+    for t in sorted({s for s, _ in pairs}):
+        gap = abs(sum(v <= t for v in neg) / len(neg) - sum(v <= t for v in pos) / len(pos))
+        if gap > best + 1e-15:
+            best, where = gap, t
+    assert row.ks_statistic == pytest.approx(best, abs=1e-12)
+    assert row.threshold == pytest.approx(where)

@@ -59,3 +59,14 @@ def test_bodies(spark):
     assert got[(0, 0)].valid and not got[(0, 1)].valid and len(got[(0, 1)].errors) == 10
     assert not any(k[0] == 1 for k in got)
     assert got[(2, None)].errors == ["body"] and got[(3, None)].errors == ["body"]
+
+
+def test_request_delay_counts(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    out = rq.request_delay_by_client(spark, small_dir)
+    reqs = rq.distinct_requests(spark, small_dir)
+    assert out.agg(F.sum("requests")).first()[0] == reqs.count()
+    assert out.agg(F.sum("without_sent_at")).first()[0] == reqs.filter(F.col("sent_at").isNull()).count()
+    late = reqs.filter(F.unix_micros("first_received_at") - F.unix_micros("sent_at") > 3600 * 1_000_000).count()
+    assert out.agg(F.sum("late_requests")).first()[0] == late
