@@ -95,6 +95,16 @@ def impute_with(df: DataFrame, means: Mapping[str, float | None]) -> DataFrame:
     return df.withColumns(exprs)
 
 
+def impute_mean(df: DataFrame, cols: Iterable[str], fit_on: DataFrame | None = None) -> DataFrame:
+    """Fill NULL and NaN in ``cols`` with their means over ``fit_on`` (default: ``df`` itself).
+
+    The means are one aggregate job; only the scalars reach the driver.
+    """
+    cols = list(cols)
+    row = column_means(fit_on if fit_on is not None else df, cols).first()
+    return impute_with(df, {c: row[f"{c.lower()}_mean"] for c in cols})
+
+
 def require_rows(df: DataFrame, what: str = "input") -> None:
     """Raise ``ValueError`` when ``df`` has no rows (stops at the first row found)."""
     if df.isEmpty():

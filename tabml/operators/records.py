@@ -129,3 +129,13 @@ def validate_records(requests: DataFrame, keep: list[str]) -> DataFrame:
         failed.alias("errors"),
         *names,
     )
+
+
+def parse_records(df: DataFrame, col: str = "body", keep: list[str] | None = None) -> DataFrame:
+    """Turn a JSON text column (one object or a list of objects) into one typed row per record.
+
+    List order is kept in ``record_index``; see ``validate_records`` for the
+    checks and the ``valid`` and ``errors`` columns.
+    """
+    keep = keep if keep is not None else [c for c in df.columns if c != col]
+    return validate_records(df.withColumnRenamed(col, "body") if col != "body" else df, keep)

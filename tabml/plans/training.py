@@ -337,7 +337,7 @@ def train_passengers(spark: SparkSession, data_dir: str) -> Trained:
         imputer = fit_imputer(union_by_name(train, test))
         tuned = tune(labelled, imputer)
         model_path = workspace(spark, data_dir, "models", "current")
-        tuned.model.write().overwrite().save(model_path)
+        save_model(tuned.model, model_path)
         holdout_path = workspace(spark, data_dir, "models", "current_holdout")
         write_table(tuned.holdout, holdout_path)
         tuned.holdout = spark.read.parquet(holdout_path)
@@ -349,6 +349,12 @@ def train_passengers(spark: SparkSession, data_dir: str) -> Trained:
         return out
 
 
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save a fitted pipeline, replacing the one stored at ``path``."""
+    model.write().overwrite().save(path)
+    return path
+
+
 def load_model(path: str) -> PipelineModel:
     """Load a saved pipeline (the production model for scoring)."""
     return PipelineModel.load(path)
