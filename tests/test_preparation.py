@@ -57,3 +57,21 @@ def test_preprocess_keeps_every_row_and_fills(spark, small_dir):
                          | F.col("Embarked").isNull()).count()
     assert missing == 0
     assert out.filter((F.col("source") == "test") & F.col("Survived").isNotNull()).count() == 0
+
+
+def test_impute_mean_skips_null_and_nan(spark):
+    from tabml.operators.prep import impute_mean
+
+    df = spark.createDataFrame([(1.0,), (None,), (float("nan"),), (3.0,)], "Age double")
+    assert [r.Age for r in impute_mean(df, ["Age"]).collect()] == [1.0, 2.0, 2.0, 3.0]
+
+
+def test_align_and_append_by_name(spark):
+    from tabml.operators.prep import append_batch, split_labelled
+
+    history = spark.createDataFrame([(1, 0, "a")], "k long, y int, t string")
+    incoming = spark.createDataFrame([("b", 2)], "t string, k long")
+    out = append_batch(history, incoming).collect()
+    assert [tuple(r) for r in out] == [(1, 0, "a"), (2, None, "b")]
+    labelled, unlabelled = split_labelled(append_batch(history, incoming), "y")
+    assert labelled.count() == 1 and unlabelled.count() == 1
