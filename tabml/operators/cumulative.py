@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tabml.session import checkpoint_root
 
 _RANGE = "_range"
+# Groups with at most this many rows (distinct values) are not cut into ranges.
+MIN_ROWS_FOR_RANGES = 100_000
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
@@ -31,21 +33,29 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
     ``groupBy(group + [order_col])``; ties are therefore grouped already.
     It is checkpointed (written to the session's checkpoint folder) before use.
     """
-    group_cols = list(group_cols)
+    user_groups = list(group_cols)
     sum_cols = list(sum_cols)
     checkpoint_root(df.sparkSession)
+    # Without groups, one constant key stands for the single group.
+    group_cols = user_groups or ["_all"]
+    if not user_groups:
+        df = df.withColumn("_all", F.lit(0))
     # The input feeds the boundaries, the windows and the range totals; materialize it once
     # so the (usually much larger) data it was aggregated from is read a single time.
     df = df.checkpoint(eager=True)
     if ranges > 1:
         cuts = [k / ranges for k in range(1, ranges)]
-        bounds = df.groupBy(*group_cols).agg(
-            F.array_distinct(F.percentile_approx(F.col(order_col), cuts, accuracy)).alias("_bounds")
-        )
         value = F.col(order_col)
-        with_range = (
-            df.join(bounds, group_cols) if group_cols else df.crossJoin(F.broadcast(bounds))
-        ).withColumn(_RANGE, F.size(F.filter("_bounds", lambda b: b < value))).drop("_bounds")
+        # Only groups with many distinct values are cut into ranges; a small group is one
+        # window partition already, and sketching it would cost more than it saves.
+        sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+        large = sizes.filter(F.col("_n") > F.lit(MIN_ROWS_FOR_RANGES)).drop("_n")
+        bounds = df.join(large, group_cols, "left_semi").groupBy(*group_cols).agg(
+            F.array_distinct(F.percentile_approx(value, cuts, accuracy)).alias("_bounds")
+        )
+        with_range = df.join(bounds, group_cols, "left").withColumn(
+            _RANGE, F.coalesce(F.size(F.filter("_bounds", lambda b: b < value)), F.lit(0))
+        ).drop("_bounds")
     else:
         with_range = df.withColumn(_RANGE, F.lit(0))
 
@@ -65,7 +75,7 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
     )
     joined = local.join(offsets, keys)
     out = joined.select(
-        *df.columns,
+        *[c for c in df.columns if c != "_all" or user_groups],
         *[(F.col(f"_local_{c}") + F.col(f"_offset_{c}")).alias(f"{c}{suffix}") for c in sum_cols],
     )
     return out

@@ -50,7 +50,10 @@ def test_small_samples(spark, ref, cur, d, p):
 
 
 @pytest.mark.parametrize("ranges", [1, 4, 64])
-def test_equals_brute_force_and_is_symmetric(spark, ranges):
+def test_equals_brute_force_and_is_symmetric(spark, ranges, monkeypatch):
+    from tabml.operators import cumulative
+
+    monkeypatch.setattr(cumulative, "MIN_ROWS_FOR_RANGES", 0 if ranges > 1 else 10**9)
     rng = random.Random(11)
     a = [round(rng.gauss(0, 1), 1) for _ in range(700)]
     b = [round(rng.gauss(0.2, 1.2), 1) for _ in range(300)]
@@ -60,7 +63,11 @@ def test_equals_brute_force_and_is_symmetric(spark, ranges):
     assert ba == pytest.approx(ab, abs=1e-12)
 
 
-def test_groups_share_one_reference(spark):
+@pytest.mark.parametrize("min_rows", [0, 10**9])
+def test_groups_share_one_reference(spark, min_rows, monkeypatch):
+    from tabml.operators import cumulative
+
+    monkeypatch.setattr(cumulative, "MIN_ROWS_FOR_RANGES", min_rows)
     rng = random.Random(5)
     ref = [rng.randint(0, 30) for _ in range(500)]
     groups = {g: [rng.randint(g, 30 + g) for _ in range(50 + g)] for g in range(4)}

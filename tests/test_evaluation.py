@@ -40,7 +40,10 @@ def _brute_auc(pairs):
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 64])
-def test_auc_equals_brute_force_at_any_range_count(spark, ranges):
+def test_auc_equals_brute_force_at_any_range_count(spark, ranges, monkeypatch):
+    from tabml.operators import cumulative
+
+    monkeypatch.setattr(cumulative, "MIN_ROWS_FOR_RANGES", 0)
     rng = random.Random(7)
     pairs = [(round(rng.random(), 2), rng.randint(0, 1)) for _ in range(400)]
     df = spark.createDataFrame(pairs, "s double, y int").repartition(5).selectExpr("0 AS g", "s", "y")
@@ -100,3 +103,14 @@ def test_score_separation_equals_brute_force(spark):
             best, where = gap, t
     assert row.ks_statistic == pytest.approx(best, abs=1e-12)
     assert row.threshold == pytest.approx(where)
+
+
+def test_running_sums_without_groups(spark, monkeypatch):
+    from tabml.operators import cumulative
+
+    df = spark.createDataFrame([(float(v), 1) for v in range(50)], "v double, n long")
+    for min_rows in (0, 10**9):
+        monkeypatch.setattr(cumulative, "MIN_ROWS_FOR_RANGES", min_rows)
+        rows = cumulative.running_sums(df, [], "v", ["n"], ranges=4).collect()
+        assert sorted((r.v, r.n_cum) for r in rows) == [(float(v), v + 1) for v in range(50)]
+        assert rows[0].__fields__ == ["v", "n", "n_cum"]
