@@ -3,9 +3,10 @@
 A running sum ordered by value within a group is usually written as a
 window partitioned by the group.  When the group is a whole column, that
 window puts every distinct value of the column into one task.  Here the
-values of each group are first cut into ranges at approximate quantiles;
-the window runs inside each (group, range), and the totals of the earlier
-ranges of the group are added afterwards.  The ranges depend only on each
+values of each large group are first cut into ranges at approximate
+quantiles; the window runs inside each (group, range), and the totals of the
+earlier ranges of the group are added afterwards.  Groups small enough for
+one task (``MIN_ROWS_FOR_RANGES``) use a plain window.  The ranges depend only on each
 row's value and the quantile boundaries, so they change the balance of the
 work, never the answer.
 """
@@ -43,21 +44,28 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
     # The input feeds the boundaries, the windows and the range totals; materialize it once
     # so the (usually much larger) data it was aggregated from is read a single time.
     df = df.checkpoint(eager=True)
+    large = None
     if ranges > 1:
-        cuts = [k / ranges for k in range(1, ranges)]
-        value = F.col(order_col)
         # Only groups with many distinct values are cut into ranges; a small group is one
         # window partition already, and sketching it would cost more than it saves.
         sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         large = sizes.filter(F.col("_n") > F.lit(MIN_ROWS_FOR_RANGES)).drop("_n")
-        bounds = df.join(large, group_cols, "left_semi").groupBy(*group_cols).agg(
-            F.array_distinct(F.percentile_approx(value, cuts, accuracy)).alias("_bounds")
+        if large.isEmpty():
+            large = None
+    if large is None:
+        window = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(
+            *[c for c in df.columns if c != "_all" or user_groups],
+            *[F.sum(c).over(window).alias(f"{c}{suffix}") for c in sum_cols],
         )
-        with_range = df.join(bounds, group_cols, "left").withColumn(
-            _RANGE, F.coalesce(F.size(F.filter("_bounds", lambda b: b < value)), F.lit(0))
-        ).drop("_bounds")
-    else:
-        with_range = df.withColumn(_RANGE, F.lit(0))
+    cuts = [k / ranges for k in range(1, ranges)]
+    value = F.col(order_col)
+    bounds = df.join(large, group_cols, "left_semi").groupBy(*group_cols).agg(
+        F.array_distinct(F.percentile_approx(value, cuts, accuracy)).alias("_bounds")
+    )
+    with_range = df.join(bounds, group_cols, "left").withColumn(
+        _RANGE, F.coalesce(F.size(F.filter("_bounds", lambda b: b < value)), F.lit(0))
+    ).drop("_bounds")
 
     keys = group_cols + [_RANGE]
     inside = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
