@@ -21,7 +21,11 @@ LOG_SCHEMA = "unit string, rows bigint, merged_at timestamp"
 
 
 class HistoryStore:
-    """Current record per key under ``path``; ``record_cols`` are replaced whole by a newer delivery."""
+    """Current record per key under ``path``; ``record_cols`` are replaced whole by a newer delivery.
+
+    ``buckets`` should follow the size of the history (one file per bucket is
+    written; a few hundred MB per bucket is a good target).
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str, record_cols: Sequence[str],
                  buckets: int = 64):
@@ -45,6 +49,7 @@ class HistoryStore:
     def _write(self, df: DataFrame) -> None:
         (
             df.withColumn(BUCKET, self._bucket())
+            .repartition(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
