@@ -51,7 +51,7 @@ def _is_numeric(kind: Column) -> Column:
 
 
 def _int_value(x: Column, kind: Column) -> Column:
-    number = F.try_variant_get(x, "$", "decimal(38,6)")
+    number = F.try_variant_get(x, "$", "decimal(38,18)")
     from_number = F.when(
         _is_numeric(kind) & (number == F.floor(number)) & number.between(INT_MIN, INT_MAX),
         number.cast("int"),

@@ -45,11 +45,12 @@ def test_field_rules(spark):
         GOOD.replace('"Fare": 7.25', '"Fare": "7.25"'),        # decimal text: accepted
         GOOD.replace('"Parch": 0', '"Parch": true'),           # boolean: rejected
         GOOD.replace('{', '{"PassengerId": 5, "Name": "x", ', 1),  # extra keys ignored
+        GOOD.replace('"IsAlone": 0', '"IsAlone": 0.0000001'),  # tiny fraction: rejected
     ]
     got = _validate(spark, bodies)
     errors = [got[(i, 0)].errors for i in range(len(bodies))]
     assert errors == [[], [], ["Pclass"], ["Age"], ["Sex"], ["Title"], ["IsAlone"], ["SibSp"], ["Age"], [],
-                      ["Parch"], []]
+                      ["Parch"], [], ["IsAlone"]]
     assert got[(0, 0)].Pclass == 3 and got[(1, 0)].Pclass == 3 and got[(9, 0)].Fare == 7.25
 
 
