@@ -26,9 +26,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(base_dir, name))
 
 
+# CSV options that keep text exactly: a doubled quote is a literal quote, and white space
+# around a value is part of it (Spark trims it by default when writing).
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header; a doubled quote inside a quoted field is a literal quote."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(**CSV_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -36,8 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def read_parts(spark: SparkSession, directory: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every ``*.csv`` part file of a directory written by a Spark job."""
     reader = (
-        spark.read.option("header", True)
-        .option("escape", '"')
+        spark.read.options(**CSV_OPTIONS)
         .option("pathGlobFilter", "*.csv")
         .option("enforceSchema", False)
     )
@@ -47,10 +56,10 @@ def read_parts(spark: SparkSession, directory: str, schema: T.StructType | None
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path``; CSV gets a header and quote-doubling escapes."""
+    """Write ``df`` to ``path``; CSV gets a header, quote-doubling escapes and untrimmed values."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
