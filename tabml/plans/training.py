@@ -185,22 +185,34 @@ def cross_validate(df: DataFrame, grid: dict = DEFAULT_GRID, folds: int = 3, see
                    parallelism: int = 12, spec: FeatureSpec = PASSENGERS) -> DataFrame:
     """AUC of every (num_trees, max_depth, fold): fitted on the other folds, scored on the fold.
 
-    ``df`` must carry ``fold``.  The whole pipeline is fitted per fold, so the
-    vocabularies come from the fitted folds only.
+    ``df`` must carry ``fold``.  The feature stages are fitted once per fold on
+    its training part (so vocabularies never see the validation fold) and
+    the encoded fold is cached; then every setting's forest is fitted
+    concurrently from a thread pool, and all validation folds are scored in
+    one grouped AUC job.
     """
     points = grid_points(grid)
-    tasks = [(k, t, d) for k in range(folds) for (t, d) in points]
+    encoded: dict[int, tuple[DataFrame, DataFrame]] = {}
+
+    def encode(k: int) -> None:
+        train = df.filter(F.col("fold") != k)
+        features = Pipeline(stages=feature_stages(spec)).fit(train)
+        fit_part = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        fit_part.count()
+        valid = features.transform(df.filter(F.col("fold") == k)).select("features", "label")
+        encoded[k] = (fit_part, valid)
+
     lock = threading.Lock()
     scored: list[DataFrame] = []
 
     def run(task):
         k, trees, depth = task
-        train = df.filter(F.col("fold") != k)
-        valid = df.filter(F.col("fold") == k)
-        model = build_pipeline(trees, depth, seed, spec).fit(train)
-        out = predictions(model, valid, ["label"]).select(
+        fit_part, valid = encoded[k]
+        model = forest(trees, depth, seed).fit(fit_part)
+        p = vector_to_array(F.col("probability"))[1]
+        out = model.transform(valid).select(
             F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(k).alias("fold"),
-            "label", "probability",
+            "label", p.alias("probability"),
         )
         counts = score_counts(out, ["num_trees", "max_depth", "fold"], "label", "probability")
         counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
@@ -209,7 +221,8 @@ def cross_validate(df: DataFrame, grid: dict = DEFAULT_GRID, folds: int = 3, see
             scored.append(counts)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(run, tasks))
+        list(pool.map(encode, range(folds)))
+        list(pool.map(run, [(k, t, d) for k in range(folds) for (t, d) in points]))
     everything = scored[0]
     for s in scored[1:]:
         everything = everything.unionByName(s)
@@ -220,6 +233,8 @@ def cross_validate(df: DataFrame, grid: dict = DEFAULT_GRID, folds: int = 3, see
     aucs.count()
     for s in scored:
         s.unpersist()
+    for fit_part, _ in encoded.values():
+        fit_part.unpersist()
     return aucs
 
 
