@@ -18,19 +18,23 @@ from tabml.session import fresh_dir
 from tabml.sources.schemas import PASSENGER_BATCHES
 
 
-def read_batches_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet") -> DataFrame:
-    return spark.readStream.schema(PASSENGER_BATCHES).option("pathGlobFilter", file_glob).parquet(directory)
+def read_batches_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(PASSENGER_BATCHES).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(directory)
 
 
 def run_batch_ingest(spark: SparkSession, store: HistoryStore, directory: str, file_glob: str,
-                     checkpoint: str) -> None:
+                     checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Merge every available batch file into ``store`` (available-now trigger)."""
 
     def merge(df: DataFrame, epoch: int) -> None:
         store.merge(df, F.lit(f"epoch-{epoch}"))
 
     query = (
-        read_batches_stream(spark, directory, file_glob)
+        read_batches_stream(spark, directory, file_glob, max_files_per_trigger)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

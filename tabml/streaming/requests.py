@@ -50,13 +50,13 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def read_log_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet") -> DataFrame:
+def read_log_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The request log under ``directory`` as a stream of new files."""
-    return (
-        spark.readStream.schema(SCORE_REQUESTS)
-        .option("pathGlobFilter", file_glob)
-        .parquet(directory)
-    )
+    reader = spark.readStream.schema(SCORE_REQUESTS).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(directory)
 
 
 class RequestLogProcessor:
@@ -105,7 +105,13 @@ class RequestLogProcessor:
             )
             first = first.join(earlier, "request_id", "left").filter(
                 F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))
-            ).drop("_seen")
+            ).checkpoint(eager=True)
+            # A request handled before from a later delivery: the day of that delivery changes too.
+            superseded = first.filter(F.col("_seen").isNotNull()).select(utc_day("_seen").alias(DAY))
+            superseded = superseded.withColumn(MONTH, F.trunc(DAY, "month"))
+            first = first.drop("_seen")
+        else:
+            superseded = None
         first = first.withColumn("epoch", F.lit(epoch))
         records = validate_records(first, RECORD_KEEP + [MONTH, "epoch"]).checkpoint(eager=True)
         self._write(first.select("request_id", "received_at", DAY, MONTH, "epoch"), "handled")
@@ -113,7 +119,10 @@ class RequestLogProcessor:
         self._write(records.filter("NOT valid"), "rejected")
         scored = predictions(self.model, records.filter("valid"), RECORD_KEEP + PARTS + ["record_index"])
         self._write(scored, "scored")
-        self._refresh_days(records.select(DAY, MONTH).distinct())
+        days = records.select(DAY, MONTH)
+        if superseded is not None:
+            days = days.unionByName(superseded)
+        self._refresh_days(days.distinct())
 
     def _current(self, name: str, days: DataFrame | None = None) -> DataFrame:
         """Rows of a table from each request's earliest handled delivery (optionally for some days)."""
@@ -172,11 +181,11 @@ class RequestLogProcessor:
 
 
 def run_request_stream(spark: SparkSession, log_dir: str, log_glob: str, out_dir: str, model,
-                       reference: DataFrame) -> RequestLogProcessor:
+                       reference: DataFrame, max_files_per_trigger: int | None = None) -> RequestLogProcessor:
     """Consume every available file of the log (available-now trigger) through the processor."""
     processor = RequestLogProcessor(spark, f"{out_dir}/tables", model, reference)
     query = (
-        read_log_stream(spark, log_dir, log_glob)
+        read_log_stream(spark, log_dir, log_glob, max_files_per_trigger)
         .writeStream.foreachBatch(processor.handle)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)

@@ -48,3 +48,45 @@ def test_batch_ingest_stream_equals_upsert(spark, small_dir):
     batch = history.upsert_passenger_history(spark, small_dir)
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert streamed.filter(F.col("deliveries") > 0).count() > 0
+
+
+def test_batch_ingest_in_several_micro_batches(spark, small_dir):
+    from tabml.sources.tables import read_table
+
+    batches = read_table(spark, small_dir, "passenger_batches")
+    parts_dir = fresh_dir(spark, small_dir, "t-batch-files")
+    # Rows of every batch are spread over three files, read one file per micro-batch.
+    for i in range(3):
+        rows = batches.filter(F.pmod(F.col("PassengerId"), F.lit(3)) == i)
+        rows.coalesce(1).write.mode("append").parquet(parts_dir)
+    files = spark.read.parquet(parts_dir).select(F.input_file_name()).distinct().count()
+    assert files == 3
+    out = fresh_dir(spark, small_dir, "t-batch-stream")
+    store = history.passenger_store(spark, small_dir, f"{out}/history")
+    batch_stream.run_batch_ingest(spark, store, parts_dir, "*.parquet", f"{out}/checkpoint", max_files_per_trigger=1)
+    assert store.merged_units().count() == files
+    expected = history.upsert_passenger_history(spark, small_dir)
+    assert sorted(store.read().select(*history.OUTPUT_COLS).collect()) == sorted(expected.collect())
+    batch_stream.run_batch_ingest(spark, store, parts_dir, "*.parquet", f"{out}/checkpoint", max_files_per_trigger=1)
+    assert store.merged_units().count() == files
+
+
+def test_request_stream_does_not_depend_on_micro_batches(spark, small_dir):
+    from tabml.sources.tables import read_table
+
+    log = read_table(spark, small_dir, "score_requests")
+    log_dir = fresh_dir(spark, small_dir, "t-log-files")
+    # Cut by row hash, so deliveries of one request can arrive in different, even reversed, micro-batches.
+    for i in range(3):
+        rows = log.filter(F.pmod(F.xxhash64("request_id", "received_at"), F.lit(3)) == i)
+        rows.coalesce(1).write.mode("append").parquet(log_dir)
+    model = requests.production_model(spark, small_dir)
+    train, _ = read_raw(spark, small_dir)
+    out = fresh_dir(spark, small_dir, "t-log-stream")
+    run = request_stream.run_request_stream(spark, log_dir, "*.parquet", out, model,
+                                            long_values(train, ["Age", "Fare"]), max_files_per_trigger=1)
+    batch = requests.validate_request_records(spark, small_dir)
+    assert sorted(run.records().select(*batch.columns).collect()) == sorted(batch.collect())
+    whole = request_stream.prediction_rate_by_day(spark, small_dir)
+    assert sorted(run.daily_rate().collect()) == sorted(whole.collect())
+    assert sorted(run.daily_drift().collect()) == sorted(request_stream.request_drift_by_day(spark, small_dir).collect())
