@@ -59,6 +59,28 @@ def with_folds(df: DataFrame, key: str, folds: int = 3, salt: str = FOLD_SALT) -
     return df.withColumn("fold", key_bucket(key, salt, folds))
 
 
+def train_val_split(df: DataFrame, weights: list[float], seed: int = SEED, key: str | None = None) -> list[DataFrame]:
+    """Split rows into parts of about the given weights.
+
+    With ``key``, a row's part comes from the hash bucket (0-99) of its key
+    salted with the seed, so it never depends on partitioning or row order;
+    without one, Spark's ``randomSplit`` is used.
+    """
+    if key is None:
+        return df.randomSplit(weights, seed)
+    total = float(sum(weights))
+    edges, acc = [], 0.0
+    for w in weights:
+        acc += w / total
+        edges.append(round(acc * 100))
+    bucket = key_bucket(key, str(seed), 100)
+    parts, low = [], 0
+    for high in edges:
+        parts.append(df.filter((bucket >= low) & (bucket < high)))
+        low = high
+    return parts
+
+
 def hash_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit or holdout part of every labelled passenger, by key hash."""
     train, _ = read_raw(spark, data_dir)

@@ -54,3 +54,15 @@ def test_fold_shares(spark, mid_dir):
     assert ids.distinct().count() == n
     holdout = tr.hash_holdout_split(spark, mid_dir).filter(F.col("split_name") == "holdout").select("PassengerId")
     assert ids.intersect(holdout).count() == 0
+
+
+def test_train_val_split_is_disjoint_complete_and_stable(spark):
+    df = spark.range(5000).withColumnRenamed("id", "k")
+    fit, hold = tr.train_val_split(df, [0.8, 0.2], seed=42, key="k")
+    assert fit.count() + hold.count() == 5000
+    assert fit.intersect(hold).count() == 0
+    again, _ = tr.train_val_split(df.repartition(7), [0.8, 0.2], seed=42, key="k")
+    assert sorted(r.k for r in fit.collect()) == sorted(r.k for r in again.collect())
+    assert 0.75 < fit.count() / 5000 < 0.85
+    bucket_rows = tr.with_holdout_split(df, "k").filter("split_name = 'holdout'")
+    assert bucket_rows.select("k").exceptAll(hold.select("k")).count() == 0
