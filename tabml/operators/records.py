@@ -27,13 +27,18 @@ def parsed_body(body: str | Column) -> Column:
     return F.try_parse_json(c)
 
 
-def body_kind(v: Column) -> Column:
-    """'object', 'array' or 'invalid' (not JSON, or a scalar or null)."""
-    kind = F.schema_of_variant(v)
+def body_kind(v: Column, body: str | Column = "body") -> Column:
+    """'object', 'array' or 'invalid' (not JSON, or a scalar or null).
+
+    For valid JSON the first character after JSON white space decides, which
+    avoids deriving the schema of a whole list of records.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
     return (
         F.when(v.isNull(), F.lit("invalid"))
-        .when(kind.startswith("OBJECT"), F.lit("object"))
-        .when(kind.startswith("ARRAY"), F.lit("array"))
+        .when(first == "{", F.lit("object"))
+        .when(first == "[", F.lit("array"))
         .otherwise(F.lit("invalid"))
     )
 
