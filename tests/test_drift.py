@@ -14,7 +14,9 @@ from conftest import assert_same_rows
 
 
 @pytest.mark.parametrize("name,job", [("ks_statistic_columns", dc.ks_statistic_columns),
-                                      ("ks_drift_by_batch", dc.ks_drift_by_batch)])
+                                      ("ks_drift_by_batch", dc.ks_drift_by_batch),
+                                      ("detect_drift_columns", dc.detect_drift_columns),
+                                      ("ks_test_processed_columns", dc.ks_test_processed_columns)])
 def test_matches_reference_sql(spark, mid_dir, name, job):
     assert_same_rows(job(spark, mid_dir), reference_sql(name), mid_dir)
 

@@ -10,7 +10,9 @@ from conftest import assert_same_rows
 
 
 @pytest.mark.parametrize("name,job", [("category_vocabulary", en.category_vocabulary),
-                                      ("unseen_categories", en.unseen_categories)])
+                                      ("unseen_categories", en.unseen_categories),
+                                      ("one_hot_vectors", en.one_hot_vectors),
+                                      ("assemble_feature_vectors", en.assemble_feature_vectors)])
 def test_matches_reference_sql(spark, mid_dir, name, job):
     assert_same_rows(job(spark, mid_dir), reference_sql(name), mid_dir)
 

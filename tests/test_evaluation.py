@@ -17,6 +17,7 @@ JOBS = {
     "roc_auc_binned_by_model": ev.roc_auc_binned_by_model,
     "model_version_report": ev.model_version_report,
     "promote_champion": ev.promote_champion,
+    "score_separation_by_model": ev.score_separation_by_model,
 }
 
 
