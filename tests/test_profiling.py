@@ -13,7 +13,8 @@ from conftest import assert_same_rows
 @pytest.mark.parametrize("name,job", [("batch_label_counts", pf.batch_label_counts),
                                       ("label_backfill_counts", pf.label_backfill_counts),
                                       ("hash_holdout_split", tr.hash_holdout_split),
-                                      ("assign_cv_folds", tr.assign_cv_folds)])
+                                      ("assign_cv_folds", tr.assign_cv_folds),
+                                      ("missing_value_profile", pf.missing_value_profile)])
 def test_matches_reference_sql(spark, mid_dir, name, job):
     assert_same_rows(job(spark, mid_dir), reference_sql(name), mid_dir)
 
