@@ -11,7 +11,8 @@ from conftest import assert_same_rows
 
 @pytest.mark.parametrize("name,job", [("distinct_requests", rq.distinct_requests),
                                       ("parse_request_records", rq.parse_request_records),
-                                      ("validate_request_records", rq.validate_request_records)])
+                                      ("validate_request_records", rq.validate_request_records),
+                                      ("rejected_records_by_reason", rq.rejected_records_by_reason)])
 def test_matches_reference_sql(spark, mid_dir, name, job):
     assert_same_rows(job(spark, mid_dir), reference_sql(name), mid_dir)
 
