@@ -3,7 +3,8 @@
 Stages: fingerprint inputs, prepare, train and register, check drift,
 retrain on drift, promote the best registered version.  Each stage's input
 fingerprint is compared with the one stored by the last run in the same
-workspace; an unchanged input skips the stage.  The result has one row per
+folder (kept per input folder across applications); an unchanged input
+skips the stage.  The result has one row per
 stage with what happened.
 """
 
@@ -21,7 +22,7 @@ from tabml.plans.preparation import preprocess_passengers, processed_passengers,
 from tabml.plans.profiling import input_fingerprint
 from tabml.plans.retraining import combined_history, register_version, retrain
 from tabml.plans.training import load_model, predictions, train_passengers, with_holdout_split
-from tabml.session import workspace
+from tabml.session import shared_workspace
 from tabml.sources.tables import read_table, write_table
 
 STAGE_SCHEMA = "stage string, status string, detail string, seconds double"
@@ -34,9 +35,9 @@ def _stored_fingerprints(spark: SparkSession, path: str) -> dict[str, str]:
         return {}
 
 
-def promote_best(spark: SparkSession, data_dir: str) -> tuple[int, float]:
+def promote_best(spark: SparkSession, data_dir: str, registry_root: str) -> tuple[int, float]:
     """Score every registered version on the fixed holdout and mark the best one Production."""
-    registry_path = workspace(spark, data_dir, "registry", "versions")
+    registry_path = f"{registry_root}/registry/versions"
     registry = spark.read.parquet(registry_path)
     processed, _ = processed_passengers(spark, data_dir)
     holdout = with_holdout_split(split_by_source(processed, "train"), "PassengerId").filter(
@@ -61,7 +62,7 @@ def promote_best(spark: SparkSession, data_dir: str) -> tuple[int, float]:
 def full_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run prepare, train, drift check, retrain and promote in order; one row per stage."""
     rows = []
-    state = workspace(spark, data_dir, "lifecycle")
+    state = shared_workspace(spark, data_dir, "lifecycle")
 
     def timed(stage, fn):
         t0 = time.time()
@@ -87,7 +88,8 @@ def full_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
             return "skipped", "raw files unchanged"
         trained = train_passengers(spark, data_dir)
         version = register_version(spark, data_dir, trained.tuned.model,
-                                   {"num_trees": trained.tuned.num_trees, "max_depth": trained.tuned.max_depth})
+                                   {"num_trees": trained.tuned.num_trees, "max_depth": trained.tuned.max_depth},
+                                   state)
         auc = trained.report.first().auc
         return "ran", f"version {version}, holdout auc {auc:.4f}"
 
@@ -104,13 +106,13 @@ def full_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
     def retrain_stage():
         if not drift_flag["value"]:
             return "skipped", "no drift"
-        result = retrain(spark, data_dir, combined_history(spark, data_dir))
+        result = retrain(spark, data_dir, combined_history(spark, data_dir), registry_root=state)
         return "ran", f"version {result.version}, {result.batch_labelled_rows} labelled rows from batches"
 
     def promote():
         if not (raw_changed or drift_flag["value"]):
             return "skipped", "no new version"
-        version, auc = promote_best(spark, data_dir)
+        version, auc = promote_best(spark, data_dir, state)
         return "ran", f"production version {version}, holdout auc {auc:.4f}"
 
     timed("prepare", prepare)

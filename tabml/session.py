@@ -49,6 +49,16 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tabml", app, key, *parts])
 
 
+def shared_workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Folder for state that outlives one application (lifecycle fingerprints, its registry).
+
+    Keyed by the input folder only, so a later run over the same inputs sees
+    what an earlier run recorded.
+    """
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return "/".join([checkpoint_root(spark), "tabml", "shared", key, *parts])
+
+
 def fresh_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A new, never used folder under the workspace (for one run of a job)."""
     return workspace(spark, data_dir, *parts, uuid.uuid4().hex[:12])
