@@ -69,9 +69,9 @@ def validate_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_counts(records: DataFrame) -> DataFrame:
     """Rejected records (or unusable bodies) and distinct requests per client and reason."""
-    reasons = records.filter(~F.col("valid")).select(
-        "client_id", "request_id", F.explode("errors").alias("reason")
-    )
+    # A valid record has no errors, so exploding them keeps only rejected records.  (A filter on
+    # ``valid`` would be pushed below the projections and repeat every field check.)
+    reasons = records.select("client_id", "request_id", F.explode("errors").alias("reason"))
     per_request = reasons.groupBy("client_id", "reason", "request_id").agg(F.count(F.lit(1)).alias("n"))
     return per_request.groupBy("client_id", "reason").agg(
         F.sum("n").cast("bigint").alias("records"), F.count(F.lit(1)).alias("requests")
