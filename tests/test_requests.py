@@ -73,3 +73,23 @@ def test_request_delay_counts(spark, small_dir):
     assert out.agg(F.sum("without_sent_at")).first()[0] == reqs.filter(F.col("sent_at").isNull()).count()
     late = reqs.filter(F.unix_micros("first_received_at") - F.unix_micros("sent_at") > 3600 * 1_000_000).count()
     assert out.agg(F.sum("late_requests")).first()[0] == late
+
+
+def test_rejected_record_does_not_affect_others(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    model = rq.production_model(spark, small_dir)
+    other = GOOD.replace('"Pclass": 3', '"Pclass": 1').replace('"Sex": "male"', '"Sex": "female"')
+    bad = GOOD.replace('"Age": 22.0', '"Age": "unknown"')  # made up for the test: an unusable Age
+    bodies = [f"[{GOOD}, {bad}, {other}]", GOOD, other, "[]", "not json"]
+    reqs = spark.createDataFrame(
+        [(i, "c", "/predict_batch", b) for i, b in enumerate(bodies)],
+        "request_id long, client_id string, endpoint string, body string",
+    ).withColumn("first_received_at", F.current_timestamp())
+    records = rq.request_records(reqs)
+    got = {r.request_id: r for r in rq.answers(reqs, records, rq.score_records(model, records)).collect()}
+    assert got[0].predictions[1] is None and got[0].rejected == 1 and got[0].n_records == 3
+    assert got[0].predictions[0] == got[1].predictions[0]
+    assert got[0].predictions[2] == got[2].predictions[0]
+    assert got[3].predictions == [] and got[3].n_records == 0 and got[3].rejected == 0
+    assert got[4].predictions is None and got[4].n_records is None and got[4].rejected is None
