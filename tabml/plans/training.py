@@ -208,8 +208,8 @@ def cross_validate(df: DataFrame, grid: dict = DEFAULT_GRID, folds: int = 3, see
     """AUC of every (num_trees, max_depth, fold): fitted on the other folds, scored on the fold.
 
     ``df`` must carry ``fold``.  The feature stages are fitted once per fold on
-    its training part (so vocabularies never see the validation fold) and
-    the encoded fold is cached; then every setting's forest is fitted
+    its training part (so vocabularies never see the validation fold); then
+    every setting's forest is fitted
     concurrently from a thread pool, and all validation folds are scored in
     one grouped AUC job.
     """
@@ -217,10 +217,11 @@ def cross_validate(df: DataFrame, grid: dict = DEFAULT_GRID, folds: int = 3, see
     encoded: dict[int, tuple[DataFrame, DataFrame]] = {}
 
     def encode(k: int) -> None:
+        # The encoded rows are a row-wise projection of the cached input; the forest caches its
+        # own binned copy, so they are not cached a second time.
         train = df.filter(F.col("fold") != k)
         features = Pipeline(stages=feature_stages(spec)).fit(train)
-        fit_part = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        fit_part.count()
+        fit_part = features.transform(train).select("features", "label")
         valid = features.transform(df.filter(F.col("fold") == k)).select("features", "label")
         encoded[k] = (fit_part, valid)
 
@@ -255,8 +256,6 @@ def cross_validate(df: DataFrame, grid: dict = DEFAULT_GRID, folds: int = 3, see
     aucs.count()
     for s in scored:
         s.unpersist()
-    for fit_part, _ in encoded.values():
-        fit_part.unpersist()
     return aucs
 
 
