@@ -50,6 +50,18 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def score_stream(model, stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Validate and score the JSON records of a streaming (or batch) DataFrame with a ``body`` column.
+
+    Stateless: every row is handled on its own, so the result can go to any
+    sink in append mode.  Valid records get a probability and a class; use
+    ``validate_records`` for the rejected ones.
+    """
+    keep = keep if keep is not None else [c for c in stream.columns if c != "body"]
+    records = validate_records(stream, keep)
+    return predictions(model, records.filter("valid"), keep + ["record_index"])
+
+
 def read_log_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The request log under ``directory`` as a stream of new files."""

@@ -90,3 +90,27 @@ def test_request_stream_does_not_depend_on_micro_batches(spark, small_dir):
     whole = request_stream.prediction_rate_by_day(spark, small_dir)
     assert sorted(run.daily_rate().collect()) == sorted(whole.collect())
     assert sorted(run.daily_drift().collect()) == sorted(request_stream.request_drift_by_day(spark, small_dir).collect())
+
+
+def test_stateless_score_stream_matches_batch(spark, small_dir):
+    from tabml.sources.schemas import SCORE_REQUESTS
+
+    model = requests.production_model(spark, small_dir)
+    stream = (
+        spark.readStream.schema(SCORE_REQUESTS)
+        .option("pathGlobFilter", "score_requests.parquet")
+        .parquet(small_dir)
+        .select("request_id", "received_at", "body")
+    )
+    scored = request_stream.score_stream(model, stream)
+    out = fresh_dir(spark, small_dir, "t-score-stream")
+    query = (
+        scored.writeStream.format("parquet").option("path", f"{out}/data")
+        .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    streamed = spark.read.parquet(f"{out}/data")
+    log = requests.read_table(spark, small_dir, "score_requests").select("request_id", "received_at", "body")
+    batch = request_stream.score_stream(model, log)
+    cols = ["request_id", "received_at", "record_index", "probability", "prediction"]
+    assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
