@@ -114,3 +114,10 @@ def test_stateless_score_stream_matches_batch(spark, small_dir):
     batch = request_stream.score_stream(model, log)
     cols = ["request_id", "received_at", "record_index", "probability", "prediction"]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+def test_daily_drift_matches_reference_sql(spark, mid_dir):
+    from conftest import assert_same_rows
+    from tabml.plans.reference_sql import reference_sql
+
+    assert_same_rows(request_stream.request_drift_by_day(spark, mid_dir), reference_sql("request_drift_by_day"), mid_dir)
