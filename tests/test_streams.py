@@ -121,3 +121,12 @@ def test_daily_drift_matches_reference_sql(spark, mid_dir):
     from tabml.plans.reference_sql import reference_sql
 
     assert_same_rows(request_stream.request_drift_by_day(spark, mid_dir), reference_sql("request_drift_by_day"), mid_dir)
+
+
+def test_stream_jobs_match_reference_sql(spark, mid_dir):
+    from conftest import assert_same_rows
+    from tabml.plans.reference_sql import reference_sql
+
+    assert_same_rows(batch_stream.ingest_batches_stream(spark, mid_dir), reference_sql("ingest_batches_stream"), mid_dir)
+    assert_same_rows(request_stream.validate_request_stream(spark, mid_dir), reference_sql("validate_request_stream"),
+                     mid_dir)
