@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ STAGE_SCHEMA = "stage string, status string, detail string, seconds double"
 def _stored_fingerprints(spark: SparkSession, path: str) -> dict[str, str]:
     try:
         return {r.table_name: r.content_hash for r in spark.read.parquet(path).collect()}
-    except Exception:
+    except AnalysisException:
         return {}
 
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 import threading
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,10 +87,11 @@ class RequestLogProcessor:
         return f"{self.out}/{name}"
 
     def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+            return True
+        except AnalysisException:
+            return False
 
     def _write(self, df: DataFrame, name: str) -> None:
         (
