@@ -13,9 +13,11 @@
    are written partitioned by (arrival month, epoch) with dynamic partition
    overwrite, so a replayed micro-batch rewrites its own output only, and
    readers of a few days prune to their months;
-5. the per-day rows (positive rate, drift of Age and Fare) are recomputed
-   for the days this micro-batch touched and replace those days in the
-   small per-day tables (one row per day and column, whatever the volume).
+5. additive per-day aggregates are written for the micro-batch: valid and
+   class-1 counts, and value counts of Age and Fare (with negative counts
+   for deliveries it supersedes); the per-day rows (positive rate, drift of
+   Age and Fare) are then recomputed from those small tables for the days
+   it touched, so a refresh never re-reads the records themselves.
 
 The stream checkpoint records which files were consumed, so a restart
 neither loses nor repeats rows.  Final results read the tables and keep,
@@ -31,7 +33,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators.drift import COLUMN, column_list, ks_tests, long_values
+from tabml.operators.drift import COLUMN, VALUE, column_list, ks_tests, long_values
 from tabml.operators.records import validate_records
 from tabml.plans.preparation import read_raw
 from tabml.plans.requests import first_deliveries, production_model
@@ -108,6 +110,7 @@ class RequestLogProcessor:
         lo = first.agg(F.min(DAY)).first()[0]
         if lo is None:
             return
+        superseded = None
         if self._exists("handled"):
             since = F.date_sub(F.lit(lo), self.horizon_days)
             earlier = (
@@ -120,35 +123,68 @@ class RequestLogProcessor:
             first = first.join(earlier, "request_id", "left").filter(
                 F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))
             ).checkpoint(eager=True)
-            # A request handled before from a later delivery: the day of that delivery changes too.
-            superseded = first.filter(F.col("_seen").isNotNull()).select(utc_day("_seen").alias(DAY))
-            superseded = superseded.withColumn(MONTH, F.trunc(DAY, "month"))
+            # Requests handled before from a later delivery: that delivery's records stop counting.
+            superseded = first.filter(F.col("_seen").isNotNull()).select(
+                "request_id", F.col("_seen").alias("received_at"),
+                F.trunc(utc_day("_seen"), "month").alias(MONTH),
+            ).checkpoint(eager=True)
             first = first.drop("_seen")
-        else:
-            superseded = None
         first = first.withColumn("epoch", F.lit(epoch))
         records = validate_records(first, RECORD_KEEP + [MONTH, "epoch"]).checkpoint(eager=True)
         self._write(first.select("request_id", "received_at", DAY, MONTH, "epoch"), "handled")
         self._write(records.filter("valid"), "accepted")
         self._write(records.filter("NOT valid"), "rejected")
         scored = predictions(self.model, records.filter("valid"), RECORD_KEEP + PARTS + ["record_index"])
+        scored = scored.checkpoint(eager=True)
         self._write(scored, "scored")
+
+        accepted, rated = records.filter("valid"), scored
+        sign_new, contributions = F.lit(1), []
+        if superseded is not None and not superseded.isEmpty():
+            old_accepted = self._rows_of("accepted", superseded)
+            old_scored = self._rows_of("scored", superseded)
+            contributions.append((old_accepted, old_scored, F.lit(-1)))
+        contributions.insert(0, (accepted, rated, sign_new))
+        self._write_day_counts(contributions, epoch)
         days = records.select(DAY, MONTH)
-        if superseded is not None:
-            days = days.unionByName(superseded)
+        for acc, _, _ in contributions[1:]:
+            days = days.unionByName(acc.select(DAY, MONTH))
         self._refresh_days(days.distinct())
 
-    def _current(self, name: str, days: DataFrame | None = None) -> DataFrame:
-        """Rows of a table from each request's earliest handled delivery (optionally for some days)."""
+    def _current(self, name: str) -> DataFrame:
+        """Rows of a table from each request's earliest handled delivery."""
         table = self.spark.read.parquet(self.path(name))
         handled = self.spark.read.parquet(self.path("handled"))
-        if days is not None:
-            months = [r[0] for r in days.select(MONTH).distinct().collect()]
-            table = table.filter(F.col(MONTH).isin(months)).join(days.select(DAY), DAY, "left_semi")
-            handled = handled.filter(F.col(MONTH).isin(months)).join(days.select(DAY), DAY, "left_semi")
         earliest = handled.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
         return table.join(earliest, ["request_id", "received_at"], "left_semi")
 
+    def _rows_of(self, name: str, deliveries: DataFrame) -> DataFrame:
+        """Stored rows of the given (request_id, received_at) deliveries, pruned to their months."""
+        months = [r[0] for r in deliveries.select(MONTH).distinct().collect()]
+        table = self.spark.read.parquet(self.path(name)).filter(F.col(MONTH).isin(months))
+        return table.join(deliveries.select("request_id", "received_at"), ["request_id", "received_at"], "left_semi")
+
+    def _write_day_counts(self, contributions, epoch: int) -> None:
+        """Per-epoch additive aggregates: value counts of Age and Fare, and valid/positive counts, per day."""
+        values, rates = None, None
+        for accepted, scored, sign in contributions:
+            v = long_values(accepted, DRIFT_COLS, keep=[DAY, MONTH]).groupBy(DAY, MONTH, COLUMN, VALUE).agg(
+                (F.count(F.lit(1)) * sign).alias("n")
+            )
+            r = scored.groupBy(DAY, MONTH).agg(
+                (F.count(F.lit(1)) * sign).alias("valid_records"),
+                (F.count_if(F.col("prediction") == 1) * sign).alias("predicted_positive"),
+            )
+            values = v if values is None else values.unionByName(v)
+            rates = r if rates is None else rates.unionByName(r)
+        self._write(values.withColumn("epoch", F.lit(epoch)), "day_values")
+        self._write(rates.withColumn("epoch", F.lit(epoch)), "day_rates")
+
+    def _day_rows(self, name: str, days: DataFrame) -> DataFrame:
+        months = [r[0] for r in days.select(MONTH).distinct().collect()]
+        table = self.spark.read.parquet(self.path(name)).filter(F.col(MONTH).isin(months))
+        return table.join(days.select(DAY), DAY, "left_semi")
+
     def _replace_days(self, name: str, fresh: DataFrame, days: DataFrame) -> None:
         """Swap the rows of the touched days in a small per-day table."""
         if self._exists(name):
@@ -158,16 +194,17 @@ class RequestLogProcessor:
 
     def _refresh_days(self, days: DataFrame) -> None:
         days = days.checkpoint(eager=True)
-        scored = self._current("scored", days)
-        rate = scored.groupBy(DAY).agg(
-            F.count(F.lit(1)).alias("valid_records"),
-            F.count_if(F.col("prediction") == 1).alias("predicted_positive"),
-        ).withColumn("positive_rate", F.col("predicted_positive") / F.col("valid_records"))
+        rate = (
+            self._day_rows("day_rates", days)
+            .groupBy(DAY)
+            .agg(F.sum("valid_records").alias("valid_records"), F.sum("predicted_positive").alias("predicted_positive"))
+            .filter(F.col("valid_records") > 0)
+            .withColumn("positive_rate", F.col("predicted_positive") / F.col("valid_records"))
+        )
         self._replace_days("daily_rate", rate, days)
-        accepted = self._current("accepted", days)
-        cur = long_values(accepted, DRIFT_COLS, keep=[DAY])
-        expected = days.select(DAY).crossJoin(F.broadcast(column_list(self.spark, DRIFT_COLS)))
-        drift = ks_tests(self.reference, cur, expected, [DAY]).filter(F.col("cur_n") > 0)
+        cur = self._day_rows("day_values", days).select(DAY, COLUMN, VALUE, "n")
+        expected = days.select(DAY).distinct().crossJoin(F.broadcast(column_list(self.spark, DRIFT_COLS)))
+        drift = ks_tests(self.reference, cur, expected, [DAY], cur_weight="n").filter(F.col("cur_n") > 0)
         self._replace_days("daily_drift", drift, days)
 
     # ------------------------------------------------------------ final results
