@@ -1,0 +1 @@
+"""Declared schemas and readers and writers for stored tables."""

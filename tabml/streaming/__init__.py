@@ -1,0 +1 @@
+"""Structured Streaming jobs: the scoring request log and arriving passenger batches."""
