@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import finite_or_null, group_size, key_bucket
 from tabml.operators.metrics import auc_from_counts, confusion_counts, roc_auc, score_counts, with_class_metrics
-from tabml.operators.prep import require_rows, split_by_source, union_by_name
+from tabml.operators.prep import split_by_source, union_by_name
 from tabml.plans.preparation import processed_passengers, read_raw
 from tabml.session import workspace
 from tabml.sources.tables import write_table
@@ -305,7 +305,6 @@ def tune(labelled: DataFrame, imputer, grid: dict = DEFAULT_GRID, seed: int = SE
     The holdout is the key-hash holdout of ``labelled`` (or the keys in
     ``holdout_keys``) and is never seen by any fit.
     """
-    require_rows(labelled.filter(F.col(spec.label).isNotNull()), "labelled input")
     filled = imputer.transform(labelled.filter(F.col(spec.label).isNotNull()))
     split = with_holdout_split(filled, spec.key)
     if holdout_keys is not None:
@@ -316,8 +315,9 @@ def tune(labelled: DataFrame, imputer, grid: dict = DEFAULT_GRID, seed: int = SE
     fit_rows = fit_frame(with_folds(split.filter("split_name = 'fit'"), spec.key), spec)
     fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        require_rows(fit_rows, "fitted part")
         fitted_rows = fit_rows.count()
+        if fitted_rows == 0:
+            raise ValueError("labelled input has no rows to fit on")
         _log.info("cross-validating %d settings", len(grid_points(grid)))
         grid_table = summarize_grid(cross_validate(fit_rows, grid, 3, seed, parallelism, spec))
         grid_table = grid_table.persist(StorageLevel.MEMORY_AND_DISK)

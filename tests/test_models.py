@@ -78,3 +78,16 @@ def test_separable_label_is_learned(spark):
     model = training.build_pipeline(10, 3).fit(training.fit_frame(df))
     out = predictions(model, df, ["Survived"])
     assert out.filter(F.col("Survived") != F.col("prediction")).count() == 0
+
+
+def test_tuning_fails_without_labelled_rows(spark, small_dir):
+    import pytest as _pytest
+
+    from tabml.operators.prep import split_by_source, union_by_name
+    from tabml.plans.preparation import processed_passengers, read_raw
+
+    processed, _ = processed_passengers(spark, small_dir)
+    unlabelled = split_by_source(processed, "train").withColumn("Survived", F.lit(None).cast("int"))
+    train, test = read_raw(spark, small_dir)
+    with _pytest.raises(ValueError):
+        training.tune(unlabelled, training.fit_imputer(union_by_name(train, test)))
