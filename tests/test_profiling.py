@@ -68,3 +68,10 @@ def test_train_val_split_is_disjoint_complete_and_stable(spark):
     assert 0.75 < fit.count() / 5000 < 0.85
     bucket_rows = tr.with_holdout_split(df, "k").filter("split_name = 'holdout'")
     assert bucket_rows.select("k").exceptAll(hold.select("k")).count() == 0
+
+
+def test_key_bucket_fixed_values(spark):
+    from tabml.functions.columns import key_bucket
+
+    rows = spark.range(3).select(key_bucket("id", "42", 100).alias("b")).orderBy("id").collect()
+    assert [r.b for r in rows] == [35, 68, 95]
