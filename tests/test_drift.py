@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabml.operators.drift import approx_ks, column_list, ks_statistics, ks_tests
@@ -106,3 +108,23 @@ def test_shifted_sample_drifts(spark, mid_dir):
     assert {r.column_name for r in res} == {"Age", "Fare"}
     for r in res:
         assert 0 <= r.statistic <= 1 and 0 <= r.p_value <= 1
+
+
+_samples = st.lists(st.integers(min_value=0, max_value=12), min_size=1, max_size=40)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(a=_samples, b=_samples, cut=st.booleans())
+def test_ks_property_brute_force_and_symmetry(spark, a, b, cut):
+    from tabml.operators import cumulative
+
+    old = cumulative.MIN_ROWS_FOR_RANGES
+    cumulative.MIN_ROWS_FOR_RANGES = 0 if cut else 10**9
+    try:
+        ab = ks_statistics(_long(spark, a), _long(spark, b), ranges=4).first().statistic
+        ba = ks_statistics(_long(spark, b), _long(spark, a), ranges=4).first().statistic
+    finally:
+        cumulative.MIN_ROWS_FOR_RANGES = old
+    assert ab == pytest.approx(_brute(a, b), abs=1e-12)
+    assert ba == pytest.approx(ab, abs=1e-12)
+    assert 0.0 <= ab <= 1.0
