@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tabml.operators.metrics import confusion_counts, roc_auc, roc_auc_binned, with_class_metrics
 from tabml.plans import evaluation as ev
@@ -115,3 +117,27 @@ def test_running_sums_without_groups(spark, monkeypatch):
         rows = cumulative.running_sums(df, [], "v", ["n"], ranges=4).collect()
         assert sorted((r.v, r.n_cum) for r in rows) == [(float(v), v + 1) for v in range(50)]
         assert rows[0].__fields__ == ["v", "n", "n_cum"]
+
+
+_pairs = st.lists(st.tuples(st.integers(min_value=0, max_value=9), st.integers(min_value=0, max_value=1)),
+                  min_size=2, max_size=50)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=_pairs, cut=st.booleans())
+def test_auc_property_brute_force(spark, pairs, cut):
+    from tabml.operators import cumulative
+
+    rows = [(s / 10.0, y) for s, y in pairs]
+    df = spark.createDataFrame(rows, "s double, y int").selectExpr("0 AS g", "s", "y")
+    old = cumulative.MIN_ROWS_FOR_RANGES
+    cumulative.MIN_ROWS_FOR_RANGES = 0 if cut else 10**9
+    try:
+        got = roc_auc(df, ["g"], "y", "s", ranges=3).first().auc
+    finally:
+        cumulative.MIN_ROWS_FOR_RANGES = old
+    labels = {y for _, y in rows}
+    if labels != {0, 1}:
+        assert got is None
+    else:
+        assert got == pytest.approx(_brute_auc(rows), abs=1e-12)
