@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import is_integer_text
 from tabml.operators.metrics import (
+    auc_from_counts,
     confusion_counts,
     confusion_matrix,
     roc_auc,
@@ -62,18 +63,36 @@ def logged_int(col: str) -> F.Column:
 
 
 def version_report(scores: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per version: logged settings and holdout confusion counts, class metrics and AUC."""
-    counts = with_class_metrics(confusion_counts(scores, [VERSION], "Survived", "prediction"))
-    auc = roc_auc(scores, [VERSION], "Survived", "probability").select(VERSION, "auc")
+    """Per version: logged settings and holdout confusion counts, class metrics and AUC.
+
+    The scores are read once: one grouped count per (version, score, predicted
+    class) feeds both the confusion counts and the AUC.
+    """
+    y = F.col("Survived")
+    p = F.col("prediction").cast("double") == 1.0
+    counts = scores.groupBy(VERSION, "probability", p.alias("_p")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
+    ).checkpoint(eager=True)
+    confusion = counts.groupBy(VERSION).agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("_p"), F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(F.col("_p"), F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~F.col("_p"), F.col("pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(~F.col("_p"), F.col("neg")).otherwise(0)).alias("tn"),
+    )
+    metrics = with_class_metrics(confusion)
+    per_score = counts.groupBy(VERSION, "probability").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    auc = auc_from_counts(per_score, [VERSION], "probability").select(VERSION, "auc")
     settings = registry.select(
         VERSION, logged_int("num_trees").alias("num_trees"), logged_int("max_depth").alias("max_depth")
     )
     return (
-        counts.join(auc, VERSION)
+        metrics.join(auc, VERSION)
         .join(F.broadcast(settings), VERSION, "left")
         .select(
-            VERSION, "num_trees", "max_depth", F.col("rows").alias("holdout_rows"),
-            "tp", "fp", "fn", "tn", "accuracy", "class1_precision", "class1_recall", "class1_f1", "auc",
+            VERSION, "num_trees", "max_depth", F.col("rows").cast("bigint").alias("holdout_rows"),
+            *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")],
+            "accuracy", "class1_precision", "class1_recall", "class1_f1", "auc",
         )
     )
 
