@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm import simhash
+from tabml.llm import bpe, quality, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, to keep one of each group."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     hexed = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", hexed.alias("fingerprint"), "component_id")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's token ids and decoded text, to compare tokenized copies."""
+    path = _tokenizer_file("word_bpe_49k.json")
+    found = bpe.decode_documents(bpe.encode_documents(_table(spark, data_dir, "documents"), path), path)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return found.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether line-first cleaning keeps it."""
+    return quality.judge_documents(_table(spark, data_dir, "documents"), with_text=False)
