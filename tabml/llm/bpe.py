@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabml.llm.batches import slices
 from tabml.llm.pair_merges import PairMerges
 
 
@@ -134,7 +135,7 @@ def encode_documents(
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec.value)
-        for part in parts:
+        for part in slices(parts):
             ids, counts = tokenizer.encode_batch([t or b"" for t in part.column(1).to_pylist()])
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
@@ -151,7 +152,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec.value)
-        for part in parts:
+        for part in slices(parts):
             texts = pa.array([tokenizer.decode(ids.as_py() or []) for ids in part.column(1)], pa.string())
             yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "token_ids", "decoded"])
 

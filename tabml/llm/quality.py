@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabml.llm.batches import slices
+
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|›»·•>"
 _SYMBOL = re.compile(f"[{re.escape(SYMBOLS)}]")
@@ -169,7 +171,7 @@ def judge_documents(
     names = [field.split()[0] for field in schema.split(", ")]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             found = zip(*(judge(t or "", rules) for t in part.column(1).to_pylist()))
             columns = [pa.array(c) for c in found] or [pa.array([])] * 9
             yield pa.RecordBatch.from_arrays([part.column(0), *columns[: len(names) - 1]], names)

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabml.llm.batches import slices
 from tabml.llm.components import connected_components
 from tabml.llm.storage import saved
 
@@ -61,7 +62,7 @@ def fingerprints(
     """``doc_id`` and ``fingerprint`` (a long holding the 64 bits) of every row; null texts count as empty."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             found = [fingerprint(t or b"", shingle_words) for t in part.column(1).to_pylist()]
             signed = np.array(found, np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(signed)], ["doc_id", "fingerprint"])
