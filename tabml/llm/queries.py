@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm import bpe, quality, simhash
+from tabml.llm import bpe, mixing, quality, simhash, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,19 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether line-first cleaning keeps it."""
     return quality.judge_documents(_table(spark, data_dir, "documents"), with_text=False)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a context of 4096 tokens."""
+    found = token_counts.count_tokens(_table(spark, data_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+#: Weights that sources take in turn, in order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix by source weights takes of every document."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
