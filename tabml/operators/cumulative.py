@@ -1,14 +1,11 @@
 """Running sums over an ordered key, computed in parallel.
 
-A running sum ordered by value within a group is usually written as a
-window partitioned by the group.  When the group is a whole column, that
-window puts every distinct value of the column into one task.  Here the
-values of each large group are first cut into ranges at approximate
-quantiles; the window runs inside each (group, range), and the totals of the
-earlier ranges of the group are added afterwards.  Groups small enough for
-one task (``MIN_ROWS_FOR_RANGES``) use a plain window.  The ranges depend only on each
-row's value and the quantile boundaries, so they change the balance of the
-work, never the answer.
+A running sum ordered by value within a group is usually written as a window
+partitioned by the group, which puts every value of a large group into one
+task.  Here the rows are range-partitioned by (group, value), so a large group
+spans many partitions.  The window runs inside each partition, and the totals
+of the group's earlier partitions are added afterwards.  There is one row of
+totals per partition and group, so that last step stays small.
 """
 
 from __future__ import annotations
@@ -20,70 +17,45 @@ from pyspark.sql import functions as F
 
 from tabml.session import checkpoint_root
 
-_RANGE = "_range"
-# Groups with at most this many rows (distinct values) are not cut into ranges.
-MIN_ROWS_FOR_RANGES = 100_000
+_PART = "_part"
 
 
-def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                 sum_cols: Sequence[str], ranges: int = 64, accuracy: int = 10000,
-                 suffix: str = "_cum") -> DataFrame:
-    """Add ``<c><suffix>``: the sum of ``c`` over rows of the group with ``order_col`` <= this row's.
+def running_sums(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    sum_cols: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``<c>_cum`` and ``<c>_total`` for each of ``sum_cols``.
 
-    ``df`` must hold one row per (group, ``order_col`` value), as after a
-    ``groupBy(group + [order_col])``; ties are therefore grouped already.
-    It is checkpointed (written to the session's checkpoint folder) before use.
+    ``<c>_cum`` sums ``c`` over the rows of the group with ``order_col`` up to this
+    row's, ``<c>_total`` over the whole group.  ``df`` must hold one row per
+    (group, ``order_col`` value), as after a ``groupBy``; ties are therefore
+    grouped already.  Null groups count as one group.  The partitioned rows are
+    checkpointed, so that every later step sees the same ranges.  ``partitions``
+    is their number; by default it follows the session's shuffle settings.
     """
-    user_groups = list(group_cols)
-    sum_cols = list(sum_cols)
+    groups, sums = list(group_cols), list(sum_cols)
     checkpoint_root(df.sparkSession)
-    # Without groups, one constant key stands for the single group.
-    group_cols = user_groups or ["_all"]
-    if not user_groups:
-        df = df.withColumn("_all", F.lit(0))
-    # The input feeds the boundaries, the windows and the range totals; materialize it once
-    # so the (usually much larger) data it was aggregated from is read a single time.
-    df = df.checkpoint(eager=True)
-    large = None
-    if ranges > 1:
-        # Only groups with many distinct values are cut into ranges; a small group is one
-        # window partition already, and sketching it would cost more than it saves.
-        sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-        large = sizes.filter(F.col("_n") > F.lit(MIN_ROWS_FOR_RANGES)).drop("_n")
-        if large.isEmpty():
-            large = None
-    if large is None:
-        window = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(
-            *[c for c in df.columns if c != "_all" or user_groups],
-            *[F.sum(c).over(window).alias(f"{c}{suffix}") for c in sum_cols],
-        )
-    cuts = [k / ranges for k in range(1, ranges)]
-    value = F.col(order_col)
-    bounds = df.join(large, group_cols, "left_semi").groupBy(*group_cols).agg(
-        F.array_distinct(F.percentile_approx(value, cuts, accuracy)).alias("_bounds")
-    )
-    with_range = df.join(bounds, group_cols, "left").withColumn(
-        _RANGE, F.coalesce(F.size(F.filter("_bounds", lambda b: b < value)), F.lit(0))
-    ).drop("_bounds")
+    order = [*groups, order_col]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    placed = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint()
 
-    keys = group_cols + [_RANGE]
+    keys = [_PART, *groups]
     inside = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    local = with_range.select(
-        "*",
-        *[F.sum(c).over(inside).alias(f"_local_{c}") for c in sum_cols],
-        *[F.sum(c).over(whole).alias(f"_total_{c}") for c in sum_cols],
-    )
-    totals = local.groupBy(*keys).agg(*[F.first(f"_total_{c}").alias(f"_total_{c}") for c in sum_cols])
-    earlier = Window.partitionBy(*group_cols).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.select("*", *[F.sum(c).over(inside).alias(f"_local_{c}") for c in sums])
+    totals = placed.groupBy(*keys).agg(*[F.sum(c).alias(f"_sum_{c}") for c in sums])
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys,
-        *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sum_cols],
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in sums],
+        *[F.sum(f"_sum_{c}").over(group).alias(f"{c}_total") for c in sums],
     )
-    joined = local.join(offsets, keys)
-    out = joined.select(
-        *[c for c in df.columns if c != "_all" or user_groups],
-        *[(F.col(f"_local_{c}") + F.col(f"_offset_{c}")).alias(f"{c}{suffix}") for c in sum_cols],
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in groups]
+    return local.join(offsets, [F.col(_PART) == F.col(f"_of_{_PART}"), *same]).select(
+        *df.columns,
+        *[(F.col(f"_local_{c}") + F.col(f"_before_{c}")).alias(f"{c}_cum") for c in sums],
+        *[f"{c}_total" for c in sums],
     )
-    return out

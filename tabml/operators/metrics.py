@@ -67,12 +67,12 @@ def score_counts(df: DataFrame, by: Sequence[str], label: str, score: str) -> Da
     )
 
 
-def auc_from_counts(counts: DataFrame, by: Sequence[str], score: str, ranges: int = 64) -> DataFrame:
+def auc_from_counts(counts: DataFrame, by: Sequence[str], score: str, partitions: int | None = None) -> DataFrame:
     """Exact AUC per group from per-score positive and negative counts; ties count half.
 
     Returns ``by``, positives, negatives and auc (NULL when a class is absent).
     """
-    cum = running_sums(counts, by, score, ["neg"], ranges=ranges)
+    cum = running_sums(counts, by, score, ["neg"], partitions=partitions)
     below = F.col("neg_cum") - F.col("neg") / 2.0
     agg = cum.groupBy(*by).agg(
         F.sum("pos").alias("positives"),
@@ -84,31 +84,28 @@ def auc_from_counts(counts: DataFrame, by: Sequence[str], score: str, ranges: in
     return agg.select(*by, "positives", "negatives", auc.alias("auc"))
 
 
-def roc_auc(df: DataFrame, by: Sequence[str], label: str, score: str, ranges: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, by: Sequence[str], label: str, score: str, partitions: int | None = None) -> DataFrame:
     """Exact area under the ROC curve per group (the probability a positive outranks a negative)."""
-    return auc_from_counts(score_counts(df, by, label, score), by, score, ranges)
+    return auc_from_counts(score_counts(df, by, label, score), by, score, partitions)
 
 
 def roc_auc_binned(df: DataFrame, by: Sequence[str], label: str, score: str,
-                   bins: int = 1000, ranges: int = 64) -> DataFrame:
+                   bins: int = 1000, partitions: int | None = None) -> DataFrame:
     """AUC with scores grouped into at most ``bins`` ordered bins of about equal row count.
 
     A group with at most ``bins`` distinct scores keeps every score as its own
     bin, so its AUC is exact.  Otherwise a score's bin is its cumulative row
     share scaled to ``bins``; rows of one bin count as tied.
     """
-    counts = score_counts(df, by, label, score).withColumn("rows", F.col("pos") + F.col("neg"))
-    cum = running_sums(counts, by, score, ["rows"], ranges=ranges)
-    sizes = cum.groupBy(*by).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("rows").alias("_total"))
-    binned_key = F.floor((F.col("rows_cum") - 1) * bins / F.col("_total")).cast("double")
-    keyed = cum.join(sizes, list(by)).withColumn(
-        "_bin", F.when(F.col("_distinct") <= bins, F.col(score)).otherwise(binned_key)
-    )
+    counts = score_counts(df, by, label, score).withColumns({"rows": F.col("pos") + F.col("neg"), "scores": F.lit(1)})
+    cum = running_sums(counts, by, score, ["rows", "scores"], partitions=partitions)
+    binned_key = F.floor((F.col("rows_cum") - 1) * bins / F.col("rows_total")).cast("double")
+    keyed = cum.withColumn("_bin", F.when(F.col("scores_total") <= bins, F.col(score)).otherwise(binned_key))
     per_bin = keyed.groupBy(*by, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return auc_from_counts(per_bin, by, "_bin", ranges).select(*by, "auc")
+    return auc_from_counts(per_bin, by, "_bin", partitions).select(*by, "auc")
 
 
-def score_separation(df: DataFrame, by: Sequence[str], label: str, score: str, ranges: int = 64) -> DataFrame:
+def score_separation(df: DataFrame, by: Sequence[str], label: str, score: str, partitions: int | None = None) -> DataFrame:
     """KS separation per group: the largest gap between the score distributions of the two classes.
 
     Returns ``by``, positives, negatives, ks_statistic (NULL when a class is
@@ -116,16 +113,16 @@ def score_separation(df: DataFrame, by: Sequence[str], label: str, score: str, r
     Scores are counted per distinct value and both running counts come from
     one parallel running sum, so the gap is exact.
     """
-    cum = running_sums(score_counts(df, by, label, score), by, score, ["pos", "neg"], ranges=ranges)
-    totals = cum.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    gap = F.abs(F.col("neg_cum") / F.col("negatives") - F.col("pos_cum") / F.col("positives"))
+    cum = running_sums(score_counts(df, by, label, score), by, score, ["pos", "neg"], partitions=partitions)
+    gap = F.abs(
+        F.try_divide(F.col("neg_cum"), F.col("neg_total")) - F.try_divide(F.col("pos_cum"), F.col("pos_total"))
+    )
     best = (
-        cum.join(totals, list(by))
-        .withColumn("_gap", gap)
+        cum.withColumn("_gap", gap)
         .groupBy(*by)
         .agg(
-            F.first("positives").alias("positives"),
-            F.first("negatives").alias("negatives"),
+            F.sum("pos").alias("positives"),
+            F.sum("neg").alias("negatives"),
             F.max(F.struct(F.col("_gap"), -F.col(score))).alias("_best"),
         )
     )

@@ -53,25 +53,19 @@ def test_small_samples(spark, ref, cur, d, p):
     assert row.drift == (p < 0.05)
 
 
-@pytest.mark.parametrize("ranges", [1, 4, 64])
-def test_equals_brute_force_and_is_symmetric(spark, ranges, monkeypatch):
-    from tabml.operators import cumulative
-
-    monkeypatch.setattr(cumulative, "MIN_ROWS_FOR_RANGES", 0 if ranges > 1 else 10**9)
+@pytest.mark.parametrize("partitions", [1, 4, 64])
+def test_equals_brute_force_and_is_symmetric(spark, partitions):
     rng = random.Random(11)
     a = [round(rng.gauss(0, 1), 1) for _ in range(700)]
     b = [round(rng.gauss(0.2, 1.2), 1) for _ in range(300)]
-    ab = ks_statistics(_long(spark, a).repartition(3), _long(spark, b), ranges=ranges).first().statistic
-    ba = ks_statistics(_long(spark, b), _long(spark, a).repartition(5), ranges=ranges).first().statistic
+    ab = ks_statistics(_long(spark, a).repartition(3), _long(spark, b), partitions=partitions).first().statistic
+    ba = ks_statistics(_long(spark, b), _long(spark, a).repartition(5), partitions=partitions).first().statistic
     assert ab == pytest.approx(_brute(a, b), abs=1e-12)
     assert ba == pytest.approx(ab, abs=1e-12)
 
 
-@pytest.mark.parametrize("min_rows", [0, 10**9])
-def test_groups_share_one_reference(spark, min_rows, monkeypatch):
-    from tabml.operators import cumulative
-
-    monkeypatch.setattr(cumulative, "MIN_ROWS_FOR_RANGES", min_rows)
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_groups_share_one_reference(spark, partitions):
     rng = random.Random(5)
     ref = [rng.randint(0, 30) for _ in range(500)]
     groups = {g: [rng.randint(g, 30 + g) for _ in range(50 + g)] for g in range(4)}
@@ -79,7 +73,7 @@ def test_groups_share_one_reference(spark, min_rows, monkeypatch):
     for g, vals in groups.items():
         part = _long(spark, vals, g)
         cur = part if cur is None else cur.unionByName(part)
-    got = {r.g: r.statistic for r in ks_statistics(_long(spark, ref), cur, ["g"]).collect()}
+    got = {r.g: r.statistic for r in ks_statistics(_long(spark, ref), cur, ["g"], partitions).collect()}
     for g, vals in groups.items():
         assert got[g] == pytest.approx(_brute(ref, vals), abs=1e-12)
 
@@ -114,17 +108,10 @@ _samples = st.lists(st.integers(min_value=0, max_value=12), min_size=1, max_size
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(a=_samples, b=_samples, cut=st.booleans())
+@given(a=_samples, b=_samples, cut=st.sampled_from([1, 4]))
 def test_ks_property_brute_force_and_symmetry(spark, a, b, cut):
-    from tabml.operators import cumulative
-
-    old = cumulative.MIN_ROWS_FOR_RANGES
-    cumulative.MIN_ROWS_FOR_RANGES = 0 if cut else 10**9
-    try:
-        ab = ks_statistics(_long(spark, a), _long(spark, b), ranges=4).first().statistic
-        ba = ks_statistics(_long(spark, b), _long(spark, a), ranges=4).first().statistic
-    finally:
-        cumulative.MIN_ROWS_FOR_RANGES = old
+    ab = ks_statistics(_long(spark, a), _long(spark, b), partitions=cut).first().statistic
+    ba = ks_statistics(_long(spark, b), _long(spark, a), partitions=cut).first().statistic
     assert ab == pytest.approx(_brute(a, b), abs=1e-12)
     assert ba == pytest.approx(ab, abs=1e-12)
     assert 0.0 <= ab <= 1.0

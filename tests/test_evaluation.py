@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tabml.operators.cumulative import running_sums
 from tabml.operators.metrics import confusion_counts, roc_auc, roc_auc_binned, with_class_metrics
 from tabml.plans import evaluation as ev
 from tabml.plans.reference_sql import reference_sql
@@ -42,15 +43,12 @@ def _brute_auc(pairs):
     return total / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("ranges", [1, 3, 64])
-def test_auc_equals_brute_force_at_any_range_count(spark, ranges, monkeypatch):
-    from tabml.operators import cumulative
-
-    monkeypatch.setattr(cumulative, "MIN_ROWS_FOR_RANGES", 0)
+@pytest.mark.parametrize("partitions", [1, 3, 64])
+def test_auc_equals_brute_force_at_any_range_count(spark, partitions):
     rng = random.Random(7)
     pairs = [(round(rng.random(), 2), rng.randint(0, 1)) for _ in range(400)]
     df = spark.createDataFrame(pairs, "s double, y int").repartition(5).selectExpr("0 AS g", "s", "y")
-    got = roc_auc(df, ["g"], "y", "s", ranges=ranges).first().auc
+    got = roc_auc(df, ["g"], "y", "s", partitions=partitions).first().auc
     assert got == pytest.approx(_brute_auc(pairs), abs=1e-12)
 
 
@@ -96,7 +94,7 @@ def test_score_separation_equals_brute_force(spark):
     rng = random.Random(9)
     pairs = [(round(rng.random() * 0.7 + 0.3 * y, 2), y) for y in (rng.randint(0, 1) for _ in range(600))]
     df = spark.createDataFrame(pairs, "s double, y int").repartition(4).selectExpr("0 AS g", "s", "y")
-    row = score_separation(df, ["g"], "y", "s", ranges=5).first()
+    row = score_separation(df, ["g"], "y", "s", partitions=5).first()
     pos = sorted(s for s, y in pairs if y == 1)
     neg = sorted(s for s, y in pairs if y == 0)
     best, where = -1.0, None
@@ -108,15 +106,24 @@ def test_score_separation_equals_brute_force(spark):
     assert row.threshold == pytest.approx(where)
 
 
-def test_running_sums_without_groups(spark, monkeypatch):
-    from tabml.operators import cumulative
-
+def test_running_sums_without_groups(spark):
     df = spark.createDataFrame([(float(v), 1) for v in range(50)], "v double, n long")
-    for min_rows in (0, 10**9):
-        monkeypatch.setattr(cumulative, "MIN_ROWS_FOR_RANGES", min_rows)
-        rows = cumulative.running_sums(df, [], "v", ["n"], ranges=4).collect()
+    for partitions in (4, None):
+        rows = running_sums(df, [], "v", ["n"], partitions).collect()
         assert sorted((r.v, r.n_cum) for r in rows) == [(float(v), v + 1) for v in range(50)]
-        assert rows[0].__fields__ == ["v", "n", "n_cum"]
+        assert rows[0].__fields__ == ["v", "n", "n_cum", "n_total"]
+
+
+def test_running_sums_spread_a_large_group(spark):
+    """No shuffle of the per-value rows is keyed by the group alone, and null groups count."""
+    rows = [("hot", v, 1) for v in range(400)] + [(None, 3, 5), (None, 1, 2)]
+    df = running_sums(spark.createDataFrame(rows, "g string, v int, n long"), ["g"], "v", ["n"], partitions=8)
+    found = {(r.g, r.v): (r.n_cum, r.n_total) for r in df.collect()}
+    assert found == {("hot", v): (v + 1, 400) for v in range(400)} | {(None, 1): (2, 7), (None, 3): (7, 7)}
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning(g#" in line]
+    below = [plan.splitlines()[plan.splitlines().index(line) + 1] for line in keyed]
+    assert all("HashAggregate" in line for line in below)
 
 
 _pairs = st.lists(st.tuples(st.integers(min_value=0, max_value=9), st.integers(min_value=0, max_value=1)),
@@ -124,18 +131,11 @@ _pairs = st.lists(st.tuples(st.integers(min_value=0, max_value=9), st.integers(m
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(pairs=_pairs, cut=st.booleans())
+@given(pairs=_pairs, cut=st.sampled_from([1, 3]))
 def test_auc_property_brute_force(spark, pairs, cut):
-    from tabml.operators import cumulative
-
     rows = [(s / 10.0, y) for s, y in pairs]
     df = spark.createDataFrame(rows, "s double, y int").selectExpr("0 AS g", "s", "y")
-    old = cumulative.MIN_ROWS_FOR_RANGES
-    cumulative.MIN_ROWS_FOR_RANGES = 0 if cut else 10**9
-    try:
-        got = roc_auc(df, ["g"], "y", "s", ranges=3).first().auc
-    finally:
-        cumulative.MIN_ROWS_FOR_RANGES = old
+    got = roc_auc(df, ["g"], "y", "s", partitions=cut).first().auc
     labels = {y for _, y in rows}
     if labels != {0, 1}:
         assert got is None
