@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm import bpe, mixing, quality, simhash, token_counts
+from tabml.llm import bpe, mixing, quality, repeats, simhash, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,15 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix by source weights takes of every document."""
     mixed = mixing.mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that also occur elsewhere."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from tabml.session import checkpoint_root
@@ -14,3 +16,13 @@ def saved(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """As ``saved``, for larger tables: in columns, so that later reads take only what they need.
+
+    The files stay in the shared checkpoint folder, in a new folder of each run.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tabml/corpus/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
