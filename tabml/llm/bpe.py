@@ -11,10 +11,10 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,73 +41,92 @@ class WordBpe:
             np.arange(len(merges)),
             np.array([vocab[x + y] for x, y in merges]),
         )
-        single = [t for t in vocab if len(t) == 1]
-        self._inner = np.full(max(map(ord, single)) + 1, -1)
-        self._last = self._inner.copy()
-        for t in single:
-            self._inner[ord(t)] = vocab[t]
-            self._last[ord(t)] = vocab[t + suffix]
+        letters = _byte_letters()
+        self._bytes = np.zeros(max(map(ord, letters)) + 1, np.uint8)
+        self._bytes[[ord(c) for c in letters]] = np.arange(256)
+        self._inner = np.array([vocab[c] for c in letters])
+        self._last = np.array([vocab[c + suffix] for c in letters])
         self._added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self._cut = re.compile("(" + "|".join(map(re.escape, self._added)) + ")") if self._added else None
-        self.tokens = {i: t for t, i in (vocab | self._added).items()}
+        tokens = vocab | self._added
+        self.tokens = pa.array(sorted(tokens, key=tokens.get), pa.string())
+        if sorted(tokens.values()) != list(range(len(tokens))):
+            raise ValueError("the ids must count from 0 without gaps")
         library = Tokenizer.from_str(spec)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        # Whether a run of letters is always one piece, so that most words need no splitting.
+        self._letters_whole = len(self._splitter.pre_tokenize_str("abcéñß日本")) == 1
 
-    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts without ASCII white space, end to end, and the number of ids of each."""
-        texts = [w.decode() for w in words]
         # Added tokens and other white space are rare; such words are taken one by one.
-        odd = {n for n, t in enumerate(texts) if t.split() != [t] or "<" in t and self._cut and self._cut.search(t)}
-        plain = [n for n in range(len(texts)) if n not in odd] if odd else range(len(texts))
-        joined = self._normalizer.normalize_str(" ".join([texts[n] for n in plain] if odd else texts))
-        found = self._splitter.pre_tokenize_str(joined)
-        spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), "<u4") == 32)
-        starts = np.array([span[0] for _, span in found], np.int64)
-        owners = np.asarray(plain, np.int64)[np.searchsorted(spaces, starts)] if found else np.zeros(0, np.int64)
-        units = [piece for piece, _ in found]
+        odd = [n for n, t in enumerate(texts) if t.split() != [t] or "<" in t and self._cut and self._cut.search(t)]
+        plain = np.delete(np.arange(len(texts)), odd)
+        words = self._normalizer.normalize_str(" ".join([texts[n] for n in plain] if odd else texts)).split(" ")
+        if not len(plain):
+            words = []
+        whole = np.fromiter(map(str.isalpha, words), bool, len(words)) & self._letters_whole
+        units = [w.encode() for w, alone in zip(words, whole) if alone]
+        owners = [plain[whole]]
+        split = np.flatnonzero(~whole)
+        if len(split):
+            joined = " ".join([words[n] for n in split])
+            found = self._splitter.pre_tokenize_str(joined)
+            spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), "<u4") == 32)
+            starts = np.array([span[0] for _, span in found], np.int64)
+            units += self._unmapped([piece for piece, _ in found])
+            owners.append(plain[split[np.searchsorted(spaces, starts)]])
         fixed: dict[int, int] = {}
-        if odd:
-            more, of = [], []
-            for n in sorted(odd):
-                for part in self._cut.split(texts[n]) if self._cut else [texts[n]]:
-                    if part in self._added:
-                        fixed[len(units) + len(more)] = self._added[part]
-                        pieces = [" "]  # holds the place of the added token
-                    else:
-                        pieces = [p for p, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))]
-                    more += pieces
-                    of += [n] * len(pieces)
-            units += more
-            owners = np.concatenate([owners, np.array(of, np.int64)])
-        if not units:
-            return np.zeros(0, np.int32), np.zeros(len(words), np.int64)
+        for n in odd:
+            for part in self._cut.split(texts[n]) if self._cut else [texts[n]]:
+                if part in self._added:
+                    fixed[len(units)] = self._added[part]
+                    pieces = [b" "]  # holds the place of the added token
+                else:
+                    found = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
+                    pieces = self._unmapped([p for p, _ in found])
+                units += pieces
+                owners.append(np.full(len(pieces), n))
+        owner = np.concatenate(owners)
         lengths = np.fromiter(map(len, units), np.int64, len(units))
-        codes = np.frombuffer("".join(units).encode("utf-32-le"), "<u4")
-        symbols = self._inner[np.minimum(codes, len(self._inner) - 1)]
+        data = np.frombuffer(b"".join(units), np.uint8)
+        symbols = self._inner[data]
         last = np.cumsum(lengths) - 1
-        symbols[last] = self._last[np.minimum(codes[last], len(self._last) - 1)]
+        symbols[last] = self._last[data[last]]
         for unit, token in fixed.items():
             symbols[last[unit]] = token
         ids, counts = self._merges.apply(symbols, lengths)
-        order = np.argsort(owners, kind="stable")
-        if odd:
-            ids = ids[_slices(np.cumsum(counts) - counts, counts, order)]
-        return ids.astype(np.int32), np.bincount(owners, counts, len(words)).astype(np.int64)
-
-    def encode_batch(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of whole UTF-8 texts, end to end, and the number of ids of each; equal words are merged once."""
-        words = [t.split() for t in texts]
-        number = dict.fromkeys(chain.from_iterable(words))
-        ids, counts = self.encode_words(list(number))
-        number = dict(zip(number, range(len(number))))
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        flat = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
-        ends = np.concatenate([[0], np.cumsum(counts[flat])])[np.concatenate([[0], np.cumsum(sizes)])]
-        return ids[_slices(np.cumsum(counts) - counts, counts, flat)], np.diff(ends)
-
-    def decode(self, ids: list[int]) -> str:
-        """Tokens of the ids, joined by spaces as the file's (absent) decoder leaves them."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        ids = ids[_slices(np.cumsum(counts) - counts, counts, np.argsort(owner, kind="stable"))]
+        return ids.astype(np.int32), np.bincount(owner, counts, len(texts)).astype(np.int64)
+
+    def _unmapped(self, pieces: list[str]) -> list[bytes]:
+        """Bytes of pieces that the splitter wrote with one letter for each byte."""
+        data = self._bytes[np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")].tobytes()
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of whole texts; equal words are merged once. Nulls count as empty."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
+        coded = words.flatten().dictionary_encode()
+        ids, counts = self.encode_words(coded.dictionary.to_pylist())
+        order = coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
+        offsets = np.append(0, np.cumsum(counts[order]))[ends].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[_slices(np.cumsum(counts) - counts, counts, order)]))
+
+    def decode_batch(self, ids: pa.ListArray) -> pa.Array:
+        """Tokens of each list's ids, joined by spaces as the file's (absent) decoder leaves them."""
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(ids.flatten())), " ")
+
+
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte: itself if it is printable, else the next one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
 def _slices(starts: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -136,12 +155,11 @@ def encode_documents(
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec.value)
         for part in slices(parts):
-            ids, counts = tokenizer.encode_batch([t or b"" for t in part.column(1).to_pylist()])
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "token_ids"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), tokenizer.encode_batch(part.column(1))], ["doc_id", "token_ids"]
+            )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(batches, "doc_id long, token_ids array<int>")
 
 
@@ -153,7 +171,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec.value)
         for part in slices(parts):
-            texts = pa.array([tokenizer.decode(ids.as_py() or []) for ids in part.column(1)], pa.string())
+            texts = tokenizer.decode_batch(part.column(1))
             yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(batches, "doc_id long, token_ids array<int>, decoded string")

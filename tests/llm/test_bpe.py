@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,11 +31,10 @@ def both():
 
 def assert_same(both, texts):
     own, library = both
-    ids, counts = own.encode_batch([t.encode() for t in texts])
+    found = own.encode_batch(pa.array(texts))
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert counts.tolist() == list(map(len, expected))
-    assert ids.tolist() == [i for e in expected for i in e]
-    assert [own.decode(e) for e in expected] == [library.decode(e, skip_special_tokens=False) for e in expected]
+    assert found.to_pylist() == expected
+    assert own.decode_batch(found).to_pylist() == [library.decode(e, skip_special_tokens=False) for e in expected]
 
 
 def test_fixed_texts(both):
