@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm import bpe, mixing, quality, repeats, simhash, token_counts
+from tabml.llm import bpe, mixing, neighbours, quality, repeats, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one, to judge an embedding by its neighbours."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of a third of them."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(docs, labels.where(~held_out))
+    scores = toxicity.score_documents(docs, model)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
