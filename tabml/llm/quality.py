@@ -178,3 +178,20 @@ def judge_documents(
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(batches, schema)
+
+
+def clean_documents(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> DataFrame:
+    """The rows of ``docs`` whose text is kept, without the lines that fail; all columns stay."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(parts, at):
+            found = [judge(t or "", rules) for t in part.column(at).to_pylist()]
+            texts = pa.array([f[-1] for f in found], pa.string())
+            cleaned = pa.RecordBatch.from_arrays(
+                [*part.columns[:at], texts, *part.columns[at + 1 :]], part.schema.names
+            )
+            yield cleaned.filter(pa.array([f[-2] for f in found], pa.bool_()))
+
+    rows = docs.withColumn(text_col, F.col(text_col).cast("string"))
+    at = rows.columns.index(text_col)
+    return rows.mapInArrow(batches, rows.schema)

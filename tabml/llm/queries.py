@@ -14,7 +14,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -28,7 +28,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's token ids and decoded text, to compare tokenized copies."""
-    path = _tokenizer_file("word_bpe_49k.json")
+    path = tokenizer_file("word_bpe_49k.json")
     found = bpe.decode_documents(bpe.encode_documents(_table(spark, data_dir, "documents"), path), path)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return found.select(
@@ -46,7 +46,7 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 4096 tokens."""
-    found = token_counts.count_tokens(_table(spark, data_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+    found = token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return found.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 

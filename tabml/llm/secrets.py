@@ -149,7 +149,7 @@ def find_secrets(
     )
     # A candidate overlaps a sure span if one that starts no later ends after its start, or one starts inside it.
     before = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("row").orderBy("start").rangeBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
     reached = F.coalesce(F.max(F.when(F.col("sure"), F.col("end"))).over(before), F.lit(0))
     coming = F.min(F.when(F.col("sure"), F.col("start"))).over(after)
     free = (reached <= F.col("start")) & (coming.isNull() | (coming >= F.col("end")))

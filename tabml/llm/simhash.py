@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.llm.batches import slices
@@ -59,16 +59,32 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 def fingerprints(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3
 ) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long holding the 64 bits) of every row; null texts count as empty."""
+    """``doc_id``, ``fingerprint`` (a long holding the 64 bits) and ``row_key`` of every row.
+
+    Null texts count as empty.  Rows have one key if id and text are equal.
+    """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts):
             found = [fingerprint(t or b"", shingle_words) for t in part.column(1).to_pylist()]
             signed = np.array(found, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(signed)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(signed), part.column(2)], ["doc_id", "fingerprint", "row_key"]
+            )
+
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(text_col).cast("binary").alias("text"),
+        _row_key(id_col, text_col).alias("row_key"),
+    )
+    return rows.mapInArrow(batches, "doc_id long, fingerprint long, row_key struct<a: long, b: long>")
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(batches, "doc_id long, fingerprint long")
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """128 bits of the id and the text."""
+    return F.struct(
+        F.xxhash64(id_col, text_col).alias("a"), F.xxhash64(F.lit(1), F.col(id_col), F.col(text_col)).alias("b")
+    )
 
 
 def close_pairs(values: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -147,6 +163,17 @@ def _neighbours(max_distance: int) -> Column:
     )
 
 
+def _grouped(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint``, its ``group`` and the smallest id there, from a stored table of fingerprints."""
+    values = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(close_pairs(values, max_distance))
+    members = values.join(groups, values["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
+    )
+    smallest = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return members.join(smallest, "group").select("fingerprint", "group", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -161,12 +188,26 @@ def near_duplicates(
     if no row of the group has an id).  Repeated rows and equal texts fall into
     one group; all texts without words do too.  An empty table gives no rows.
     """
+    marked = saved(fingerprints(docs, id_col, text_col, shingle_words).drop("row_key"))
+    return marked.join(_grouped(marked, max_distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = 3,
+    max_distance: int = 2,
+) -> DataFrame:
+    """Exactly one row of ``docs`` for each group of near duplicates: one with the group's smallest id."""
     marked = saved(fingerprints(docs, id_col, text_col, shingle_words))
-    values = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(close_pairs(values, max_distance))
-    members = values.join(groups, values["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    chosen = marked.join(_grouped(marked, max_distance), "fingerprint").groupBy("group").agg(first.alias("_chosen"))
+    same = Window.partitionBy("_key").orderBy("_key")
+    return (
+        docs.withColumn("_key", _row_key(id_col, text_col))
+        .join(chosen.select("_chosen"), F.col("_key") == F.col("_chosen"))
+        .withColumn("_copy", F.row_number().over(same))
+        .where("_copy = 1")
+        .select(*docs.columns)
     )
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -74,3 +74,10 @@ def test_groups_of_odd_rows(spark, make_docs):
     found = simhash.near_duplicates(docs).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 3), (3, 3), (5, 3), (6, 6), (6, 6), (7, 7), (8, 7), (9, 3)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(make_docs):
+    base = " ".join(f"word{i}" for i in range(6000))
+    rows = [(5, base, "a"), (3, base.replace("word200 ", ""), "b"), (3, "other", "a"), (3, "other", "a"), (None, "third", "a"), (8, None, "a"), (7, "", "a")]
+    kept = simhash.drop_near_duplicates(make_docs(rows)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:5]) for r in kept) == [(0, "third"), (3, "other"), (3, "word0"), (7, "")]
