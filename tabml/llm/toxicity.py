@@ -42,9 +42,9 @@ _SENTENCE = re.compile(r"[.!?\n]+")
 class Training:
     """Bounds and settings of a fit; labels beyond the bounds are left out of it."""
 
-    documents: int = 1500  # labelled documents of either class, the first in an order by hash
+    documents: int = 600  # labelled documents of either class, the first in an order by hash
     characters: int = 20_000  # longest text among them
-    landmarks: int = 256
+    landmarks: int = 192
     clean_words: int = 8_000  # clean words in the first fit; each round adds as many of those scored worst
     rounds: int = 3
     penalty: float = 1.0
@@ -74,26 +74,52 @@ class Landmarks:
                 first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
                 terms = self._table[place[order]] * values[order, None]
                 result[at + rows[first]] = np.add.reduceat(terms, first)
-        return result**POWER
+        return result
+
+    def folded(self, weights: np.ndarray) -> np.ndarray:
+        """One weight per triple that gives the weighted sum of a word's similarities at once."""
+        folded = np.zeros(_ALPHABET**3)
+        held = self._place >= 0
+        folded[held] = (self._table @ weights.astype(np.float32))[self._place[held]]
+        return folded
 
 
 @dataclass(frozen=True)
 class Model:
-    """Landmarks with their weights, and the line that turns a text's worst word into odds."""
+    """Landmarks with their weights, and the line that turns a text's worst word into odds.
+
+    Most words are cleared by ``screen``, a linear form of the machine with one
+    weight per triple: those below ``floor``, well under all toxic examples.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
+    screen: np.ndarray
+    floor: float
     slope: float
     middle: float
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """What the machine gives each word, without its offset; 0 for words unlike all landmarks."""
-        return self.landmarks.similarity(words) @ self.weights
+        """What the machine gives each word, without its offset; 0 for words that the screen clears."""
+        close = np.flatnonzero(_screened(words, self.screen) >= self.floor)
+        scores = np.zeros(len(words))
+        if len(close):
+            scores[close] = self.landmarks.similarity([words[n] for n in close]) ** POWER @ self.weights
+        return scores
 
     def odds(self, worst: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(np.clip(-self.slope * (worst - self.middle), -500, 500)))
 
 
+def _screened(words: list[str], screen: np.ndarray) -> np.ndarray:
+    """Sum of the weights of each word's triples, for words scaled to one length."""
+    totals, squares = np.zeros(len(words)), np.full(len(words), 1e-9)
+    for rows, numbers, value in _triples(words):
+        totals += np.bincount(rows, screen[numbers] * value, len(words))
+        squares += np.bincount(rows, minlength=len(words)) * value**2
+    return totals / np.sqrt(squares)
+
+
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Code of each character: 0 for the line feed between words, -1 for what is skipped."""
@@ -175,7 +201,7 @@ def fit(texts: list[str], toxic: list[bool], training: Training = Training()) ->
     alike = Landmarks(suspects).similarity(some).max(1)
     close = [some[n] for n in np.argsort(-alike, kind="stable")[: training.landmarks - len(suspects)]]
     landmarks = Landmarks(suspects + close)
-    kernel = landmarks.similarity(suspects + close).astype(np.float64)
+    kernel = landmarks.similarity(suspects + close).astype(np.float64) ** POWER
     values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
     solid = values > 1e-4 * values.max()
     whiten = vectors[:, solid] / np.sqrt(values[solid])
@@ -184,12 +210,14 @@ def fit(texts: list[str], toxic: list[bool], training: Training = Training()) ->
     distinct = sorted({w for words, _ in documents for w in words})
     place = {w: n for n, w in enumerate(distinct)}
     similar = landmarks.similarity(distinct)
+    np.power(similar, POWER, out=similar)
     of = [np.array([place[w] for w in words], np.int64) for words, _ in documents]
     scores = np.array([surprise.get(w, 0.0) for w in distinct])
     clean_at = np.array([place[w] for w in some if w in place], np.int64)
     negatives = clean_at[: training.clean_words]
     # Suspects with a letter put in are examples too, so that such spellings stay on their side.
     spelled = landmarks.similarity([w[:n] + "x" + w[n:] for w in suspects if not good[w] for n in (2, len(w) // 2 + 1)])
+    spelled = spelled**POWER
     for _ in range(training.rounds):
         worst = {int(at[np.argmax(scores[at])]) for at, (_, label) in zip(of, documents) if label and len(at)}
         positives = np.array(sorted(worst | {place[w] for w in suspects if w in place}))
@@ -205,6 +233,10 @@ def fit(texts: list[str], toxic: list[bool], training: Training = Training()) ->
         scores = similar @ weights
         hardest = clean_at[np.argsort(-scores[clean_at], kind="stable")[: training.clean_words]]
         negatives = np.union1d(negatives, hardest)
+    plain = np.concatenate([spelled, similar[rows]]) ** (1 / POWER)
+    screen = landmarks.folded(_machine(plain, y, np.full(len(y), training.penalty))[:-1])
+    examples = _screened([distinct[n] for n in positives], screen)
+    floor = float(examples.min() - 0.5 * examples.std() - 0.2)
     reached = np.array([scores[at].max() if len(at) else 0.0 for at in of])
     labels = np.array([label for _, label in documents])
     # The score 0.7 lies where the two labels part best, halfway to their next texts.
@@ -213,7 +245,7 @@ def fit(texts: list[str], toxic: list[bool], training: Training = Training()) ->
     cut = reached[np.lexsort((reached, clean_below * 10 + toxic_above))[-1]]
     below = reached[reached < cut].max(initial=cut - 0.2)
     slope = 12.0
-    return Model(landmarks, weights.astype(np.float32), slope, float((cut + below) / 2 - np.log(7 / 3) / slope))
+    return Model(landmarks, weights.astype(np.float32), screen, floor, slope, float((cut + below) / 2 - np.log(7 / 3) / slope))
 
 
 def _joined(text: str) -> str:

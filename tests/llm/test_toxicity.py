@@ -28,7 +28,7 @@ def test_kernel_equals_a_plain_one():
     words = ["idiot", "idiiot", "edition", "ab", "a", "trash", "thrash", "lalala"]
     landmarks = ["idiot", "trash", "nation"]
     found = toxicity.Landmarks(landmarks).similarity(words)
-    expected = [[plain_kernel(w, m) ** toxicity.POWER for m in landmarks] for w in words]
+    expected = [[plain_kernel(w, m) for m in landmarks] for w in words]
     np.testing.assert_allclose(found, expected, rtol=1e-4, atol=1e-6)
 
 
