@@ -1,7 +1,6 @@
 """Column-level functions shared by the operators and jobs."""
 
 from tabml.functions.columns import (
-    as_class,
     client_title,
     extract_or_default,
     extract_title,
@@ -13,7 +12,6 @@ from tabml.functions.columns import (
 )
 
 __all__ = [
-    "as_class",
     "client_title",
     "extract_or_default",
     "extract_title",

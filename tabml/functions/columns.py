@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Training title rule: letters directly after a space and directly before a dot.
 TITLE_PATTERN = r" ([A-Za-z]+)\."
 # Scoring-client title rule: text after a comma (and its white space) up to the next dot.
-CLIENT_TITLE_PATTERN = r",\s*([^.]+)\."
+CLIENT_TITLE_PATTERN = r",\s*([^.]*)\."
 
 
 def _col(c: str | Column) -> Column:
@@ -47,11 +47,6 @@ def client_title(name: str | Column, default: str = "Mr") -> Column:
     return extract_or_default(name, CLIENT_TITLE_PATTERN, default)
 
 
-def as_class(col: str | Column) -> Column:
-    """A predicted class as an integer."""
-    return _col(col).cast("int")
-
-
 def fill_sentinel(col: str | Column, token: str = "Unknown") -> Column:
     """Replace NULL with a marker value; other values, blank text included, are kept."""
     return F.coalesce(_col(col), F.lit(token))
@@ -76,10 +71,10 @@ def key_bucket(key: str | Column, salt: str, modulus: int = 100) -> Column:
 
 def is_integer_text(col: str | Column) -> Column:
     """True for an optional sign followed by digits, nothing else."""
-    return _col(col).rlike(r"^[+-]?[0-9]+$")
+    return _col(col).rlike(r"^[+-]?[0-9]+\z")
 
 
 def is_decimal_text(col: str | Column) -> Column:
     """True for an optional sign and digits with at most one decimal point."""
     c = _col(col)
-    return c.rlike(r"^[+-]?[0-9]*\.?[0-9]*$") & c.rlike(r"[0-9]")
+    return c.rlike(r"^[+-]?[0-9]*\.?[0-9]*\z") & c.rlike(r"[0-9]")

@@ -3,7 +3,7 @@
 Bodies are parsed once into Spark's VARIANT type and every check is a
 built-in expression, so validation runs inside codegen with no Python.
 A field is accepted only when its JSON kind fits: integer fields take a
-JSON integer, a number with zero fraction or a string of an optional sign
+JSON integer, a number with an exactly zero fraction or a string of an optional sign
 and digits, within 32 bits; decimal fields take a number or a string of an
 optional sign and digits with at most one point; text fields take JSON
 strings only.  Rejected fields are listed by name in field order.
@@ -22,9 +22,22 @@ _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def parsed_body(body: str | Column) -> Column:
-    """The body as VARIANT; NULL when it is not valid JSON (white space around it is allowed)."""
+    """The body as VARIANT; NULL when it is not one whole JSON value (white space around it is allowed).
+
+    Spark's parser stops after the first value and ignores what follows.  The
+    body is therefore parsed as the first element of a list whose second and
+    last element is a digest of the body: with more text behind the value, that
+    element is not where it should be.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(c)
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), F.md5(c), F.lit('"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == F.md5(c)
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def allow_repeated_keys(df: DataFrame) -> None:
+    """Let the session parse objects that repeat a key, which are valid JSON; the last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def body_kind(v: Column, body: str | Column = "body") -> Column:
@@ -56,22 +69,25 @@ def _is_numeric(kind: Column) -> Column:
 
 
 def _int_value(x: Column, kind: Column) -> Column:
-    number = F.try_variant_get(x, "$", "decimal(38,18)")
-    from_number = F.when(
-        _is_numeric(kind) & (number == F.floor(number)) & number.between(INT_MIN, INT_MAX),
-        number.cast("int"),
-    )
     text = F.try_variant_get(x, "$", "string")
-    from_text = F.when(is_integer_text(text), text.try_cast("int"))
-    return F.when(kind == "STRING", from_text).otherwise(from_number)
+    # Numbers with an exponent are doubles; others are exact, and their digits are checked as text.
+    double = F.try_variant_get(x, "$", "double")
+    from_double = F.when((double == F.floor(double)) & double.between(INT_MIN, INT_MAX), double.cast("int"))
+    digits = F.regexp_extract(text, r"^(-?[0-9]+)(?:\.0*)?\z", 1)
+    return (
+        F.when(kind == "STRING", F.when(is_integer_text(text), text.try_cast("int")))
+        .when(kind.isin("DOUBLE", "FLOAT"), from_double)
+        .when(_is_numeric(kind), digits.try_cast("int"))
+    )
 
 
 def _double_value(x: Column, kind: Column) -> Column:
+    """Numbers beyond the range of a double are no usable values."""
     text = F.try_variant_get(x, "$", "string")
-    return (
-        F.when(kind == "STRING", F.when(is_decimal_text(text), text.try_cast("double")))
-        .when(_is_numeric(kind), F.try_variant_get(x, "$", "double"))
+    value = F.when(kind == "STRING", F.when(is_decimal_text(text), text.try_cast("double"))).when(
+        _is_numeric(kind), F.try_variant_get(x, "$", "double")
     )
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _string_value(x: Column, kind: Column) -> Column:
@@ -112,6 +128,7 @@ def validate_records(requests: DataFrame, keep: list[str]) -> DataFrame:
     Returns ``keep``, record_index (NULL for an unusable body), valid, errors
     and the ten typed fields.
     """
+    allow_repeated_keys(requests)
     v = parsed_body("body")
     kind = body_kind(v)
     with_records = requests.select(*keep, kind.alias("_kind"), body_records(v, kind).alias("_records"))
@@ -134,13 +151,3 @@ def validate_records(requests: DataFrame, keep: list[str]) -> DataFrame:
         failed.alias("errors"),
         *names,
     )
-
-
-def parse_records(df: DataFrame, col: str = "body", keep: list[str] | None = None) -> DataFrame:
-    """Turn a JSON text column (one object or a list of objects) into one typed row per record.
-
-    List order is kept in ``record_index``; see ``validate_records`` for the
-    checks and the ``valid`` and ``errors`` columns.
-    """
-    keep = keep if keep is not None else [c for c in df.columns if c != col]
-    return validate_records(df.withColumnRenamed(col, "body") if col != "body" else df, keep)

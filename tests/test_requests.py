@@ -64,6 +64,25 @@ def test_bodies(spark):
     assert got[(2, None)].errors == ["body"] and got[(3, None)].errors == ["body"]
 
 
+def test_only_whole_json_values_are_bodies(spark):
+    # Made-up bodies with text after the JSON value, and valid ones with white space around it.
+    bad = [f"{GOOD} xyz", GOOD + GOOD, GOOD + "]", f"[{GOOD}] 5", f"{GOOD},{GOOD}", GOOD + ',"x"', "", None]
+    got = _validate(spark, [*bad, f" \n{GOOD}\t ", f"[{GOOD}]\n"])
+    assert all(got[(i, None)].errors == ["body"] for i in range(len(bad)))
+    assert got[(len(bad), 0)].valid and got[(len(bad) + 1, 0)].valid
+
+
+def test_exact_numbers(spark):
+    # Made-up numbers at the edges of the rules, and a repeated key, whose last value counts.
+    values = {'"3\\n"': None, "1e-19": None, "3.0000000000000000000001": None, "3e0": 3, "-0.0": 0, "3.": None,
+              "2147483647": 2147483647, "2147483648": None, '"+3"': 3, '5, "Pclass": 2': 2}
+    got = _validate(spark, [GOOD.replace('"Pclass": 3', f'"Pclass": {v}') for v in values])
+    found = [next(r for (i, _), r in got.items() if i == n).Pclass for n in range(len(values))]
+    assert found == list(values.values())
+    big = _validate(spark, [GOOD.replace("7.25", v) for v in ("1e400", '"' + "9" * 400 + '"', "1e300")])
+    assert [big[(i, 0)].errors for i in range(3)] == [["Fare"], ["Fare"], []]
+
+
 def test_request_delay_counts(spark, small_dir):
     from pyspark.sql import functions as F
 
