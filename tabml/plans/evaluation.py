@@ -121,7 +121,12 @@ def choose_champion(scores: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def promote(registry: DataFrame, champion_version: int) -> DataFrame:
-    """Registry with the champion in Production and the former production version Archived."""
+    """Registry with the champion in Production and the former production version Archived.
+
+    Fails if the registry lacks the champion, rather than leave no version in production.
+    """
+    if registry.filter(F.col(VERSION) == champion_version).isEmpty():
+        raise ValueError(f"model version {champion_version} is not in the registry")
     stage = (
         F.when(F.col(VERSION) == F.lit(champion_version), F.lit("Production"))
         .when(F.col("stage") == "Production", F.lit("Archived"))

@@ -89,7 +89,8 @@ def full_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
             return "skipped", "raw files unchanged"
         trained = train_passengers(spark, data_dir)
         version = register_version(spark, data_dir, trained.tuned.model,
-                                   {"num_trees": trained.tuned.num_trees, "max_depth": trained.tuned.max_depth},
+                                   {"num_trees": trained.tuned.num_trees, "max_depth": trained.tuned.max_depth,
+                                    "auc": trained.report.first().auc},
                                    state)
         auc = trained.report.first().auc
         return "ran", f"version {version}, holdout auc {auc:.4f}"
@@ -121,7 +122,9 @@ def full_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
     timed("drift", drift)
     timed("retrain", retrain_stage)
     timed("promote", promote)
-    write_table(prints, f"{state}/fingerprints")
+    # What was compared above, not what the tables hold by now.
+    write_table(spark.createDataFrame(list(now.items()), "table_name string, content_hash string"),
+                f"{state}/fingerprints")
     result = spark.createDataFrame(rows, STAGE_SCHEMA)
     write_table(result.withColumn("run_at", F.current_timestamp()), f"{state}/runs", mode="append")
     return result

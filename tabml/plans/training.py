@@ -30,7 +30,7 @@ from tabml.operators.metrics import auc_from_counts, confusion_counts, roc_auc,
 from tabml.operators.prep import split_by_source, union_by_name
 from tabml.plans.preparation import processed_passengers, read_raw
 from tabml.session import workspace
-from tabml.sources.tables import write_table
+from tabml.sources.tables import files_state, write_table
 from tabml.spec import PASSENGERS, FeatureSpec
 
 HOLDOUT_SALT = "42"
@@ -164,6 +164,18 @@ def build_pipeline(num_trees: int, max_depth: int, seed: int = SEED, spec: Featu
     return Pipeline(stages=feature_stages(spec) + [forest(num_trees, max_depth, seed)])
 
 
+def fit_model(known: DataFrame, fit_rows: DataFrame, num_trees: int, max_depth: int, seed: int = SEED,
+              spec: FeatureSpec = PASSENGERS) -> PipelineModel:
+    """A forest fitted on ``fit_rows``, over the categories of all ``known`` training rows.
+
+    Categories carry no label, so rows kept out of the fit may name them; the
+    feature vector is then the same as for any other use of those rows.
+    """
+    features = Pipeline(stages=feature_stages(spec)).fit(known)
+    fitted = forest(num_trees, max_depth, seed).fit(features.transform(fit_rows))
+    return PipelineModel(stages=[*features.stages, fitted])
+
+
 def fit_frame(df: DataFrame, spec: FeatureSpec = PASSENGERS, partitions: int | None = None) -> DataFrame:
     """Rows ready for fitting: features, a double label, the key; laid out reproducibly.
 
@@ -298,7 +310,7 @@ def feature_names(model: PipelineModel, spec: FeatureSpec = PASSENGERS) -> list[
 
 
 def tune(labelled: DataFrame, imputer, grid: dict = DEFAULT_GRID, seed: int = SEED,
-         spec: FeatureSpec = PASSENGERS, parallelism: int = 12, holdout_keys: DataFrame | None = None,
+         spec: FeatureSpec = PASSENGERS, parallelism: int = 4, holdout_keys: DataFrame | None = None,
          keep: tuple[str, ...] = ()) -> Tuned:
     """Tune on the fitted part of ``labelled``, refit the best setting and score the holdout.
 
@@ -322,7 +334,7 @@ def tune(labelled: DataFrame, imputer, grid: dict = DEFAULT_GRID, seed: int = SE
         grid_table = summarize_grid(cross_validate(fit_rows, grid, 3, seed, parallelism, spec))
         grid_table = grid_table.persist(StorageLevel.MEMORY_AND_DISK)
         best = grid_table.filter("is_best").first()
-        fitted = build_pipeline(best.num_trees, best.max_depth, seed, spec).fit(fit_rows.drop("fold"))
+        fitted = fit_model(split, fit_rows.drop("fold"), best.num_trees, best.max_depth, seed, spec)
     finally:
         fit_rows.unpersist()
     model = with_imputer(imputer, fitted)
@@ -357,13 +369,14 @@ class Trained:
     report: DataFrame
 
 
-_TRAINED: dict[tuple[str, str], Trained] = {}
+_TRAINED: dict[tuple[str, ...], Trained] = {}
 _TRAIN_LOCK = threading.Lock()
 
 
 def train_passengers(spark: SparkSession, data_dir: str) -> Trained:
-    """Tune, evaluate, save and record the model for ``data_dir`` once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Tune, evaluate, save and record the model for ``data_dir``, once per application and state of its files."""
+    state = files_state(spark, data_dir, "passenger_train", "passenger_test")
+    key = (spark.sparkContext.applicationId, data_dir, state)
     with _TRAIN_LOCK:
         if key in _TRAINED:
             return _TRAINED[key]
@@ -372,9 +385,9 @@ def train_passengers(spark: SparkSession, data_dir: str) -> Trained:
         labelled = split_by_source(processed, "train")
         imputer = fit_imputer(union_by_name(train, test))
         tuned = tune(labelled, imputer)
-        model_path = workspace(spark, data_dir, "models", "current")
+        model_path = workspace(spark, data_dir, "models", state)
         save_model(tuned.model, model_path)
-        holdout_path = workspace(spark, data_dir, "models", "current_holdout")
+        holdout_path = workspace(spark, data_dir, "models", f"{state}_holdout")
         write_table(tuned.holdout, holdout_path)
         tuned.holdout = spark.read.parquet(holdout_path)
         report = holdout_report(tuned)
@@ -421,6 +434,6 @@ def fit_forest_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
     processed, _ = processed_passengers(spark, data_dir)
     labelled = with_holdout_split(split_by_source(processed, "train"), PASSENGERS.key)
     fit_rows = fit_frame(labelled.filter("split_name = 'fit'"))
-    model = build_pipeline(20, 10, SEED).fit(fit_rows)
+    model = fit_model(labelled, fit_rows, 20, 10)
     holdout = labelled.filter("split_name = 'holdout'")
     return predictions(model, holdout, ["PassengerId", "Survived"])

@@ -38,13 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[app]
 
 
+def _folder_key(data_dir: str) -> str:
+    """Short name of an input folder; a URI stands as it is, a local path is made absolute."""
+    full = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(full.rstrip("/").encode()).hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for the outputs of jobs over ``data_dir`` in this application.
 
     The application id keeps concurrent or later sessions from sharing
     outputs; the hash of the input folder keeps inputs apart.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    key = _folder_key(data_dir)
     app = spark.sparkContext.applicationId
     return "/".join([checkpoint_root(spark), "tabml", app, key, *parts])
 
@@ -55,7 +61,7 @@ def shared_workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Keyed by the input folder only, so a later run over the same inputs sees
     what an earlier run recorded.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    key = _folder_key(data_dir)
     return "/".join([checkpoint_root(spark), "tabml", "shared", key, *parts])
 
 

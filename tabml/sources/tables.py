@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabml.sources.schemas import TABLES
@@ -64,3 +67,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
+
+
+def files_state(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short text that changes when files of the named tables are added, removed or rewritten.
+
+    Reads file names, sizes and times only, no column of the tables.
+    """
+    digests = []
+    for name in names:
+        files = read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        digest = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).cast("string")
+        digests.append(files.distinct().agg(digest).first()[0] or "")
+    return hashlib.sha1("|".join(digests).encode()).hexdigest()[:12]

@@ -4,9 +4,8 @@
 ``foreachBatch``):
 
 1. one row per request id, its earliest delivery in the micro-batch;
-2. ids already handled by an earlier micro-batch are skipped, unless this
-   delivery is earlier still; only the last ``horizon_days`` of the
-   handled-id table are read (it is partitioned by arrival day);
+2. ids already handled by any earlier micro-batch are skipped, unless this
+   delivery is earlier still (the table of handled ids is narrow);
 3. records are validated and the valid ones scored with the model loaded
    when the processor was built;
 4. accepted, rejected (quarantine) and scored records and the handled ids
@@ -17,7 +16,10 @@
    class-1 counts, and value counts of Age and Fare (with negative counts
    for deliveries it supersedes); the per-day rows (positive rate, drift of
    Age and Fare) are then recomputed from those small tables for the days
-   it touched, so a refresh never re-reads the records themselves.
+   it touched, so a refresh never re-reads the records themselves.  Each
+   day is a partition of its own, so a stop never loses other days.
+
+Every table is read with its declared schema; one without files is empty.
 
 The stream checkpoint records which files were consumed, so a restart
 neither loses nor repeats rows.  Final results read the tables and keep,
@@ -38,8 +40,9 @@ from tabml.operators.records import validate_records
 from tabml.plans.preparation import read_raw
 from tabml.plans.requests import first_deliveries, production_model
 from tabml.plans.training import predictions
-from tabml.session import fresh_dir
+from tabml.session import checkpoint_root, shared_workspace
 from tabml.sources.schemas import SCORE_REQUESTS
+from tabml.sources.tables import files_state
 
 DAY = "arrival_day"
 MONTH = "arrival_month"
@@ -77,23 +80,45 @@ def read_log_stream(spark: SparkSession, directory: str, file_glob: str = "*.par
 class RequestLogProcessor:
     """Per-micro-batch handling of the request log into accepted, rejected, scored and daily tables."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, model, reference: DataFrame,
-                 horizon_days: int = 1):
+    def __init__(self, spark: SparkSession, out_dir: str, model, reference: DataFrame):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.model = model
-        self.reference = reference
-        self.horizon_days = horizon_days
+        checkpoint_root(spark)
+        # Every micro-batch compares with the same sample, so its values are counted once.
+        self.reference = reference.groupBy(COLUMN, VALUE).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        none = self._arrivals(spark.createDataFrame([], SCORE_REQUESTS)).withColumn("epoch", F.lit(0))
+        records = validate_records(none, RECORD_KEEP + PARTS)
+        counts = f"epoch int, {MONTH} date, {DAY} date"
+        self.schemas = {
+            "handled": none.select("request_id", "received_at", DAY, *PARTS).schema,
+            "accepted": records.schema,
+            "rejected": records.schema,
+            "scored": predictions(model, records, RECORD_KEEP + PARTS + ["record_index"]).schema,
+            "day_values": f"{COLUMN} string, {VALUE} double, n bigint, {counts}",
+            "day_rates": f"valid_records bigint, predicted_positive bigint, {counts}",
+            "daily_rate": f"valid_records bigint, predicted_positive bigint, positive_rate double, {DAY} date",
+            "daily_drift": f"{COLUMN} string, ref_n bigint, cur_n bigint, statistic double, p_value double, "
+            f"drift boolean, {DAY} date",
+        }
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def _exists(self, name: str) -> bool:
+    def _read(self, name: str) -> DataFrame:
+        """A table of the stream; empty before its first write."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+            return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schemas[name])
+
+    @staticmethod
+    def _arrivals(batch: DataFrame) -> DataFrame:
+        """The earliest delivery of each request in a micro-batch, with its day and month."""
+        first = first_deliveries(batch).withColumnRenamed("first_received_at", "received_at")
+        return first.withColumn(DAY, utc_day("received_at")).withColumn(MONTH, F.trunc(DAY, "month"))
 
     def _write(self, df: DataFrame, name: str) -> None:
         (
@@ -104,31 +129,21 @@ class RequestLogProcessor:
         )
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        first = first_deliveries(batch).withColumnRenamed("first_received_at", "received_at")
-        first = first.withColumn(DAY, utc_day("received_at")).withColumn(MONTH, F.trunc(DAY, "month"))
-        first = first.checkpoint(eager=True)
-        lo = first.agg(F.min(DAY)).first()[0]
-        if lo is None:
-            return
-        superseded = None
-        if self._exists("handled"):
-            since = F.date_sub(F.lit(lo), self.horizon_days)
-            earlier = (
-                self.spark.read.parquet(self.path("handled"))
-                .filter((F.col(MONTH) >= F.trunc(since, "month")) & (F.col(DAY) >= since))
-                .filter(F.col("epoch") != epoch)
-                .groupBy("request_id")
-                .agg(F.min("received_at").alias("_seen"))
-            )
-            first = first.join(earlier, "request_id", "left").filter(
-                F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))
-            ).checkpoint(eager=True)
-            # Requests handled before from a later delivery: that delivery's records stop counting.
-            superseded = first.filter(F.col("_seen").isNotNull()).select(
-                "request_id", F.col("_seen").alias("received_at"),
-                F.trunc(utc_day("_seen"), "month").alias(MONTH),
-            ).checkpoint(eager=True)
-            first = first.drop("_seen")
+        earlier = (
+            self._read("handled")
+            .filter(F.col("epoch") != epoch)
+            .groupBy("request_id")
+            .agg(F.min("received_at").alias("_seen"))
+        )
+        first = self._arrivals(batch).join(earlier, "request_id", "left").filter(
+            F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))
+        ).checkpoint(eager=True)
+        # Requests handled before from a later delivery: that delivery's records stop counting.
+        superseded = first.filter(F.col("_seen").isNotNull()).select(
+            "request_id", F.col("_seen").alias("received_at"),
+            F.trunc(utc_day("_seen"), "month").alias(MONTH),
+        ).checkpoint(eager=True)
+        first = first.drop("_seen")
         first = first.withColumn("epoch", F.lit(epoch))
         records = validate_records(first, RECORD_KEEP + [MONTH, "epoch"]).checkpoint(eager=True)
         self._write(first.select("request_id", "received_at", DAY, MONTH, "epoch"), "handled")
@@ -140,7 +155,7 @@ class RequestLogProcessor:
 
         accepted, rated = records.filter("valid"), scored
         sign_new, contributions = F.lit(1), []
-        if superseded is not None and not superseded.isEmpty():
+        if not superseded.isEmpty():
             old_accepted = self._rows_of("accepted", superseded)
             old_scored = self._rows_of("scored", superseded)
             contributions.append((old_accepted, old_scored, F.lit(-1)))
@@ -153,15 +168,15 @@ class RequestLogProcessor:
 
     def _current(self, name: str) -> DataFrame:
         """Rows of a table from each request's earliest handled delivery."""
-        table = self.spark.read.parquet(self.path(name))
-        handled = self.spark.read.parquet(self.path("handled"))
+        table = self._read(name)
+        handled = self._read("handled")
         earliest = handled.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
         return table.join(earliest, ["request_id", "received_at"], "left_semi")
 
     def _rows_of(self, name: str, deliveries: DataFrame) -> DataFrame:
         """Stored rows of the given (request_id, received_at) deliveries, pruned to their months."""
         months = [r[0] for r in deliveries.select(MONTH).distinct().collect()]
-        table = self.spark.read.parquet(self.path(name)).filter(F.col(MONTH).isin(months))
+        table = self._read(name).filter(F.col(MONTH).isin(months))
         return table.join(deliveries.select("request_id", "received_at"), ["request_id", "received_at"], "left_semi")
 
     def _write_day_counts(self, contributions, epoch: int) -> None:
@@ -182,15 +197,18 @@ class RequestLogProcessor:
 
     def _day_rows(self, name: str, days: DataFrame) -> DataFrame:
         months = [r[0] for r in days.select(MONTH).distinct().collect()]
-        table = self.spark.read.parquet(self.path(name)).filter(F.col(MONTH).isin(months))
+        table = self._read(name).filter(F.col(MONTH).isin(months))
         return table.join(days.select(DAY), DAY, "left_semi")
 
-    def _replace_days(self, name: str, fresh: DataFrame, days: DataFrame) -> None:
-        """Swap the rows of the touched days in a small per-day table."""
-        if self._exists(name):
-            kept = self.spark.read.parquet(self.path(name)).join(days.select(DAY), DAY, "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(self.path(name))
+    def _replace_days(self, name: str, fresh: DataFrame) -> None:
+        """Rewrite the given days of a per-day table, each as a partition of its own."""
+        (
+            fresh.repartition(DAY)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(self.path(name))
+        )
 
     def _refresh_days(self, days: DataFrame) -> None:
         days = days.checkpoint(eager=True)
@@ -198,14 +216,13 @@ class RequestLogProcessor:
             self._day_rows("day_rates", days)
             .groupBy(DAY)
             .agg(F.sum("valid_records").alias("valid_records"), F.sum("predicted_positive").alias("predicted_positive"))
-            .filter(F.col("valid_records") > 0)
-            .withColumn("positive_rate", F.col("predicted_positive") / F.col("valid_records"))
+            .withColumn("positive_rate", F.try_divide("predicted_positive", "valid_records"))
         )
-        self._replace_days("daily_rate", rate, days)
+        self._replace_days("daily_rate", rate)
         cur = self._day_rows("day_values", days).select(DAY, COLUMN, VALUE, "n")
         expected = days.select(DAY).distinct().crossJoin(F.broadcast(column_list(self.spark, DRIFT_COLS)))
-        drift = ks_tests(self.reference, cur, expected, [DAY], cur_weight="n").filter(F.col("cur_n") > 0)
-        self._replace_days("daily_drift", drift, days)
+        drift = ks_tests(self.reference, cur, expected, [DAY], cur_weight="n", ref_weight="n")
+        self._replace_days("daily_drift", drift)
 
     # ------------------------------------------------------------ final results
 
@@ -221,12 +238,13 @@ class RequestLogProcessor:
         )
 
     def daily_rate(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("daily_rate")).select(
+        # A day keeps a row without records when all of them turn out to belong to another day.
+        return self._read("daily_rate").filter("valid_records > 0").select(
             DAY, "valid_records", "predicted_positive", "positive_rate"
         )
 
     def daily_drift(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("daily_drift")).select(
+        return self._read("daily_drift").filter("cur_n > 0").select(
             DAY, COLUMN, "ref_n", "cur_n", "statistic", "p_value", "drift"
         )
 
@@ -251,19 +269,25 @@ class _Run:
     processor: RequestLogProcessor
 
 
-_RUNS: dict[tuple[str, str], _Run] = {}
+_RUNS: dict[tuple[str, str, str], _Run] = {}
 _LOCK = threading.Lock()
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> RequestLogProcessor:
-    """Run the request-log stream over ``data_dir`` once per application and share its tables."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Run the request-log stream over ``data_dir`` and share its tables.
+
+    The tables and the stream's checkpoint lie in a folder that follows from the
+    state of the input files.  A second start, also by another application, goes
+    on from there; rewritten inputs start a new folder.
+    """
+    state = files_state(spark, data_dir, "passenger_train", "passenger_test", "score_requests")
+    key = (spark.sparkContext.applicationId, data_dir, state)
     with _LOCK:
         if key not in _RUNS:
             model = production_model(spark, data_dir)
             train, _ = read_raw(spark, data_dir)
             reference = long_values(train, DRIFT_COLS)
-            out = fresh_dir(spark, data_dir, "request_stream")
+            out = shared_workspace(spark, data_dir, "request_stream", state)
             _RUNS[key] = _Run(run_request_stream(spark, data_dir, "score_requests.parquet", out, model, reference))
         return _RUNS[key].processor
 

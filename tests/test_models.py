@@ -91,3 +91,33 @@ def test_tuning_fails_without_labelled_rows(spark, small_dir):
     train, test = read_raw(spark, small_dir)
     with _pytest.raises(ValueError):
         training.tune(unlabelled, training.fit_imputer(union_by_name(train, test)))
+
+
+def test_importances_name_the_vocabulary(spark, mid_dir, trained):
+    """One slot per category of all processed training rows, in the vocabulary's order."""
+    from tabml.plans.encoding import category_vocabulary
+
+    rows = category_vocabulary(spark, mid_dir).collect()
+    expected = [f"{c}_{r.category}" for c in ("Sex", "Embarked", "Title")
+                for r in sorted((r for r in rows if r.column_name == c), key=lambda r: r.category_index)]
+    names = [r.feature_name for r in training.feature_importances(spark, mid_dir).orderBy("slot").collect()]
+    assert names[5:] == expected
+
+
+def test_a_changed_training_file_gives_a_new_model(spark, small_dir, tmp_path):
+    from tabml.sources.tables import files_state, read_table
+
+    data = str(tmp_path)
+    train = read_table(spark, small_dir, "passenger_train").collect()
+    schema = read_table(spark, small_dir, "passenger_train").schema
+    read_table(spark, small_dir, "passenger_test").write.parquet(f"{data}/passenger_test.parquet")
+    spark.createDataFrame(train, schema).write.parquet(f"{data}/passenger_train.parquet")
+    first, state = training.train_passengers(spark, data), files_state(spark, data, "passenger_train")
+    assert training.train_passengers(spark, data) is first
+    spark.createDataFrame(train[: len(train) // 2], schema).write.mode("overwrite").parquet(
+        f"{data}/passenger_train.parquet"
+    )
+    second = training.train_passengers(spark, data)
+    assert files_state(spark, data, "passenger_train") != state and second.model_path != first.model_path
+    assert second.report.first().holdout_rows < first.report.first().holdout_rows
+

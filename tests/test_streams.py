@@ -1,5 +1,7 @@
 """Streams agree with their batch counterparts and survive a restart."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import functions as F
 
 from tabml.operators.drift import long_values
@@ -130,3 +132,57 @@ def test_stream_jobs_match_reference_sql(spark, mid_dir):
     assert_same_rows(batch_stream.ingest_batches_stream(spark, mid_dir), reference_sql("ingest_batches_stream"), mid_dir)
     assert_same_rows(request_stream.validate_request_stream(spark, mid_dir), reference_sql("validate_request_stream"),
                      mid_dir)
+
+
+class _Threes:
+    """Stands in for a model: probability 1 for third-class passengers."""
+
+    def transform(self, df):
+        from pyspark.ml.functions import array_to_vector
+
+        p = F.when(F.col("Pclass") == 3, 1.0).otherwise(0.0)
+        return df.withColumn("probability", array_to_vector(F.array(1 - p, p)))
+
+
+def _log_rows(spark, rows):
+    """A made-up log of (request id, day of January 2026, body)."""
+    from tabml.sources.schemas import SCORE_REQUESTS
+
+    full = [
+        (i, "c", "/predict", None, datetime(2026, 1, day, 12, tzinfo=timezone.utc), body) for i, day, body in rows
+    ]
+    return spark.createDataFrame(full, SCORE_REQUESTS)
+
+
+def test_request_stream_on_any_log(spark, small_dir):
+    good = ('{"Pclass": 3, "Sex": "male", "Age": 22.0, "SibSp": 1, "Parch": 0, "Fare": 7.25, '
+            '"Embarked": "S", "FamilySize": 2, "IsAlone": 0, "Title": "Mr"}')
+    reference = spark.createDataFrame([("Age", 22.0), ("Fare", 8.0)], "column_name string, value double")
+    out = fresh_dir(spark, small_dir, "t-any-log")
+    processor = request_stream.RequestLogProcessor(spark, out, _Threes(), reference)
+    assert processor.records().count() == processor.daily_rate().count() == 0
+    processor.handle(_log_rows(spark, [(1, 1, "not json")]), 0)  # no valid record at first
+    assert [r.valid for r in processor.records().collect()] == [False]
+    processor.handle(_log_rows(spark, [(2, 2, good), (3, 2, good)]), 1)
+    processor.handle(_log_rows(spark, []), 2)
+    processor.handle(_log_rows(spark, [(2, 6, good), (4, 6, good)]), 3)  # request 2 again, days later
+    processor.handle(_log_rows(spark, [(4, 3, good)]), 4)  # an earlier delivery arrives last
+    found = {r.arrival_day.day: r.valid_records for r in processor.daily_rate().collect()}
+    assert found == {2: 2, 3: 1}
+    assert {r.arrival_day.day: r.cur_n for r in processor.daily_drift().filter("column_name = 'Age'").collect()} == found
+    assert processor.records().count() == 4 and processor.scored().count() == 3
+
+
+def test_log_without_rejects(spark, small_dir):
+    reference = spark.createDataFrame([("Age", 22.0)], "column_name string, value double")
+    processor = request_stream.RequestLogProcessor(spark, fresh_dir(spark, small_dir, "t-clean"), _Threes(), reference)
+    processor.handle(_log_rows(spark, [(1, 1, "[]")]), 0)
+    assert processor.records().count() == 0 and processor.daily_drift().count() == 0
+
+
+def test_a_second_start_goes_on_from_the_first(spark, small_dir, monkeypatch):
+    first = request_stream.request_stream(spark, small_dir)
+    monkeypatch.setattr(request_stream, "_RUNS", {})
+    again = request_stream.request_stream(spark, small_dir)
+    assert again is not first and again.out == first.out
+    assert again.scored().count() == first.scored().count() > 0
