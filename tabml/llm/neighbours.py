@@ -110,8 +110,8 @@ def nearest_neighbours(
     )
     total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
     across, down = -(-total // CANDIDATE_BLOCK) or 1, -(-asked // QUERY_BLOCK) or 1
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     size = F.size("vector").alias("size")
     queries = rows.where("is_query").select("vec_id", "vector", size, block(down).alias("row"), every(across).alias("column"))
     others = rows.select("vec_id", "vector", size, every(down).alias("row"), block(across).alias("column"))

@@ -60,9 +60,11 @@ class Landmarks:
         self._place[held] = np.arange(len(held))
         self._table = np.zeros((len(held), len(words)), np.float32)
         np.add.at(self._table, (self._place[numbers], rows), values)
+        # A word that repeats its triples is longer than its separate triples say.
+        self._table /= np.maximum(np.sqrt((self._table**2).sum(0)), 1e-6)
 
     def similarity(self, words: list[str]) -> np.ndarray:
-        """Subsequence kernel of all words with all landmarks, from 0 to about 1."""
+        """Subsequence kernel of all words with all landmarks, from 0 to 1."""
         result = np.zeros((len(words), self._table.shape[1]), np.float32)
         for at in range(0, len(words), 2000):
             rows, numbers, values = _features(words[at : at + 2000])
@@ -74,7 +76,7 @@ class Landmarks:
                 first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
                 terms = self._table[place[order]] * values[order, None]
                 result[at + rows[first]] = np.add.reduceat(terms, first)
-        return result
+        return np.minimum(result, 1, out=result)
 
     def folded(self, weights: np.ndarray) -> np.ndarray:
         """One weight per triple that gives the weighted sum of a word's similarities at once."""
@@ -236,13 +238,13 @@ def fit(texts: list[str], toxic: list[bool], training: Training = Training()) ->
     plain = np.concatenate([spelled, similar[rows]]) ** (1 / POWER)
     screen = landmarks.folded(_machine(plain, y, np.full(len(y), training.penalty))[:-1])
     examples = _screened([distinct[n] for n in positives], screen)
-    floor = float(examples.min() - 0.5 * examples.std() - 0.2)
+    floor = float(np.quantile(examples, 0.01) - 0.3)
     reached = np.array([scores[at].max() if len(at) else 0.0 for at in of])
     labels = np.array([label for _, label in documents])
     # The score 0.7 lies where the two labels part best, halfway to their next texts.
     clean_below = np.searchsorted(np.sort(reached[~labels]), reached, side="left") / max(1, (~labels).sum())
     toxic_above = 1 - np.searchsorted(np.sort(reached[labels]), reached, side="left") / labels.sum()
-    cut = reached[np.lexsort((reached, clean_below * 10 + toxic_above))[-1]]
+    cut = reached[np.lexsort((reached, clean_below * 4 + toxic_above))[-1]]
     below = reached[reached < cut].max(initial=cut - 0.2)
     slope = 12.0
     return Model(landmarks, weights.astype(np.float32), screen, floor, slope, float((cut + below) / 2 - np.log(7 / 3) / slope))

@@ -30,7 +30,7 @@ def test_equals_all_distances(spark, monkeypatch, blocks):
         monkeypatch.setattr(neighbours, "_EXACT", 5)
     rng = random.Random(4)
     # Small numbers of eighths are exact as floats; many vectors repeat, and some lie close together.
-    vector = lambda: [rng.randint(-8, 8) / 8 for _ in range(12)]
+    vector = lambda: [rng.randint(-8, 8) / 8 for _ in range(12)]
     rows = [(i, vector()) for i in range(260)]
     rows += [(i, [0.5] * 12) for i in range(300, 340)] + [(i, [100.0 + i / 8] + [0.25] * 11) for i in range(400, 430)]
     rows += [(510, None), (520, [0.0] * 12), (530, [1.0] * 11 + [None]), (540, [math.nan] * 12), (550, [math.inf] * 12)]

@@ -25,7 +25,7 @@ def plain_removal(texts, length):
 
 def passages(seed):
     rng = random.Random(seed)
-    word = lambda: "".join(rng.choices("abcé", k=rng.randint(1, 6)))
+    word = lambda: "".join(rng.choices("abcé", k=rng.randint(1, 6)))
     pool = [" ".join(word() for _ in range(rng.randint(3, 40))) for _ in range(6)]
     texts = []
     for _ in range(40):

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ from tabml.llm import toxicity
 
 
 def plain_kernel(a, b):
-    """Cosine of two words' weighted letter triples, with every triple counted on its own in the lengths."""
+    """Likeness of word ``a`` to landmark ``b``: their shared letter triples, over both lengths, at most 1."""
 
     def triples(word):
         marked = "\n" + word + "\n"
@@ -19,9 +20,11 @@ def plain_kernel(a, b):
             if k - i <= 4:
                 yield marked[i] + marked[j] + marked[k], toxicity.DECAY ** (k - i - 2)
 
-    length = lambda w: sum(v * v for _, v in triples(w)) ** 0.5
-    shared = sum(v * u for s, v in triples(a) for t, u in triples(b) if s == t)
-    return shared / length(a) / length(b)
+    own, other = list(triples(a)), Counter()
+    for triple, value in triples(b):
+        other[triple] += value
+    shared = sum(value * other[triple] for triple, value in own)
+    return min(1, shared / sum(v * v for _, v in own) ** 0.5 / sum(v * v for v in other.values()) ** 0.5)
 
 
 def test_kernel_equals_a_plain_one():
@@ -32,6 +35,14 @@ def test_kernel_equals_a_plain_one():
     np.testing.assert_allclose(found, expected, rtol=1e-4, atol=1e-6)
 
 
+def test_repetitive_strings_do_not_spoil_a_fit():
+    # Made-up texts; a string that repeats itself used to outweigh all other landmarks.
+    clean = [f"word{n} stands here beside paper and stone {'ab' * 400}" for n in range(60)]
+    bad = [f"word{n} stands here beside an idiot" for n in range(60)]
+    model = toxicity.fit(clean + bad, [False] * 60 + [True] * 60)
+    assert model.odds(model.word_scores(["idiot"]))[0] > 0.7 > model.odds(model.word_scores(["ab" * 400]))[0]
+
+
 @pytest.fixture(scope="module")
 def model():
     # Made-up texts: common words, and in half of them one insult.
