@@ -18,23 +18,24 @@ from tabml.sources.tables import read_table
 KEEP = ["request_id", "client_id", "endpoint", "received_at"]
 
 
-def first_deliveries(log: DataFrame) -> DataFrame:
-    """One row per request id: the earliest delivery, with first/last arrival and delivery count."""
-    kept = F.struct("client_id", "endpoint", "sent_at", "received_at", "body")
+def first_deliveries(log: DataFrame, columns: tuple[str, ...] = ("client_id", "endpoint", "sent_at", "body")) -> DataFrame:
+    """One row per request id: the earliest delivery, with first/last arrival and delivery count.
+
+    ``columns`` are kept of that delivery, and only they are read.
+    """
+    before = [c for c in columns if c != "body"]
     agg = log.groupBy("request_id").agg(
-        F.min_by(kept, "received_at").alias("_k"),
+        F.min_by(F.struct(*before, "received_at", *columns[len(before):]), "received_at").alias("_k"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("deliveries"),
     )
     return agg.select(
         "request_id",
-        "_k.client_id",
-        "_k.endpoint",
-        "_k.sent_at",
+        *[f"_k.{c}" for c in before],
         F.col("_k.received_at").alias("first_received_at"),
         "last_received_at",
         "deliveries",
-        "_k.body",
+        *[f"_k.{c}" for c in columns[len(before):]],
     )
 
 
@@ -147,7 +148,7 @@ def request_delay_by_client(spark: SparkSession, data_dir: str, late_after_secon
     the counts exact.  A request is late when the delay exceeds
     ``late_after_seconds``.
     """
-    reqs = distinct_requests(spark, data_dir)
+    reqs = first_deliveries(read_table(spark, data_dir, "score_requests"), ("client_id", "sent_at"))
     delay = (F.unix_micros("first_received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
     return reqs.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("requests"),

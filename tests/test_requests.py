@@ -92,6 +92,8 @@ def test_request_delay_counts(spark, small_dir):
     assert out.agg(F.sum("without_sent_at")).first()[0] == reqs.filter(F.col("sent_at").isNull()).count()
     late = reqs.filter(F.unix_micros("first_received_at") - F.unix_micros("sent_at") > 3600 * 1_000_000).count()
     assert out.agg(F.sum("late_requests")).first()[0] == late
+    scan = next(line for line in out._jdf.queryExecution().toString().splitlines() if "ReadSchema" in line)
+    assert "body" not in scan.split("ReadSchema")[1]
 
 
 def test_rejected_record_does_not_affect_others(spark, small_dir):
