@@ -11,6 +11,7 @@ the machine itself finds worst.
 
 from __future__ import annotations
 
+import itertools
 import re
 import unicodedata
 from collections import Counter
@@ -30,10 +31,13 @@ from tabml.llm.batches import slices
 DECAY = 0.6
 #: Power of the kernel: words must share most triples, not just some, to be alike.
 POWER = 2
+#: Lowest odds that are told from 0.
+LEAST = 0.01
 #: Distances of a triple's second and third letter from its first.
 _TRIPLES = [(a, b) for b in range(2, 5) for a in range(1, b)]
 _ALPHABET = 64  # a mark for a word's edges, 26 letters, and groups of other letters
 _DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}  # as written for letters
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _SPACED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
 _SENTENCE = re.compile(r"[.!?\n]+")
 
@@ -42,12 +46,13 @@ _SENTENCE = re.compile(r"[.!?\n]+")
 class Training:
     """Bounds and settings of a fit; labels beyond the bounds are left out of it."""
 
-    documents: int = 600  # labelled documents of either class, the first in an order by hash
+    documents: int = 1500  # labelled documents of either class, the first in an order by hash
     characters: int = 20_000  # longest text among them
-    landmarks: int = 192
+    landmarks: int = 256
     clean_words: int = 8_000  # clean words in the first fit; each round adds as many of those scored worst
     rounds: int = 3
-    penalty: float = 1.0
+    excess: float = 4.0  # how many times as frequent in toxic texts a toxic example is at least
+    penalty: float = 0.1  # of a clean word; a toxic one counts more by the root of its sentences
 
 
 class Landmarks:
@@ -78,46 +83,57 @@ class Landmarks:
                 result[at + rows[first]] = np.add.reduceat(terms, first)
         return np.minimum(result, 1, out=result)
 
-    def folded(self, weights: np.ndarray) -> np.ndarray:
-        """One weight per triple that gives the weighted sum of a word's similarities at once."""
-        folded = np.zeros(_ALPHABET**3)
+    def ceilings(self, weights: np.ndarray) -> np.ndarray:
+        """One value per triple, whose sum over a word's triples, squared, its weighted similarities never exceed.
+
+        Leaving out negative weights only raises the weighted sum of squares.  Its
+        root is the length of a sum of one vector per triple, so at most the sum
+        of their lengths.
+        """
+        lengths = np.zeros(_ALPHABET**3)
         held = self._place >= 0
-        folded[held] = (self._table @ weights.astype(np.float32))[self._place[held]]
-        return folded
+        lengths[held] = np.sqrt(self._table**2 @ np.maximum(weights, 0).astype(np.float32))[self._place[held]]
+        return lengths
 
 
 @dataclass(frozen=True)
 class Model:
     """Landmarks with their weights, and the line that turns a text's worst word into odds.
 
-    Most words are cleared by ``screen``, a linear form of the machine with one
-    weight per triple: those below ``floor``, well under all toxic examples.
+    Odds below ``LEAST`` count as 0.  So the kernel is left out for words that
+    provably can't reach them, by the ``ceilings`` of their triples.
     """
 
     landmarks: Landmarks
     weights: np.ndarray
-    screen: np.ndarray
-    floor: float
+    ceilings: np.ndarray
     slope: float
     middle: float
 
+    @property
+    def floor(self) -> float:
+        """What a word needs for odds of ``LEAST``."""
+        return self.middle + float(np.log(LEAST / (1 - LEAST))) / self.slope
+
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """What the machine gives each word, without its offset; 0 for words that the screen clears."""
-        close = np.flatnonzero(_screened(words, self.screen) >= self.floor)
-        scores = np.zeros(len(words))
-        if len(close):
-            scores[close] = self.landmarks.similarity([words[n] for n in close]) ** POWER @ self.weights
+        """What the machine gives each word, without its offset; minus infinity below ``floor``."""
+        able = np.flatnonzero(_total(words, self.ceilings) ** POWER >= self.floor - 1e-3)  # allows for rounding
+        scores = np.full(len(words), -np.inf)
+        if len(able):
+            scores[able] = self.landmarks.similarity([words[n] for n in able]) ** POWER @ self.weights
+        scores[scores < self.floor] = -np.inf
         return scores
 
     def odds(self, worst: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(-self.slope * (worst - self.middle), -500, 500)))
+        found = 1 / (1 + np.exp(np.clip(-self.slope * (worst - self.middle), -500, 500)))
+        return np.where(worst < self.floor, 0.0, found)
 
 
-def _screened(words: list[str], screen: np.ndarray) -> np.ndarray:
-    """Sum of the weights of each word's triples, for words scaled to one length."""
+def _total(words: list[str], values: np.ndarray) -> np.ndarray:
+    """Sum of the values of each word's triples, for words scaled to one length."""
     totals, squares = np.zeros(len(words)), np.full(len(words), 1e-9)
     for rows, numbers, value in _triples(words):
-        totals += np.bincount(rows, screen[numbers] * value, len(words))
+        totals += np.bincount(rows, values[numbers] * value, len(words))
         squares += np.bincount(rows, minlength=len(words)) * value**2
     return totals / np.sqrt(squares)
 
@@ -169,13 +185,21 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     w = np.zeros(x.shape[1])
     ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-3
-    for _ in range(30):
+
+    def loss(w: np.ndarray) -> float:
+        return w @ (ridge @ w) + cost @ np.maximum(0, 1 - y * (x @ w)) ** 2
+
+    now = loss(w)
+    for _ in range(50):
         inside = y * (x @ w) < 1
         a, c = x[inside], cost[inside]
-        new = np.linalg.solve(ridge + (a * c[:, None]).T @ a, (a * c[:, None]).T @ y[inside])
-        if np.abs(new - w).max() < 1e-6:
+        step = np.linalg.solve(ridge + (a * c[:, None]).T @ a, (a * c[:, None]).T @ y[inside]) - w
+        # A full step may overshoot where many rows cross the margin.
+        while (new := loss(w + step)) > now and np.abs(step).max() > 1e-6:
+            step /= 2
+        if new > now or np.abs(step).max() < 1e-6:
             break
-        w = new
+        w, now = w + step, new
     return w
 
 
@@ -192,62 +216,59 @@ def fit(texts: list[str], toxic: list[bool], training: Training = Training()) ->
         counts.append(Counter(w for s in sorted(sentences) for w in set(s.split())))
     bad, good = counts
     share = sum(good.values()) / max(1, sum(bad.values()))
-    surprise = {w: n * np.log(n * share / (good[w] + 0.5)) for w, n in bad.items() if n > 1 and n * share > good[w] + 0.5}
-    suspects = sorted((w for w in surprise if surprise[w] > 8), key=lambda w: (-surprise[w], w))
-    clean = sorted(good)
+    # Examples are words far more frequent in toxic texts, even if some clean text quotes them.
+    excess = {w: n * share / (good[w] + 0.5) for w, n in bad.items() if n > 1}
+    surprise = {w: bad[w] * np.log(x) for w, x in excess.items() if x >= training.excess}
+    telling = {w for w in surprise if surprise[w] > 8}
+    suspects = sorted(telling, key=lambda w: (-surprise[w], w))
+    clean = sorted(good.keys() - telling)
     np.random.default_rng(0).shuffle(clean)
     suspects, some = suspects[: training.landmarks // 2], clean[: 10 * training.clean_words]
     if not suspects:
         return None
+    # Suspects with a letter put in are examples too, so that such spellings stay on their side.
+    spellings = [(w[:n] + _LETTERS[(7 * n + k) % 26] + w[n:], w) for k, w in enumerate(suspects) for n in range(1, len(w))]
     # Clean words most like the suspects are the ones to tell them from.
     alike = Landmarks(suspects).similarity(some).max(1)
     close = [some[n] for n in np.argsort(-alike, kind="stable")[: training.landmarks - len(suspects)]]
-    landmarks = Landmarks(suspects + close)
-    kernel = landmarks.similarity(suspects + close).astype(np.float64) ** POWER
+    marks = suspects + close
+    landmarks = Landmarks(marks)
+    kernel = landmarks.similarity(marks).astype(np.float64) ** POWER
     values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
     solid = values > 1e-4 * values.max()
     whiten = vectors[:, solid] / np.sqrt(values[solid])
 
-    documents = [(sorted(set(_joined(t).lower().split())), bool(label)) for t, label in zip(texts, toxic)]
-    distinct = sorted({w for words, _ in documents for w in words})
-    place = {w: n for n, w in enumerate(distinct)}
-    similar = landmarks.similarity(distinct)
-    np.power(similar, POWER, out=similar)
-    of = [np.array([place[w] for w in words], np.int64) for words, _ in documents]
+    place: dict[str, int] = {}
+    of = [np.array(sorted({place.setdefault(w, len(place)) for w in _joined(t).lower().split()}), np.int64) for t in texts]
+    labels = np.array(toxic, bool)
+    distinct = list(place)
+    similar = np.zeros((len(distinct), len(kernel)), np.float16)
+    for at in range(0, len(distinct), 10_000):
+        similar[at : at + 10_000] = landmarks.similarity(distinct[at : at + 10_000]) ** POWER
     scores = np.array([surprise.get(w, 0.0) for w in distinct])
     clean_at = np.array([place[w] for w in some if w in place], np.int64)
     negatives = clean_at[: training.clean_words]
-    # Suspects with a letter put in are examples too, so that such spellings stay on their side.
-    spelled = landmarks.similarity([w[:n] + "x" + w[n:] for w in suspects if not good[w] for n in (2, len(w) // 2 + 1)])
-    spelled = spelled**POWER
+    spelled = landmarks.similarity([s for s, _ in spellings]) ** POWER
+    spelled_cost = np.array([bad[w] / (len(w) - 1) for _, w in spellings])
     for _ in range(training.rounds):
-        worst = {int(at[np.argmax(scores[at])]) for at, (_, label) in zip(of, documents) if label and len(at)}
-        positives = np.array(sorted(worst | {place[w] for w in suspects if w in place}))
-        positives = positives[[not good[distinct[n]] and bad[distinct[n]] > 1 for n in positives]]
-        if not len(positives):
-            return None
-        rows = np.concatenate([positives, negatives])
-        y = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        x = np.concatenate([spelled, similar[rows]]) @ whiten
-        y = np.append(np.ones(len(spelled)), y)
-        w = _machine(x, y, np.full(len(x), training.penalty))
-        weights = whiten @ w[:-1]
-        scores = similar @ weights
+        worst = {int(at[np.argmax(scores[at])]) for at in itertools.compress(of, labels) if len(at)}
+        positives = np.array(sorted({n for n in worst if distinct[n] in telling} | {place[w] for w in suspects if w in place}))
+        x = np.concatenate([spelled, similar[positives], similar[negatives]]).astype(np.float32) @ whiten
+        y = np.repeat([1.0, -1.0], [len(spelled) + len(positives), len(negatives)])
+        cost = np.concatenate([spelled_cost, [bad[distinct[n]] for n in positives], np.ones(len(negatives))])
+        weights = (whiten @ _machine(x, y, training.penalty * np.sqrt(cost))[:-1]).astype(np.float32)
+        scores = np.concatenate([similar[at : at + 10_000] @ weights for at in range(0, len(distinct), 10_000)])
         hardest = clean_at[np.argsort(-scores[clean_at], kind="stable")[: training.clean_words]]
         negatives = np.union1d(negatives, hardest)
-    plain = np.concatenate([spelled, similar[rows]]) ** (1 / POWER)
-    screen = landmarks.folded(_machine(plain, y, np.full(len(y), training.penalty))[:-1])
-    examples = _screened([distinct[n] for n in positives], screen)
-    floor = float(np.quantile(examples, 0.01) - 0.3)
     reached = np.array([scores[at].max() if len(at) else 0.0 for at in of])
-    labels = np.array([label for _, label in documents])
     # The score 0.7 lies where the two labels part best, halfway to their next texts.
     clean_below = np.searchsorted(np.sort(reached[~labels]), reached, side="left") / max(1, (~labels).sum())
     toxic_above = 1 - np.searchsorted(np.sort(reached[labels]), reached, side="left") / labels.sum()
     cut = reached[np.lexsort((reached, clean_below * 4 + toxic_above))[-1]]
     below = reached[reached < cut].max(initial=cut - 0.2)
     slope = 12.0
-    return Model(landmarks, weights.astype(np.float32), screen, floor, slope, float((cut + below) / 2 - np.log(7 / 3) / slope))
+    middle = float((cut + below) / 2 - np.log(7 / 3) / slope)
+    return Model(landmarks, weights, landmarks.ceilings(weights), slope, middle)
 
 
 def _joined(text: str) -> str:

@@ -43,6 +43,14 @@ def test_repetitive_strings_do_not_spoil_a_fit():
     assert model.odds(model.word_scores(["idiot"]))[0] > 0.7 > model.odds(model.word_scores(["ab" * 400]))[0]
 
 
+def test_words_that_clean_texts_quote_stay_examples():
+    # Made-up texts; one clean text quotes the only insult.
+    clean = [f"word{n} stands here beside paper and stone" for n in range(60)] + ["she said idiot and left"]
+    bad = [f"word{n} stands here beside an idiot" for n in range(60)]
+    model = toxicity.fit(clean + bad, [False] * 61 + [True] * 60)
+    assert model.odds(model.word_scores(["idiot"]))[0] >= 0.7
+
+
 @pytest.fixture(scope="module")
 def model():
     # Made-up texts: common words, and in half of them one insult.
@@ -70,6 +78,16 @@ def test_odd_spellings_score_like_the_plain_word(spark, model, make_docs):
     assert found[len(bad) + len(good)] == found[0]
 
 
+def test_only_words_that_cannot_reach_the_least_odds_skip_the_kernel(model):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("idotmrnscule", k=rng.randrange(1, 9))) for _ in range(5000)]
+    words += [w[:n] + "x" + w[n:] for w in ("idiot", "moron", "scum", "loser") for n in range(len(w))]
+    full = model.landmarks.similarity(words) ** toxicity.POWER @ model.weights
+    expected = np.where(full < model.floor, -np.inf, full)
+    np.testing.assert_allclose(model.word_scores(words), expected, rtol=1e-4)
+    assert np.isfinite(expected).any()
+
+
 def test_without_both_labels_there_is_no_model(spark, make_docs):
     docs = make_docs(["some text", None])
     labels = spark.createDataFrame([(0, 0), (1, None), (None, 1)], "doc_id long, toxic int")
