@@ -39,8 +39,14 @@ _NUMBERS = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)"
     r"|(?P<card>\d{4}([ -]?)\d{4}(?:\3\d{4}){2}|\d{4}[ -]?\d{6}[ -]?\d{5})(?!\w)"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}"
-    r"|\d{3}[-.]\d{3}[-.]\d{4})(?!\w))"
+    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
+    r"|(?:\+[1-9]\d{0,2}|00[1-9]\d{0,2}(?=[ ./-]))(?:[ ./-]?\(?\d\)?){6,12}"  # international, in groups of any length
+    r"|\d{3}[-.]\d{3}[-.]\d{4}"
+    r"|(?<!\d[ ])(?:0[1-9]([ .-]?)\d\d(?:\5\d\d){3}"  # France
+    r"|0[1-9]\d{1,3}(?:[ -]|[ ]?/[ ]?)(?=(?:[ -]?\d){6,9}(?![ -]?\d))\d{2,8}(?:[ -]\d{2,5}){0,3}|01[5-7]\d{8,9}"  # Germany
+    r"|[6-9]\d\d(?:([ .-])\d{3}\6\d{3}|(?:[ ]\d\d){3})"  # Spain
+    r"|(?:1[ .-])?[2-9]\d\d[ ]\d{3}[ -]\d{4})"  # United States
+    r"(?![ ]?(?:\d|[€$£%]|EUR|USD|[Ee]uros?\b|[Dd]ollars?\b|[Dd]ólares\b)))(?!\w))"  # sums of money are no numbers to call
 )
 _DIGIT = re.compile(r"\d")
 _PERSON = re.compile(r"(?<!\w)(" + "|".join(sorted(map(re.escape, _GIVEN), key=len, reverse=True)) + r") ([^\W\d_][\w'’-]+)")
@@ -98,7 +104,7 @@ class Surrogates:
 
     def _phone(self, text: str, label: str) -> str:
         country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]
-        return country + self._format(text[len(country) :], label)
+        return country + self._walked(text[len(country) :], label, lambda rest: _is_phone(country + rest))
 
     def _ip(self, text: str, label: str) -> str:
         a, b, c, d = map(int, text.split("."))
@@ -187,6 +193,11 @@ def _network(a: int, b: int) -> str:
     return "special" if a in (0, 127) or a >= 224 else "public"
 
 
+def _is_phone(text: str) -> bool:
+    found = _NUMBERS.fullmatch(text)
+    return found is not None and found.lastgroup == "phone"
+
+
 def _checked(card: str) -> bool:
     """Whether the card's last digit fits the others (Luhn)."""
     digits = [int(c) for c in reversed(card) if c.isdigit()]

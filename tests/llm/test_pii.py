@@ -17,6 +17,19 @@ SURROGATES = pii.Surrogates(b"test")
         ("+1 (017) 555-7713", "phone"),
         ("+49 30 1234 5678", "phone"),
         ("212-555-0199", "phone"),
+        ("212 555 0199", "phone"),
+        ("+33 6 12 34 56 78", "phone"),
+        ("0033 6 12 34 56 78", "phone"),
+        ("+34 612 345 678", "phone"),
+        ("+49 (0)30 1234567", "phone"),
+        ("06 12 34 56 78", "phone"),
+        ("0612345678", "phone"),
+        ("030 1234567", "phone"),
+        ("030/1234567", "phone"),
+        ("0171 123 45 67", "phone"),
+        ("(030) 1234567", "phone"),
+        ("612 345 678", "phone"),
+        ("612 34 56 78", "phone"),
         ("97.51.17.173", "ip"),
         ("10.0.0.7", "ip"),
         ("4111 1111 1111 1111", "card"),
@@ -60,6 +73,11 @@ def test_other_texts_stay_as_they_are():
         assert SURROGATES.replace(text) == (text, [])
 
 
+def test_plain_numbers_stay():
+    for text in ["1 234 567", "12 345 678", "612 345 678 901", "1 612 345 678", "612 345 678 €", "01.02.2024", "01 02 2024 15 30", "2024-01-02", "0.12345678", "612345678", "1990 2000 2010", "3 + 4 = 7"]:
+        assert SURROGATES.replace(f"Es sind {text}, so.") == (f"Es sind {text}, so.", [])
+
+
 def test_odd_rows(make_docs):
     docs = make_docs([(None, None, "a"), (1, "", None), (2, "mail a.b@c.example.com", "a"), (2, "mail a.b@c.example.com", "a")])
     docs = docs.withColumnRenamed("lang", "replaced").withColumnRenamed("n_chars", "key")
