@@ -22,8 +22,10 @@ from tabml.llm.batches import slices
 
 #: Common given names by script and gender, and family names by script.
 GIVEN = {
-    ("latin", "f"): "Alice Barbara Camille Carmen Charlotte Claudia Deborah Elizabeth Emily Emma Fatima Françoise Gabriele Hannah Heike Isabelle Jennifer Jessica Julia Karen Katharina Laura Linda Lucía Margaret Maria María Mary Michelle Monika Olivia Patricia Petra Rebecca Sabine Sandra Sarah Sophie Susan Ursula",
-    ("latin", "m"): "Alejandro Andrew Antonio Brian Carlos Charles Christopher Daniel David Edward François George Günther Jacques James Javier Jean John Joseph José Jürgen Kevin Klaus Luis Mark Matthew Michael Miguel Mohammed Paul Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang Xavier",
+    ("latin", "f"): "Alice Barbara Camille Carmen Charlotte Claudia Deborah Elizabeth Emily Emma Fatima Françoise Gabriele Hannah Heike Isabelle Jennifer Jessica Julia Karen Katharina Laura Linda Lucía Margaret Maria María Mary Michelle Monika Olivia Patricia Petra Rebecca Sabine Sandra Sarah Sophie Susan Ursula "
+    "Agnes Alexandra Alicia Amanda Amélie Amina Amy Ana Andrea Angela Anita Anke Anna Anne Annette Antonia Ashley Astrid Aurélie Aisha Beatriz Birgit Brigitte Carla Carol Carolina Caroline Catherine Cécile Céline Chantal Chloé Christina Christine Cristina Cynthia Denise Diana Donna Dorothy Élise Elena Elisabeth Emilia Esther Eva Evelyn Florence Franziska Gisela Hélène Helen Helga Ines Inés Ingrid Irene Isabel Jacqueline Jane Janet Jeanne Johanna Josefa Juliette Kathrin Kimberly Layla Léa Lena Lisa Lucie Manon Marie Marina Marion Marta Martina Megan Melissa Mercedes Monique Nadia Nancy Nathalie Nicole Nina Nora Nuria Pamela Paula Pilar Rachel Raquel Renate Rosa Ruth Samantha Sara Sharon Silvia Simone Sofía Stefanie Stephanie Sylvie Teresa Theresa Ursel Valérie Vanessa Véronique Victoria Yasmin Zoé",
+    ("latin", "m"): "Alejandro Andrew Antonio Brian Carlos Charles Christopher Daniel David Edward François George Günther Jacques James Javier Jean John Joseph José Jürgen Kevin Klaus Luis Mark Matthew Michael Miguel Mohammed Paul Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang Xavier "
+    "Adam Ahmed Alain Alan Albert Alberto Alexander Alexandre Alfred Ali Álvaro Andreas Andrés Anthony Antoine Arthur Benjamin Bernd Bruno Christian Christoph Claude Diego Dieter Dominik Donald Douglas Eduardo Emmanuel Enrique Eric Ernst Felix Fernando Florian Francisco Frank Franz Friedrich Gabriel Gary Georg Gérard Gregory Guillaume Hans Hassan Heinrich Heinz Helmut Henri Henry Horst Hugo Ibrahim Ignacio Jack Jacob Jan Jason Jeffrey Jerry Jesús Joachim Johann Johannes Jonathan Jorge Juan Julien Karl Kenneth Kurt Larry Laurent Léon Louis Lucas Ludwig Lukas Manfred Manuel Marc Marcel Marco Mario Markus Martin Matthias Maurice Max Maximilian Michel Mohamed Moritz Mustafa Nicholas Nicolas Olivier Omar Oscar Otto Pablo Pascal Patrick Pedro Peter Philipp Rafael Ralf Ramón Raúl René Rainer Ricardo Roberto Roger Ronald Ryan Samuel Scott Sebastian Sergio Simon Stéphane Stephen Sven Thierry Thorsten Timothy Tobias Uwe Vincent Walter Werner Yusuf Yves",
     ("cyrillic", "f"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("cyrillic", "m"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
 }
@@ -49,7 +51,17 @@ _NUMBERS = re.compile(
     r"(?![ ]?(?:\d|[€$£%]|EUR|USD|[Ee]uros?\b|[Dd]ollars?\b|[Dd]ólares\b)))(?!\w))"  # sums of money are no numbers to call
 )
 _DIGIT = re.compile(r"\d")
-_PERSON = re.compile(r"(?<!\w)(" + "|".join(sorted(map(re.escape, _GIVEN), key=len, reverse=True)) + r") ([^\W\d_][\w'’-]+)")
+_WORD = re.compile(r"[^\W\d_]+")
+_NAME = r"[^\W\d_](?:[\w'’-]*\w)?"
+_PERSON = re.compile(r"(?<!\w)(" + "|".join(sorted(map(re.escape, _GIVEN), key=len, reverse=True)) + rf") ({_NAME})")
+#: Forms of address, and the name or two names after them.
+_TITLED = re.compile(
+    r"(?<!\w)(?:(?:Mrs?|Ms|Dr|Prof|Sra?|Srta|Mme|Mlle)\.?|Herrn?|Frau|Madame|Monsieur|Señora?|Professor|г-н|г-жа|господин|госпожа)"
+    rf" (?:(?:Dr|Prof)\. )*({_NAME})(?: ({_NAME}))?"
+)
+_TITLES = frozenset(
+    "Mr Mrs Ms Dr Prof Sr Sra Srta Mme Mlle Herr Herrn Frau Madame Monsieur Señor Señora Professor г господин госпожа".split()
+)
 
 
 class Surrogates:
@@ -141,10 +153,17 @@ class Surrogates:
             found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
         if _DIGIT.search(text):
             found += [(*m.span(), m.lastgroup) for m in _NUMBERS.finditer(text)]
-        if not _GIVEN.keys().isdisjoint(text.split()):
+        words = set(_WORD.findall(text))
+        if not (_GIVEN.keys().isdisjoint(words) and _TITLES.isdisjoint(words)):
             for m in _PERSON.finditer(text):
-                if m[2][0].isupper() and not m[2].isupper():
+                if _named(m[2]):
                     found += [(*m.span(1), "given"), (*m.span(2), "family")]
+            for m in _TITLED.finditer(text):
+                if _named(m[1]):
+                    # Given names outside the list are replaced like family names.
+                    found.append((*m.span(1), "given" if m[1] in _GIVEN and m[2] else "family"))
+                    if m[2] and _named(m[2]):
+                        found.append((*m.span(2), "family"))
             # Later mentions of a person by one name alone.
             known = {text[a:b]: kind for a, b, kind in found if kind in ("given", "family")}
             if known:
@@ -186,6 +205,11 @@ def _alphabet(c: str) -> str:
     return "ABCDEFGHIJKLMNOPQRSTUVWXYZ" if "A" <= c <= "Z" else ""
 
 
+def _named(word: str) -> bool:
+    """Whether a word is written like a name: capitalised, but not in capitals."""
+    return word[0].isupper() and not word.isupper()
+
+
 def _network(a: int, b: int) -> str:
     """Whether an address is private, local or reserved, or public."""
     if a == 10 or (a, b) == (192, 168) or a == 172 and 16 <= b < 32:

@@ -61,6 +61,25 @@ def test_names_keep_gender_script_and_coreference():
     assert not {"Sarah", "Wilson", "Анна", "Петрова", "David", "Xylander"} & set(re.findall(r"\w+", new))
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ('"John Baker" wrote', "John Baker"),
+        ("(Mary Jones)", "Mary Jones"),
+        ("Anna Schulz, Peter Vogel", "Anna Schulz Peter Vogel"),
+        ("Hans Maier und Marie Curtin", "Hans Maier Marie Curtin"),
+        ("von Ahmed Yilmaz.", "Ahmed Yilmaz"),
+        ("Frau Dr. Quandt kam", "Quandt"),
+        ("Mr. Zebulon Pikes left", "Zebulon Pikes"),
+        ("la Sra. Ibarra", "Ibarra"),
+    ],
+)
+def test_names_are_found_next_to_marks_and_after_titles(text, names):
+    # Made-up people.
+    assert " ".join(text[a:b] for a, b, _ in SURROGATES.find(text)) == names
+    assert not set(names.split()) & set(re.findall(r"\w+", SURROGATES.replace(text)[0]))
+
+
 def test_distinct_values_stay_distinct():
     values = [f"{a}.{b}.3.4" for a in range(1, 60) for b in range(10)] + [f"{n:03}-{n:03}-0000" for n in range(300)]
     new, _ = SURROGATES.replace(" ".join(values))
