@@ -84,9 +84,9 @@ class Surrogates:
             if number < size:
                 return number
 
-    def _format(self, text: str, label: str) -> str:
+    def _format(self, text: str, label: str, alphabet: Callable[[str], str] | None = None) -> str:
         """Another text whose digits, small and capital letters stand at the same places."""
-        kinds = [_alphabet(c) for c in text]
+        kinds = [(alphabet or _alphabet)(c) for c in text]
         number = 0
         for c, letters in zip(text, kinds):
             if letters:
@@ -100,11 +100,13 @@ class Surrogates:
             result.append(c)
         return "".join(reversed(result))
 
-    def _walked(self, text: str, label: str, fits: Callable[[str], object]) -> str:
+    def _walked(
+        self, text: str, label: str, fits: Callable[[str], object], alphabet: Callable[[str], str] | None = None
+    ) -> str:
         """As ``_format``, within the texts that ``fits`` treats like this one."""
-        kind, text = fits(text), self._format(text, label)
+        kind, text = fits(text), self._format(text, label, alphabet)
         while fits(text) != kind:
-            text = self._format(text, label)
+            text = self._format(text, label, alphabet)
         return text
 
     def _email(self, text: str, label: str) -> str:
@@ -141,9 +143,8 @@ class Surrogates:
         plain = _FAMILY_END.sub("", text) if female else text
         if plain in names:
             found = names[self._permuted(names.index(plain), len(names), label)]
-        else:  # other names are as many as texts, so two family names stand for one
-            seed = int.from_bytes(hashlib.blake2b(f"{label}:{plain}".encode(), key=self._key).digest(), "big")
-            found = "-".join(names[seed // len(names) ** n % len(names)] for n in range(2))
+        else:  # vowels for vowels, so that it can be spoken; never a listed name, nor another gender's ending
+            found = self._walked(plain, label, lambda name: (name in names, name.endswith("а")), _sounds)
         return found + "а" * bool(female)
 
     def find(self, text: str) -> list[tuple[int, int, str]]:
@@ -205,6 +206,19 @@ def _alphabet(c: str) -> str:
     return "ABCDEFGHIJKLMNOPQRSTUVWXYZ" if "A" <= c <= "Z" else ""
 
 
+#: Letters that stand for one another in family names outside the list.
+_SOUNDS = [
+    letters
+    for small in ("aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåæéèêëíìîïóòôöõøœúùûü", "çñčćšžłńśźżýğşřťďňß", "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщ", "ьъ")
+    for letters in (small, small.replace("ß", "").upper())
+]
+_SOUND = {c: letters for letters in _SOUNDS for c in letters}
+
+
+def _sounds(c: str) -> str:
+    return _SOUND.get(c) or _alphabet(c)
+
+
 def _named(word: str) -> bool:
     """Whether a word is written like a name: capitalised, but not in capitals."""
     return word[0].isupper() and not word.isupper()

@@ -7,6 +7,7 @@ import pytest
 from tabml.llm import pii
 
 SURROGATES = pii.Surrogates(b"test")
+_ENDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnr"]
 
 
 @pytest.mark.parametrize(
@@ -87,6 +88,15 @@ def test_distinct_values_stay_distinct():
     assert {SURROGATES._format(f"{a}{b}", "x") for a in range(10) for b in range(10)} == {f"{n:02}" for n in range(100)}
 
 
+def test_unlisted_family_names_stay_distinct_in_all_texts():
+    # Made-up names, each in a text of its own.
+    latin = [f"{a}{b}{c}" for a in ("Xa", "Qui", "Zor", "Bré") for b in ("lan", "men", "tik", "vor", "ß") for c in _ENDS]
+    cyrillic = [f"{a}{b}ов{c}" for a in ("Ща", "Жу", "Кро") for b in ("лап", "мех", "тик") for c in ("", "а")]
+    listed = pii.FAMILY["latin"].split()
+    new = [SURROGATES._family(name, "family") for name in latin + cyrillic + listed]
+    assert len(set(new)) == len(latin + cyrillic + listed) > 2000
+
+
 def test_other_texts_stay_as_they_are():
     for text in ["", "Licensed under CC BY-NC 4.0.", "In 2024, 12 of 300 (4%) came. Version 1.2.3", "Mary had a lamb", "a@b", "x" * 10**6, "1" * 10**5]:
         assert SURROGATES.replace(text) == (text, [])
