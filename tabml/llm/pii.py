@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from math import prod
 
 import pyarrow as pa
@@ -114,7 +116,10 @@ class Surrogates:
         if not re.search(r"(?:^|\.)example\.(?:com|net|org)$", domain):
             host, _, top = domain.rpartition(".")
             domain = f"{self._format(host.lower(), label)}.{top}"
-        return f"{self._format(name, label)}@{domain}"
+        found = self._format(name, label)
+        if found == name:  # nothing but marks, or one of the few texts that stand for themselves
+            found = "u" + hashlib.blake2b(f"{label}:{name}".encode(), key=self._key, digest_size=8).hexdigest()
+        return f"{found}@{domain}"
 
     def _phone(self, text: str, label: str) -> str:
         country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]
@@ -198,12 +203,17 @@ class Surrogates:
         return "".join([*parts, text[at:]]), spans
 
 
+def _letter_kind(c: str) -> tuple[int, str, bool]:
+    return ord(c) >> 7, unicodedata.category(c), "а" <= c.lower() <= "я"
+
+
+@lru_cache(maxsize=10_000)
 def _alphabet(c: str) -> str:
-    if "0" <= c <= "9":
-        return "0123456789"
-    if "a" <= c <= "z":
-        return "abcdefghijklmnopqrstuvwxyz"
-    return "ABCDEFGHIJKLMNOPQRSTUVWXYZ" if "A" <= c <= "Z" else ""
+    """Characters that may stand for a digit or letter: those of its script and case; none for other characters."""
+    kind = _letter_kind(c)
+    if kind[1] not in ("Nd", "Ll", "Lu", "Lo"):
+        return ""
+    return "".join(x for x in map(chr, range(kind[0] << 7, kind[0] + 1 << 7)) if _letter_kind(x) == kind)
 
 
 #: Letters that stand for one another in family names outside the list.
@@ -216,7 +226,7 @@ _SOUND = {c: letters for letters in _SOUNDS for c in letters}
 
 
 def _sounds(c: str) -> str:
-    return _SOUND.get(c) or _alphabet(c)
+    return _SOUND.get(c) or "".join(x for x in _alphabet(c) if x not in _SOUND)
 
 
 def _named(word: str) -> bool:

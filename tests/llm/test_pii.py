@@ -88,6 +88,15 @@ def test_distinct_values_stay_distinct():
     assert {SURROGATES._format(f"{a}{b}", "x") for a in range(10) for b in range(10)} == {f"{n:02}" for n in range(100)}
 
 
+@pytest.mark.parametrize("name", ["иван.петров", "étoile", "γιώργος", "山田", "___", "李"])
+def test_local_parts_in_any_script_change(name):
+    # Made-up addresses.
+    for domain in ("firm.com", "example.com"):
+        new, spans = SURROGATES.replace(f"{name}@{domain}")
+        assert [s[2] for s in spans] == ["email"] and new.partition("@")[0] != name
+        assert not set(re.findall(r"\w{3,}", name)) & set(re.findall(r"\w+", new))
+
+
 def test_unlisted_family_names_stay_distinct_in_all_texts():
     # Made-up names, each in a text of its own.
     latin = [f"{a}{b}{c}" for a in ("Xa", "Qui", "Zor", "Bré") for b in ("lan", "men", "tik", "vor", "ß") for c in _ENDS]
