@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm import bpe, mixing, neighbours, pii, quality, repeats, secrets, simhash, token_counts, toxicity
+from tabml.llm import (
+    bpe,
+    conversations,
+    divergence,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    quality_rules,
+    repeats,
+    secrets,
+    simhash,
+    token_counts,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +132,33 @@ def surrogate_key() -> str:
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for the personal data in it, and what was replaced."""
     return pii.replace_personal_data(_table(spark, data_dir, "documents"), surrogate_key())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by rules that never see the labels of a fifth of them."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_rules.train(docs, labels.where(~held_out))
+    return quality_rules.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def shared_conversation_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openings that conversations share, and the text saved by keeping each once.
+
+    Up to five first turns of a conversation, by a hash of its id, are those of the
+    first one of its hundred.
+    """
+    turns = _table(spark, data_dir, "conversations")
+    ids = turns.where("conv_id is not null").select("conv_id").distinct()
+    conv = F.col("conv_id")
+    marks = conversations.with_shared_openings(
+        conversations.turn_marks(turns), ids, conv - conv % 100, F.crc32(conv.cast("string")) % 6, longest=5
+    )
+    return conversations.prefix_trie(marks, ids).withColumnRenamed("saved_chars", "saved_tokens")
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of other sources, and the words that mark it."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"), min_docs=3, top=200)
