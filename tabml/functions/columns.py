@@ -69,6 +69,11 @@ def key_bucket(key: str | Column, salt: str, modulus: int = 100) -> Column:
     return (head % F.lit(modulus)).cast("int")
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def is_integer_text(col: str | Column) -> Column:
     """True for an optional sign followed by digits, nothing else."""
     return _col(col).rlike(r"^[+-]?[0-9]+\z")

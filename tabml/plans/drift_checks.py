@@ -1,7 +1,8 @@
 """Drift checks between the training file and later data, on Spark.
 
-All checks use the exact two-sample KS test of ``tabml.operators.drift``;
-``approx_ks_columns`` uses the one-pass quantile-summary estimate.
+Numeric columns use the exact two-sample KS test of ``tabml.operators.drift``
+(``approx_ks_columns`` its estimate from sketches), text columns the chi-square
+test of ``tabml.operators.categories``.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.operators.categories import category_drift
 from tabml.operators.drift import COLUMN, approx_ks, column_list, ks_tests, long_values
 from tabml.operators.prep import split_by_source
-from tabml.plans.preparation import processed_passengers, read_raw
+from tabml.plans.preparation import prepare_rows, processed_passengers, read_raw
 from tabml.sources.tables import read_table
+from tabml.spec import PASSENGERS
 
 RAW_NUMERIC = ["Age", "Fare", "SibSp", "Parch", "Pclass"]
 FILLED = ["Age", "Fare"]
@@ -61,6 +64,13 @@ def approx_ks_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_ks(train, batches, RAW_NUMERIC).select(*OUT)
 
 
+def categorical_drift_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift flag per text input of the model, of all arrived batches against the training file."""
+    train, _ = read_raw(spark, data_dir)
+    batches = read_table(spark, data_dir, "passenger_batches")
+    return category_drift(prepare_rows(train, None), prepare_rows(batches, None), PASSENGERS.categorical)
+
+
 def age_drift(train: DataFrame, incoming: DataFrame, alpha: float = 0.05) -> DataFrame:
     """One row: the KS drift test of Age between the training rows and the incoming rows."""
     spark = train.sparkSession

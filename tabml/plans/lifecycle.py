@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tabml.operators.metrics import roc_auc
 from tabml.operators.prep import split_by_source
+from tabml.operators.registry import ModelRegistry
 from tabml.plans.drift_checks import age_drift
 from tabml.plans.preparation import preprocess_passengers, processed_passengers, read_raw
 from tabml.plans.profiling import input_fingerprint
-from tabml.plans.retraining import combined_history, register_version, retrain
-from tabml.plans.training import load_model, predictions, train_passengers, with_holdout_split
+from tabml.plans.retraining import combined_history, retrain
+from tabml.plans.training import predictions, train_passengers, with_holdout_split
 from tabml.session import shared_workspace
 from tabml.sources.tables import read_table, write_table
 
@@ -36,27 +37,21 @@ def _stored_fingerprints(spark: SparkSession, path: str) -> dict[str, str]:
         return {}
 
 
-def promote_best(spark: SparkSession, data_dir: str, registry_root: str) -> tuple[int, float]:
-    """Score every registered version on the fixed holdout and mark the best one Production."""
-    registry_path = f"{registry_root}/registry/versions"
-    registry = spark.read.parquet(registry_path)
+def promote_best(spark: SparkSession, data_dir: str, registry: ModelRegistry) -> tuple[int, float]:
+    """Score every registered version on the fixed holdout and put the best one into production."""
     processed, _ = processed_passengers(spark, data_dir)
     holdout = with_holdout_split(split_by_source(processed, "train"), "PassengerId").filter(
         "split_name = 'holdout'"
     )
     scored = None
-    for r in registry.select("model_version", "path").collect():
-        part = predictions(load_model(r.path), holdout, ["Survived"]).withColumn(
+    for r in registry.versions().select("model_version").collect():
+        part = predictions(registry.load(r.model_version), holdout, ["Survived"]).withColumn(
             "model_version", F.lit(r.model_version)
         )
         scored = part if scored is None else scored.unionByName(part)
     auc = roc_auc(scored, ["model_version"], "Survived", "probability")
     best = auc.orderBy(F.col("auc").desc_nulls_last(), F.col("model_version").desc()).first()
-    stage = F.when(F.col("model_version") == best.model_version, F.lit("Production")).when(
-        F.col("stage") == "Production", F.lit("Archived")
-    ).otherwise(F.col("stage"))
-    updated = registry.withColumn("stage", stage).checkpoint(eager=True)
-    write_table(updated, registry_path)
+    registry.promote(best.model_version)
     return int(best.model_version), float(best.auc)
 
 
@@ -64,6 +59,7 @@ def full_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run prepare, train, drift check, retrain and promote in order; one row per stage."""
     rows = []
     state = shared_workspace(spark, data_dir, "lifecycle")
+    registry = ModelRegistry(spark, state)
 
     def timed(stage, fn):
         t0 = time.time()
@@ -88,11 +84,11 @@ def full_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
         if not raw_changed:
             return "skipped", "raw files unchanged"
         trained = train_passengers(spark, data_dir)
-        version = register_version(spark, data_dir, trained.tuned.model,
-                                   {"num_trees": trained.tuned.num_trees, "max_depth": trained.tuned.max_depth,
-                                    "auc": trained.report.first().auc},
-                                   state)
         auc = trained.report.first().auc
+        version = registry.register(
+            trained.tuned.model,
+            {"num_trees": trained.tuned.num_trees, "max_depth": trained.tuned.max_depth, "auc": auc},
+        )
         return "ran", f"version {version}, holdout auc {auc:.4f}"
 
     drift_flag = {"value": False}
@@ -108,13 +104,13 @@ def full_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
     def retrain_stage():
         if not drift_flag["value"]:
             return "skipped", "no drift"
-        result = retrain(spark, data_dir, combined_history(spark, data_dir), registry_root=state)
+        result = retrain(spark, data_dir, combined_history(spark, data_dir), registry=registry)
         return "ran", f"version {result.version}, {result.batch_labelled_rows} labelled rows from batches"
 
     def promote():
         if not (raw_changed or drift_flag["value"]):
             return "skipped", "no new version"
-        version, auc = promote_best(spark, data_dir, state)
+        version, auc = promote_best(spark, data_dir, registry)
         return "ran", f"production version {version}, holdout auc {auc:.4f}"
 
     timed("prepare", prepare)

@@ -31,9 +31,9 @@ from tabml.operators.prep import (
     tag_source,
     union_by_name,
 )
-from tabml.session import workspace
-from tabml.sources.schemas import PASSENGER_TRAIN
-from tabml.sources.tables import read_table, write_table
+from tabml.session import fresh_dir, workspace
+from tabml.sources.schemas import PASSENGER_TEST, PASSENGER_TRAIN
+from tabml.sources.tables import read_csv, read_table, write_table
 from tabml.spec import PASSENGERS, PROCESSED_COLUMNS, FeatureSpec
 
 PROCESSED_SCHEMA_COLUMNS = ("source",) + PROCESSED_COLUMNS
@@ -81,10 +81,11 @@ def preprocess(train: DataFrame, test: DataFrame, spec: FeatureSpec = PASSENGERS
     return prepared.select(*PROCESSED_SCHEMA_COLUMNS), dict(means)
 
 
-def write_processed(processed: DataFrame, out_dir: str, spec: FeatureSpec = PASSENGERS) -> tuple[str, str]:
+def write_processed(processed: DataFrame, out_dir: str, spec: FeatureSpec = PASSENGERS,
+                    fmt: str = "parquet") -> tuple[str, str]:
     """Write the processed training table (with the label) and test table (without it), overwriting."""
-    train_path = write_table(split_by_source(processed, "train"), f"{out_dir}/train_processed")
-    test_path = write_table(split_by_source(processed, "test", drop=[spec.label]), f"{out_dir}/test_processed")
+    train_path = write_table(split_by_source(processed, "train"), f"{out_dir}/train_processed", fmt)
+    test_path = write_table(split_by_source(processed, "test", drop=[spec.label]), f"{out_dir}/test_processed", fmt)
     return train_path, test_path
 
 
@@ -111,6 +112,29 @@ def preprocess_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(train_back, test_back).select(*PROCESSED_SCHEMA_COLUMNS)
 
 
+def preprocess_csv(spark: SparkSession, train_dir: str, test_dir: str, out_dir: str) -> DataFrame:
+    """Prepare raw CSV files into CSV files: the first stage for data that arrives and leaves as text.
+
+    Writes ``train_processed`` and ``test_processed`` (without the label) under
+    ``out_dir``, replacing earlier ones, and returns both as read back, tagged.
+    """
+    train, test = read_csv(spark, train_dir, PASSENGER_TRAIN), read_csv(spark, test_dir, PASSENGER_TEST)
+    processed, _ = preprocess(train, test)
+    back = []
+    for path, source in zip(write_processed(processed, out_dir, fmt="csv"), ("train", "test")):
+        columns = [c for c in PROCESSED_COLUMNS if source == "train" or c != PASSENGERS.label]
+        back.append(tag_source(read_csv(spark, path, processed.select(*columns).schema), source))
+    return union_by_name(*back).select(*PROCESSED_SCHEMA_COLUMNS)
+
+
+def preprocess_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``preprocess_passengers`` by way of CSV: exact copies of the raw files in, processed files out."""
+    out = fresh_dir(spark, data_dir, "csv")
+    train, test = read_raw(spark, data_dir)
+    raw = [write_table(df, f"{out}/raw_{name}", fmt="csv") for name, df in (("train", train), ("test", test))]
+    return preprocess_csv(spark, *raw, workspace(spark, data_dir, "csv"))
+
+
 def tag_and_union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw files stacked by column name with their origin; nothing changed or dropped."""
     train, test = read_raw(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators.records import body_kind, body_records, parsed_body, validate_records
+from tabml.operators.records import allow_repeated_keys, body_kind, body_records, parsed_body, validate_records
 from tabml.session import checkpoint_root
 from tabml.plans.training import load_model, predictions, train_passengers
 from tabml.sources.tables import read_table
@@ -47,6 +47,7 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request body classified as object, array or invalid, with its record count."""
     reqs = distinct_requests(spark, data_dir)
+    allow_repeated_keys(reqs)
     v = parsed_body("body")
     kind = body_kind(v)
     return reqs.select(

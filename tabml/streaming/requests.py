@@ -35,6 +35,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.functions.columns import utc_day
 from tabml.operators.drift import COLUMN, VALUE, column_list, ks_tests, long_values
 from tabml.operators.records import validate_records
 from tabml.plans.preparation import read_raw
@@ -51,11 +52,6 @@ RECORD_KEEP = ["request_id", "client_id", "received_at", DAY]
 DRIFT_COLS = ["Age", "Fare"]
 
 
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def score_stream(model, stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Validate and score the JSON records of a streaming (or batch) DataFrame with a ``body`` column.
 

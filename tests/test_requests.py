@@ -1,10 +1,14 @@
 """Request-log jobs: reference SQL, and field validation on hand-made bodies."""
 
+import datetime
+
 import pytest
 
 from tabml.operators.records import validate_records
 from tabml.plans import requests as rq
 from tabml.plans.reference_sql import reference_sql
+from tabml.session import fresh_dir
+from tabml.sources.schemas import SCORE_REQUESTS
 
 from conftest import assert_same_rows
 
@@ -114,3 +118,13 @@ def test_rejected_record_does_not_affect_others(spark, small_dir):
     assert got[0].predictions[2] == got[2].predictions[0]
     assert got[3].predictions == [] and got[3].n_records == 0 and got[3].rejected == 0
     assert got[4].predictions is None and got[4].n_records is None and got[4].rejected is None
+
+
+def test_repeated_keys_are_valid_json_in_a_new_session(spark, small_dir):
+    """The first query of a session already accepts an object that repeats a key."""
+    fresh = spark.newSession()
+    out = fresh_dir(spark, small_dir, "t-requests")
+    body = '{"Age": 1, "Age": 2}'  # made up for the test
+    row = (1, "c", "/predict", None, datetime.datetime(2026, 1, 1), body)
+    fresh.createDataFrame([row], SCORE_REQUESTS).write.parquet(f"{out}/score_requests.parquet")
+    assert [tuple(r) for r in rq.parse_request_records(fresh, out).collect()] == [(1, "object", 1)]
