@@ -8,28 +8,35 @@ from pyspark.sql import functions as F
 from tabml.operators.history import HistoryStore
 from tabml.operators.prep import union_by_name
 from tabml.plans.preparation import read_raw
-from tabml.session import fresh_dir
+from tabml.session import shared_workspace
 from tabml.sources.schemas import PASSENGER_TRAIN
-from tabml.sources.tables import read_table
+from tabml.sources.tables import files_state, read_table
 
-RECORD_COLS = PASSENGER_TRAIN.fieldNames()
-OUTPUT_COLS = RECORD_COLS + ["last_batch_id", "last_loaded_at", "deliveries"]
+OUTPUT_COLS = PASSENGER_TRAIN.fieldNames() + ["last_batch_id", "last_loaded_at", "deliveries"]
 
 
 def passenger_store(spark: SparkSession, data_dir: str, path: str) -> HistoryStore:
-    """A history store at ``path`` started from the labelled and unlabelled raw files."""
-    store = HistoryStore(spark, path, "PassengerId", RECORD_COLS)
-    train, test = read_raw(spark, data_dir)
-    store.initialize(union_by_name(train, test).select(*RECORD_COLS))
+    """The history store at ``path``, started from the labelled and unlabelled raw files if it is new."""
+    store = HistoryStore(spark, path, "PassengerId", PASSENGER_TRAIN)
+    store.initialize(union_by_name(*read_raw(spark, data_dir)))
     return store
 
 
+def history_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job keeps the history of these input files, also for later applications.
+
+    Rewritten files may change deliveries that were merged already, so they start a new history.
+    """
+    state = files_state(spark, data_dir, "passenger_train", "passenger_test", "passenger_batches")
+    return shared_workspace(spark, data_dir, "history", job, state)
+
+
 def batch_unit(col: str = "batch_id") -> F.Column:
     return F.concat(F.lit("batch-"), F.col(col).cast("string"))
 
 
 def upsert_passenger_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every arrived batch into the history; the latest delivery per passenger wins."""
-    store = passenger_store(spark, data_dir, fresh_dir(spark, data_dir, "history"))
+    """Merge every batch not merged yet into the stored history; the latest delivery per passenger wins."""
+    store = passenger_store(spark, data_dir, history_folder(spark, data_dir, "upsert"))
     store.merge(read_table(spark, data_dir, "passenger_batches"), batch_unit())
     return store.read().select(*OUTPUT_COLS)

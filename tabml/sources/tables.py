@@ -31,6 +31,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(base_dir, name))
 
 
+def read_stream(spark: SparkSession, directory: str, pattern: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files and tables under ``directory`` that match ``pattern``, as a stream of new files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Spark takes a plain path for a folder; a pattern finds a table in one file as well.
+    return reader.parquet(f"{directory.rstrip('/')}/{pattern[:-1]}[{pattern[-1]}]")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """A Parquet table that a job keeps at ``path``; without rows before its first write."""
     try:

@@ -1,10 +1,10 @@
 """Streaming ingest of arriving passenger batches into the per-passenger history.
 
 Each micro-batch is merged into the stored history table as one delivery
-unit named after its micro-batch id; the merge log skips a unit already
-merged, and the stream checkpoint records consumed files, so a restart
-neither loses nor repeats deliveries.  The merge log also records the row
-count of every merged micro-batch.
+unit named after its micro-batch id; a unit already merged is skipped, and
+the stream checkpoint records consumed files, so a restart neither loses nor
+repeats deliveries.  The store also keeps the row count of every batch in
+every micro-batch.
 """
 
 from __future__ import annotations
@@ -13,17 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.history import HistoryStore
-from tabml.plans.history import OUTPUT_COLS, passenger_store
-from tabml.session import fresh_dir
+from tabml.plans.history import OUTPUT_COLS, history_folder, passenger_store
 from tabml.sources.schemas import PASSENGER_BATCHES
+from tabml.sources.tables import read_stream
 
 
 def read_batches_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(PASSENGER_BATCHES).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(directory)
+    return read_stream(spark, directory, file_glob, PASSENGER_BATCHES, max_files_per_trigger)
 
 
 def run_batch_ingest(spark: SparkSession, store: HistoryStore, directory: str, file_glob: str,
@@ -44,8 +41,12 @@ def run_batch_ingest(spark: SparkSession, store: HistoryStore, directory: str, f
 
 
 def ingest_batches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrived batches, read as a stream, merged into the history started from the raw files."""
-    out = fresh_dir(spark, data_dir, "batch_stream")
+    """Arrived batches, read as a stream, merged into the history started from the raw files.
+
+    The history and the stream's checkpoint are kept, so a second start, also by
+    another application, goes on from there.
+    """
+    out = history_folder(spark, data_dir, "stream")
     store = passenger_store(spark, data_dir, f"{out}/history")
     run_batch_ingest(spark, store, data_dir, "passenger_batches.parquet", f"{out}/checkpoint")
     return store.read().select(*OUTPUT_COLS)

@@ -43,7 +43,7 @@ from tabml.plans.requests import first_deliveries, production_model
 from tabml.plans.training import predictions
 from tabml.session import checkpoint_root, shared_workspace
 from tabml.sources.schemas import SCORE_REQUESTS
-from tabml.sources.tables import files_state
+from tabml.sources.tables import files_state, read_stream
 
 DAY = "arrival_day"
 MONTH = "arrival_month"
@@ -67,10 +67,7 @@ def score_stream(model, stream: DataFrame, keep: list[str] | None = None) -> Dat
 def read_log_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The request log under ``directory`` as a stream of new files."""
-    reader = spark.readStream.schema(SCORE_REQUESTS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(directory)
+    return read_stream(spark, directory, file_glob, SCORE_REQUESTS, max_files_per_trigger)
 
 
 class RequestLogProcessor:

@@ -115,3 +115,11 @@ def test_ks_property_brute_force_and_symmetry(spark, a, b, cut):
     assert ab == pytest.approx(_brute(a, b), abs=1e-12)
     assert ba == pytest.approx(ab, abs=1e-12)
     assert 0.0 <= ab <= 1.0
+
+
+def test_approx_of_an_empty_sample(spark):
+    rows = spark.createDataFrame([(1.0, float("nan")), (2.0, None)], "a double, b double")
+    for cur in (rows.limit(0), rows):
+        found = {r.column_name: r for r in approx_ks(rows, cur, ["a", "b"]).collect()}
+        assert (found["b"].ref_n, found["b"].cur_n, found["b"].statistic, found["b"].p_value) == (0, 0, None, None)
+        assert found["a"].ref_n == 2 and (found["a"].statistic is None) == (found["a"].cur_n == 0)

@@ -66,11 +66,15 @@ def test_batch_ingest_in_several_micro_batches(spark, small_dir):
     out = fresh_dir(spark, small_dir, "t-batch-stream")
     store = history.passenger_store(spark, small_dir, f"{out}/history")
     batch_stream.run_batch_ingest(spark, store, parts_dir, "*.parquet", f"{out}/checkpoint", max_files_per_trigger=1)
-    assert store.merged_units().count() == files
+    assert store.merged_units().select("unit").distinct().count() == files
+    merged = store.merged_units().groupBy("batch_id").agg(F.sum("rows").alias("count"))
+    assert sorted(merged.collect()) == sorted(batches.groupBy("batch_id").count().collect())
     expected = history.upsert_passenger_history(spark, small_dir)
     assert sorted(store.read().select(*history.OUTPUT_COLS).collect()) == sorted(expected.collect())
     batch_stream.run_batch_ingest(spark, store, parts_dir, "*.parquet", f"{out}/checkpoint", max_files_per_trigger=1)
-    assert store.merged_units().count() == files
+    assert store.merged_units().select("unit").distinct().count() == files
+    merged = store.merged_units().groupBy("batch_id").agg(F.sum("rows").alias("count"))
+    assert sorted(merged.collect()) == sorted(batches.groupBy("batch_id").count().collect())
 
 
 def test_request_stream_does_not_depend_on_micro_batches(spark, small_dir):
