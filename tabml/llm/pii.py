@@ -1,7 +1,7 @@
 """Replacing personal data by keyed surrogates of the same type and format.
 
-E-mail addresses, phone numbers, payment cards, IP addresses and names of people
-are replaced.  A surrogate is the original under a keyed permutation of all
+E-mail addresses, phone numbers, payment cards, bank accounts (IBAN), IP addresses,
+dates of birth and names of people are replaced.  A surrogate is the original under a keyed permutation of all
 values of its format, so one value gets the same surrogate everywhere, and two
 values never share one.  Names keep gender and script.  In each text, surrogates
 are also checked against the originals there, and drawn anew if they clash.
@@ -13,6 +13,7 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from datetime import date
 from functools import lru_cache
 from math import prod
 
@@ -52,7 +53,27 @@ _NUMBERS = re.compile(
     r"|(?:1[ .-])?[2-9]\d\d[ ]\d{3}[ -]\d{4})"  # United States
     r"(?![ ]?(?:\d|[€$£%]|EUR|USD|[Ee]uros?\b|[Dd]ollars?\b|[Dd]ólares\b)))(?!\w))"  # sums of money are no numbers to call
 )
+_IP6 = re.compile(
+    r"(?<![\w:.])(?=[\w:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?=(?:\w*:){2,7}\w*(?![\w:]))[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})*::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})*)?)(?![\w:])"
+)
+_IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+#: A date after a word for birth, in the languages of the names below.
+_BORN = re.compile(
+    r"(?i)(?<!\w)(?:born|d\.?o\.?b\.?|date of birth|birthday|geb\.|geboren|geburtsdatum|née?|date de naissance|nacid[oa]|fecha de nacimiento)"
+    r"(?: on| am| le| el)?:? ?(?P<date>\d{4}-\d\d-\d\d|\d{1,2}([./-])\d{1,2}\2\d{4})(?!\d)"
+)
 _DIGIT = re.compile(r"\d")
+#: Private and special IPv4 networks: first address and number of bits that are free in it.
+_NETWORKS = [
+    (int.from_bytes(map(int, address.split("."))), bits)
+    for address, bits in {
+        "10.0.0.0": 24, "172.16.0.0": 20, "192.168.0.0": 16, "0.0.0.0": 24, "127.0.0.0": 24, "224.0.0.0": 29
+    }.items()
+]
+#: Dates of birth are numbered from 1900 on, to the end of 2099.
+_FIRST_DAY = date(1900, 1, 1).toordinal()
+_DAYS = date(2100, 1, 1).toordinal() - _FIRST_DAY
 _WORD = re.compile(r"[^\W\d_]+")
 _NAME = r"[^\W\d_](?:[\w'’-]*\w)?"
 _PERSON = re.compile(r"(?<!\w)(" + "|".join(sorted(map(re.escape, _GIVEN), key=len, reverse=True)) + rf") ({_NAME})")
@@ -126,13 +147,34 @@ class Surrogates:
         return country + self._walked(text[len(country) :], label, lambda rest: _is_phone(country + rest))
 
     def _ip(self, text: str, label: str) -> str:
-        a, b, c, d = map(int, text.split("."))
-        number, kind = a << 24 | b << 16 | c << 8 | d, _network(a, b)
-        while True:
+        """An address of the same private or special network, or another public one."""
+        number = int.from_bytes(map(int, text.split(".")))
+        network = _network(number)
+        if network:
+            first, bits = network
+            number = first + self._permuted(number - first, 1 << bits, label)
+        else:
             number = self._permuted(number, 1 << 32, label)
-            parts = number.to_bytes(4, "big")
-            if _network(*parts[:2]) == kind:
-                return ".".join(map(str, parts))
+            while _network(number):  # one in seven
+                number = self._permuted(number, 1 << 32, label)
+        return ".".join(map(str, number.to_bytes(4)))
+
+    def _ip6(self, text: str, label: str) -> str:
+        digits = "0123456789ABCDEF" if text.upper() == text else "0123456789abcdef"
+        text = text if text.upper() == text else text.lower()
+        return self._format(text, label, lambda c: digits if c in digits else "")
+
+    def _iban(self, text: str, label: str) -> str:
+        """An account of the same country and form, with the check digits that belong to it."""
+        account = self._format(text[4:], label)
+        return f"{text[:2]}{98 - _remainder(f'{text[:2]}00{account}'):02}{account}"
+
+    def _date(self, text: str, label: str) -> str:
+        """Another day of 1900 to 2099, written alike."""
+        order, day = _day(text)
+        new = date.fromordinal(_FIRST_DAY + self._permuted(day.toordinal() - _FIRST_DAY, _DAYS, label))
+        values = iter([(new.year, new.month, new.day)[n] for n in order])
+        return re.sub(r"\d+", lambda m: str(next(values)).zfill(len(m[0])), text)
 
     def _card(self, text: str, label: str) -> str:
         return self._walked(text, label, _checked)
@@ -159,6 +201,10 @@ class Surrogates:
             found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
         if _DIGIT.search(text):
             found += [(*m.span(), m.lastgroup) for m in _NUMBERS.finditer(text)]
+            found += [(*m.span(), "iban") for m in _IBAN.finditer(text) if _remainder(m[0]) == 1]
+            found += [(*m.span("date"), "date") for m in _BORN.finditer(text) if _day(m["date"])]
+            if "::" in text or text.count(":") > 6:
+                found += [(*m.span(), "ip6") for m in _IP6.finditer(text)]
         words = set(_WORD.findall(text))
         if not (_GIVEN.keys().isdisjoint(words) and _TITLES.isdisjoint(words)):
             for m in _PERSON.finditer(text):
@@ -234,11 +280,28 @@ def _named(word: str) -> bool:
     return word[0].isupper() and not word.isupper()
 
 
-def _network(a: int, b: int) -> str:
-    """Whether an address is private, local or reserved, or public."""
-    if a == 10 or (a, b) == (192, 168) or a == 172 and 16 <= b < 32:
-        return "private"
-    return "special" if a in (0, 127) or a >= 224 else "public"
+def _network(address: int) -> tuple[int, int] | None:
+    """The private or special network that an address is in; None for a public one."""
+    return next((n for n in _NETWORKS if address >> n[1] == n[0] >> n[1]), None)
+
+
+def _remainder(account: str) -> int:
+    """Of an IBAN by 97, with its first four characters at the end and letters as 10 to 35; 1 if it is valid."""
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _day(text: str) -> tuple[tuple[int, ...], date] | None:
+    """The day that a text names, and where it has year, month and day (0, 1, 2); None if there is none."""
+    parts = [int(n) for n in re.findall(r"\d+", text)]
+    for order in [(0, 1, 2)] if len(text.split("-")[0]) == 4 else [(2, 1, 0), (1, 2, 0)]:
+        try:
+            found = date(*[parts[order.index(n)] for n in range(3)])
+        except ValueError:
+            continue
+        if 0 <= found.toordinal() - _FIRST_DAY < _DAYS:
+            return order, found
+    return None
 
 
 def _is_phone(text: str) -> bool:

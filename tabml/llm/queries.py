@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,9 +126,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def _own_key() -> str:
+    return token_hex(32)
+
+
 def surrogate_key() -> str:
-    """Secret that fixes all surrogates: SURROGATE_KEY, or a known one that suits only trials."""
-    return os.environ.get("SURROGATE_KEY", "trial")
+    """Secret that fixes all surrogates: SURROGATE_KEY, or else a random one of this application.
+
+    With a random one nobody can restore the originals, but a later run gives other surrogates.
+    """
+    return os.environ.get("SURROGATE_KEY") or _own_key()
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

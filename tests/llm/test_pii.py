@@ -1,6 +1,9 @@
 """Detection and surrogates on made-up personal data."""
 
+import ipaddress
 import re
+import time
+from datetime import date
 
 import pytest
 
@@ -33,6 +36,14 @@ _ENDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnr"]
         ("612 34 56 78", "phone"),
         ("97.51.17.173", "ip"),
         ("10.0.0.7", "ip"),
+        ("172.20.1.2", "ip"),
+        ("127.0.0.1", "ip"),
+        ("2001:db8:0:1:1:1:1:1", "ip6"),
+        ("fe80::1ff:fe23:4567:890a", "ip6"),
+        ("2001:DB8::", "ip6"),
+        ("DE89 3704 0044 0532 0130 00", "iban"),
+        ("GB29NWBK60161331926819", "iban"),
+        ("FR14 2004 1010 0505 0001 3M02 606", "iban"),
         ("4111 1111 1111 1111", "card"),
         ("9807915762804490", "card"),
     ],
@@ -43,13 +54,18 @@ def test_surrogates_keep_type_and_format(text, kind):
     first, second = re.fullmatch(r"Ein (.*), und (.*)\.", new).groups()
     assert first == second != text
     assert [s[2] for s in SURROGATES.find(first)] == [kind]
-    if kind != "ip":
+    if kind == "iban":
+        assert pii._remainder(first) == 1 and (first[:2], len(first)) == (text[:2], len(text))
+    elif kind not in ("ip", "ip6"):
         assert [c for c in first if not c.isalnum()] == [c for c in text if not c.isalnum()]
         assert [c.isdigit() for c in first] == [c.isdigit() for c in text]
     if kind == "card":
         assert pii._checked(first) == pii._checked(text)
     if kind == "ip":
-        assert pii._network(*map(int, first.split(".")[:2])) == pii._network(*map(int, text.split(".")[:2]))
+        first, text = (ipaddress.ip_address(a) for a in (first, text))
+        assert (first.is_private, first.is_loopback) == (text.is_private, text.is_loopback)
+    if kind == "ip6":
+        assert ipaddress.ip_address(first).version == 6
 
 
 def test_names_keep_gender_script_and_coreference():
@@ -81,6 +97,34 @@ def test_names_are_found_next_to_marks_and_after_titles(text, names):
     assert not set(names.split()) & set(re.findall(r"\w+", SURROGATES.replace(text)[0]))
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["born 12/31/1980", "Born on 1980-12-31", "geboren am 31.12.1980", "née le 31/12/1980", "DOB: 01-02-2003", "nacida el 1.2.2003"],
+)
+def test_dates_of_birth(text):
+    # Made-up dates.
+    new, spans = SURROGATES.replace(f"X, {text}.")
+    assert [s[2] for s in spans] == ["date"] and new != f"X, {text}."
+    assert pii._day(new[spans[0][0] : -1]) and re.sub(r"\d+", "", new) == re.sub(r"\d+", "", f"X, {text}.")
+
+
+def test_days_stay_distinct():
+    days = [date.fromordinal(n).isoformat() for n in range(pii._FIRST_DAY, pii._FIRST_DAY + pii._DAYS, 7)]
+    new = {SURROGATES._date(d, "date") for d in days}
+    assert len(new) == len(days) and all(date.fromisoformat(d) for d in new)
+
+
+def test_private_addresses_cost_little():
+    def cost(first):
+        text = " ".join(f"{first}.{n >> 8}.{n & 255}" for n in range(3000))
+        start = time.process_time()
+        assert len(set(SURROGATES.replace(text)[0].split())) == 3000
+        return time.process_time() - start
+
+    public = cost("8.8")
+    assert cost("192.168") < 5 * public and cost("10.1") < 5 * public
+
+
 def test_distinct_values_stay_distinct():
     values = [f"{a}.{b}.3.4" for a in range(1, 60) for b in range(10)] + [f"{n:03}-{n:03}-0000" for n in range(300)]
     new, _ = SURROGATES.replace(" ".join(values))
@@ -112,7 +156,7 @@ def test_other_texts_stay_as_they_are():
 
 
 def test_plain_numbers_stay():
-    for text in ["1 234 567", "12 345 678", "612 345 678 901", "1 612 345 678", "612 345 678 €", "01.02.2024", "01 02 2024 15 30", "2024-01-02", "0.12345678", "612345678", "1990 2000 2010", "3 + 4 = 7"]:
+    for text in ["1 234 567", "12 345 678", "612 345 678 901", "1 612 345 678", "612 345 678 €", "01.02.2024", "01 02 2024 15 30", "2024-01-02", "0.12345678", "612345678", "1990 2000 2010", "3 + 4 = 7", "12:30:45", "std::min", "a::b1x", "DE12 3456 7890 1234", "sold on 12.05.1980"]:
         assert SURROGATES.replace(f"Es sind {text}, so.") == (f"Es sind {text}, so.", [])
 
 
