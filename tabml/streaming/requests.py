@@ -5,11 +5,12 @@
 
 1. one row per request id, its earliest delivery in the micro-batch;
 2. ids already handled by any earlier micro-batch are skipped, unless this
-   delivery is earlier still (the table of handled ids is narrow);
+   delivery is earlier still.  Handled ids are stored by ranges of ids, and
+   only the ranges that the micro-batch touches are read.  Ids grow with
+   time, so new requests touch the last few;
 3. records are validated and the valid ones scored with the model loaded
    when the processor was built;
-4. accepted, rejected (quarantine) and scored records and the handled ids
-   are written partitioned by (arrival month, epoch) with dynamic partition
+4. accepted, rejected (quarantine) and scored records are written partitioned by (arrival month, epoch) with dynamic partition
    overwrite, so a replayed micro-batch rewrites its own output only, and
    readers of a few days prune to their months;
 5. additive per-day aggregates are written for the micro-batch: valid and
@@ -48,6 +49,9 @@ from tabml.sources.tables import files_state, read_stream
 DAY = "arrival_day"
 MONTH = "arrival_month"
 PARTS = [MONTH, "epoch"]
+ID_RANGE = "id_range"
+#: A range holds two to this power ids; the files of a full one have some tens of MB.
+ID_RANGE_BITS = 22
 RECORD_KEEP = ["request_id", "client_id", "received_at", DAY]
 DRIFT_COLS = ["Age", "Fare"]
 
@@ -84,7 +88,7 @@ class RequestLogProcessor:
         records = validate_records(none, RECORD_KEEP + PARTS)
         counts = f"epoch int, {MONTH} date, {DAY} date"
         self.schemas = {
-            "handled": none.select("request_id", "received_at", DAY, *PARTS).schema,
+            "handled": f"request_id bigint, received_at timestamp, {ID_RANGE} bigint, epoch int",
             "accepted": records.schema,
             "rejected": records.schema,
             "scored": predictions(model, records, RECORD_KEEP + PARTS + ["record_index"]).schema,
@@ -113,22 +117,38 @@ class RequestLogProcessor:
         first = first_deliveries(batch).withColumnRenamed("first_received_at", "received_at")
         return first.withColumn(DAY, utc_day("received_at")).withColumn(MONTH, F.trunc(DAY, "month"))
 
-    def _write(self, df: DataFrame, name: str) -> None:
+    def _handled(self, batch: DataFrame) -> DataFrame:
+        """Handled ids in the ranges that the requests of ``batch`` fall into; other folders are not opened."""
+        ranges = ",".join(str(r[0]) for r in batch.select(self._id_range()).distinct().collect())
+        try:
+            reader = self.spark.read.schema(self.schemas["handled"]).option("basePath", self.path("handled"))
+            return reader.parquet(f"{self.path('handled')}/{ID_RANGE}={{{ranges}}}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schemas["handled"])
+
+    @staticmethod
+    def _id_range() -> F.Column:
+        return F.shiftright("request_id", ID_RANGE_BITS).alias(ID_RANGE)
+
+    def _write(self, df: DataFrame, name: str, parts: list[str] = PARTS) -> None:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTS)
+            .partitionBy(*parts)
             .parquet(self.path(name))
         )
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
+        batch = self._arrivals(batch).checkpoint()
         earlier = (
-            self._read("handled")
+            self._handled(batch)
             .filter(F.col("epoch") != epoch)
             .groupBy("request_id")
             .agg(F.min("received_at").alias("_seen"))
         )
-        first = self._arrivals(batch).join(earlier, "request_id", "left").filter(
+        first = batch.join(earlier, "request_id", "left").filter(
             F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))
         ).checkpoint(eager=True)
         # Requests handled before from a later delivery: that delivery's records stop counting.
@@ -139,7 +159,7 @@ class RequestLogProcessor:
         first = first.drop("_seen")
         first = first.withColumn("epoch", F.lit(epoch))
         records = validate_records(first, RECORD_KEEP + [MONTH, "epoch"]).checkpoint(eager=True)
-        self._write(first.select("request_id", "received_at", DAY, MONTH, "epoch"), "handled")
+        self._write(first.select("request_id", "received_at", self._id_range(), "epoch"), "handled", [ID_RANGE, "epoch"])
         self._write(records.filter("valid"), "accepted")
         self._write(records.filter("NOT valid"), "rejected")
         scored = predictions(self.model, records.filter("valid"), RECORD_KEEP + PARTS + ["record_index"])

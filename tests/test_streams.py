@@ -190,3 +190,15 @@ def test_a_second_start_goes_on_from_the_first(spark, small_dir, monkeypatch):
     again = request_stream.request_stream(spark, small_dir)
     assert again is not first and again.out == first.out
     assert again.scored().count() == first.scored().count() > 0
+
+
+def test_only_touched_ranges_of_handled_ids_are_read(spark, small_dir):
+    reference = spark.createDataFrame([("Age", 22.0)], "column_name string, value double")
+    processor = request_stream.RequestLogProcessor(spark, fresh_dir(spark, small_dir, "t-ranges"), _Threes(), reference)
+    width = 1 << request_stream.ID_RANGE_BITS
+    for epoch in range(4):
+        processor.handle(_log_rows(spark, [(epoch * width + n, 1, "[]") for n in range(3)]), epoch)
+    seen = processor._handled(_log_rows(spark, [(3 * width + 1, 2, "[]"), (9 * width, 2, "[]")]))
+    assert {r.request_id // width for r in seen.collect()} == {3}
+    assert all("id_range=3/" in f for f in seen.inputFiles())
+    assert processor._handled(_log_rows(spark, [(9 * width, 2, "[]")])).isEmpty()
