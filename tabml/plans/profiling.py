@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabml.plans.preparation import read_raw
-from tabml.sources.tables import read_table
+from tabml.session import shared_workspace
+from tabml.sources.tables import read_or_empty, read_table, table_path, write_table
 
 PASSENGER_TABLES = ["passenger_train", "passenger_test", "passenger_batches"]
 FINGERPRINT_TABLES = ["passenger_train", "passenger_test", "passenger_batches", "score_requests"]
@@ -117,22 +118,67 @@ def content_fingerprint(df: DataFrame, by: list[str] | None = None) -> DataFrame
     computed with partial aggregation, and they change when any row or the
     number of copies of a row changes.
     """
+    return _with_hash(df.groupBy(*(by or [])).agg(*_digest_sums(df)))
+
+
+def _digest_sums(df: DataFrame) -> list[F.Column]:
     digest = row_digest(df)
     pieces = [F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("decimal(12,0)") for i in range(4)]
-    aggs = [F.count(F.lit(1)).alias("row_count")] + [F.sum(p).alias(f"_h{i}") for i, p in enumerate(pieces)]
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    text = F.concat_ws("-", *[F.col(f"_h{i}").cast("string") for i in range(4)])
-    return grouped.withColumn("content_hash", text).drop(*[f"_h{i}" for i in range(4)])
+    return [F.count(F.lit(1)).alias("row_count"), *[F.sum(p).cast("decimal(38,0)").alias(h) for h, p in zip(_SUMS, pieces)]]
+
+
+def _with_hash(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("content_hash", F.concat_ws("-", *[F.col(h).cast("string") for h in _SUMS])).drop(*_SUMS)
+
+
+_SUMS = [f"_h{i}" for i in range(4)]
+_FILE = ["file_path", "file_size", "file_modification_time"]
+_LEDGER = ("file_path string, file_size bigint, file_modification_time timestamp, row_count bigint, "
+           + ", ".join(f"{h} decimal(38,0)" for h in _SUMS))
+
+
+class FileDigests:
+    """Row counts and digest sums of a stored table, kept per file under ``ledger``.
+
+    They add up to the table's fingerprint.  A file is read once; it is known
+    again by its path, size and time.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, ledger: str):
+        self.spark = spark
+        self.table = read_table(spark, data_dir, table)
+        files = spark.read.format("binaryFile").load(table_path(data_dir, table))
+        self.files = files.select("path", *[f"_metadata.{c}" for c in _FILE])
+        self.ledger = ledger
+
+    def _known(self) -> DataFrame:
+        # Two runs at once may both have noted a file.
+        return read_or_empty(self.spark, self.ledger, _LEDGER).dropDuplicates(_FILE)
+
+    def unread(self) -> list[str]:
+        """Files that are new or rewritten since the last ``fingerprint``."""
+        return [r.path for r in self.files.join(self._known(), _FILE, "left_anti").collect()]
+
+    def fingerprint(self) -> DataFrame:
+        """As ``content_fingerprint`` of the whole table, reading only the unread files."""
+        unread = self.unread()
+        if unread:
+            rows = self.spark.read.schema(self.table.schema).parquet(*unread)
+            sums = rows.groupBy(*[F.col(f"_metadata.{c}").alias(c) for c in _FILE]).agg(*_digest_sums(rows))
+            write_table(sums, self.ledger, mode="append")
+        current = self._known().join(self.files, _FILE, "left_semi")
+        whole = current.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+                            *[F.sum(h).cast("decimal(38,0)").alias(h) for h in _SUMS])
+        return _with_hash(whole)
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and content hash of every raw input table."""
-    parts = [
-        content_fingerprint(read_table(spark, data_dir, t)).select(
-            F.lit(t).alias("table_name"), "row_count", "content_hash"
-        )
-        for t in FINGERPRINT_TABLES
-    ]
+    """Row count and content hash of every raw input table; files read by an earlier run are not read again."""
+    parts = []
+    for t in FINGERPRINT_TABLES:
+        ledger = shared_workspace(spark, data_dir, "fingerprints", t)
+        found = FileDigests(spark, data_dir, t, ledger).fingerprint()
+        parts.append(found.select(F.lit(t).alias("table_name"), "row_count", "content_hash"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabml.plans import profiling as pf
 from tabml.plans import training as tr
 from tabml.plans.reference_sql import reference_sql
+from tabml.sources.tables import read_table
 
 from conftest import assert_same_rows
 
@@ -37,6 +38,34 @@ def test_fingerprint_laws(spark):
     assert _fp(moved[0]).content_hash != _fp(moved[1]).content_hash
 
 
+def test_fingerprint_reads_only_new_files(spark, small_dir, tmp_path):
+    train = read_table(spark, small_dir, "passenger_train")
+    path = f"{tmp_path}/passenger_train.parquet"
+    train.repartition(3).write.parquet(path)
+
+    def digests():
+        return pf.FileDigests(spark, str(tmp_path), "passenger_train", f"{tmp_path}/ledger")
+
+    assert len(digests().unread()) == 3
+    assert digests().fingerprint().collect() == pf.content_fingerprint(train).collect()
+    assert digests().unread() == []
+    before = set(train.sparkSession.read.parquet(path).inputFiles())
+    train.limit(5).coalesce(1).write.mode("append").parquet(path)
+    added = set(spark.read.parquet(path).inputFiles()) - before
+    assert [f.rsplit("/", 1)[1] for f in digests().unread()] == [f.rsplit("/", 1)[1] for f in added]
+    assert digests().fingerprint().collect() == pf.content_fingerprint(spark.read.parquet(path)).collect()
+    train.limit(0).write.mode("overwrite").parquet(path)
+    assert digests().fingerprint().collect() == pf.content_fingerprint(train.limit(0)).collect()
+
+
+def test_batch_fingerprints(spark, small_dir):
+    batches = read_table(spark, small_dir, "passenger_batches")
+    found = {r.batch_id: tuple(r)[1:] for r in pf.batch_fingerprints(spark, small_dir).collect()}
+    assert sum(n for n, _ in found.values()) == batches.count()
+    some = min(found)
+    assert tuple(_fp(batches.filter(F.col("batch_id") == some))) == found[some]
+
+
 def test_missing_profile_counts(spark):
     df = spark.createDataFrame([(None, " ", float("nan")), ("x", "", 1.0), ("y", "z", None)],
                                "a string, b string, c double")
