@@ -26,6 +26,7 @@ _SEPARATOR = re.compile(f"[{re.escape(SEPARATORS)}]")
 _ASCII_SPACE = " \t\n\v\f\r"
 #: Phrases, in lower case, that mark a line of a page's frame or a notice rather than of its text.
 BOILERPLATE = (
+    # English
     "accept all cookies",
     "accept cookies",
     "all rights reserved",
@@ -38,7 +39,7 @@ BOILERPLATE = (
     "javascript is disabled",
     "licensed under",
     "lorem ipsum",
-    "newsletter",
+    "our newsletter",
     "privacy policy",
     "share on facebook",
     "share on twitter",
@@ -47,6 +48,47 @@ BOILERPLATE = (
     "terms of service",
     "terms of use",
     "uses cookies",
+    # German
+    "alle cookies akzeptieren",
+    "alle rechte vorbehalten",
+    "allgemeine geschäftsbedingungen",
+    "cookies akzeptieren",
+    "datenschutzerklärung",
+    "folgen sie uns auf",
+    "javascript aktivieren",
+    "lizenziert unter",
+    "nach oben",
+    "newsletter abonnieren",
+    "unseren newsletter",
+    "verwendet cookies",
+    "zum inhalt springen",
+    # French
+    "accepter les cookies",
+    "activer javascript",
+    "aller au contenu",
+    "conditions d'utilisation",
+    "haut de page",
+    "mentions légales",
+    "notre newsletter",
+    "politique de confidentialité",
+    "sous licence",
+    "suivez-nous sur",
+    "tous droits réservés",
+    "utilise des cookies",
+    # Spanish
+    "aceptar cookies",
+    "aceptar las cookies",
+    "activar javascript",
+    "aviso legal",
+    "bajo licencia",
+    "condiciones de uso",
+    "nuestro boletín",
+    "política de privacidad",
+    "saltar al contenido",
+    "síguenos en",
+    "todos los derechos reservados",
+    "utiliza cookies",
+    "volver arriba",
 )
 
 
@@ -67,8 +109,8 @@ class Rules:
     #: Letters from which a line in capitals counts as shouting, and their share in capitals.
     min_letters: int = 20
     max_capitals: float = 0.7
-    #: A boilerplate phrase fails a line of at most so many words.
-    max_boilerplate_words: int = 30
+    #: A boilerplate phrase fails a line of at most so many words for each word of its own.
+    max_boilerplate_words: int = 10
 
 
 def line_fault(line: str, words: int, rules: Rules = Rules()) -> str | None:
@@ -83,14 +125,16 @@ def line_fault(line: str, words: int, rules: Rules = Rules()) -> str | None:
         letters = sum(map(str.isalpha, line))
         if letters >= rules.min_letters and sum(map(str.isupper, line)) > rules.max_capitals * letters:
             return "punctuation"
-    if words <= rules.max_boilerplate_words and _boilerplate(line):
+    phrases = _boilerplate(line)
+    if phrases and words <= rules.max_boilerplate_words * max(len(p.split()) for p in phrases):
         return "boilerplate"
     return None
 
 
-def _boilerplate(text: str) -> bool:
+def _boilerplate(text: str) -> list[str]:
+    """The boilerplate phrases in a text."""
     lowered = text.lower()
-    return any(phrase in lowered for phrase in BOILERPLATE)
+    return [phrase for phrase in BOILERPLATE if phrase in lowered]
 
 
 def repeated_words(words: list[bytes]) -> int:

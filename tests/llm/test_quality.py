@@ -19,6 +19,11 @@ from tabml.llm import quality
         ("one### two$$$ three&&& four***", "punctuation"),
         ("BUY THIS NOW AND SAVE A LOT OF MONEY", "punctuation"),
         ("Copyright (c) 2020 by the authors", "boilerplate"),
+        ("Alle Rechte vorbehalten. Nachdruck nur mit Genehmigung des Verlags.", "boilerplate"),
+        ("© 2020 Maison d'édition, tous droits réservés", "boilerplate"),
+        ("Lea nuestra Política de Privacidad", "boilerplate"),
+        ("She started a newsletter about birds and wrote it every week.", None),
+        ("In der Datenschutzerklärung fand sie nach langer Suche endlich den Satz, den der Anwalt gemeint hatte.", None),
         ("", None),
     ],
 )

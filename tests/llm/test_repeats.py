@@ -1,11 +1,12 @@
 """Repeated passages against a plain search for every string."""
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
-from tabml.llm import repeats
+from tabml.llm import queries, repeats
 
 
 def plain_removal(texts, length):
@@ -63,5 +64,34 @@ def test_removal_equals_a_plain_search(spark, make_docs, monkeypatch, seed, grou
     assert any(s for s, _ in expected) and any(k and not s for s, k in expected)
 
 
+def test_job_removes_passages_from_400_bytes_on(spark, make_docs, tmp_path):
+    """The columns of the job, for copied passages just below, at and above its length."""
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    texts, expected = [], {}
+    for size in (399, 400, 500):
+        passage = letters(size - 2) + "é"  # the last letter has two bytes
+        for left, right in ("<>", "[]"):  # so that the equal part ends with the passage
+            before, after = letters(300) + left, right + letters(200)
+            kept = (before + after if size >= 400 else before + passage + after).encode()
+            expected[len(texts)] = (502 + size, size if size >= 400 else 0, int(size >= 400), hashlib.sha256(kept).hexdigest())
+            texts.append(before + passage + after)
+    make_docs([*texts, None]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    expected[len(texts)] = (0, 0, 0, hashlib.sha256(b"").hexdigest())
+    assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == expected
+
+
+def test_job_equals_a_plain_search_of_a_stored_table(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
+    plain = plain_removal([(r.text or "").encode() for r in docs], 400)
+    expected = {
+        r.doc_id: (sum(b - a for a, b in s), len(s), hashlib.sha256(k).hexdigest()) for r, (s, k) in zip(docs, plain)
+    }
+    found = queries.repeated_passages(spark, small_dir).collect()
+    assert {r.doc_id: tuple(r)[2:] for r in found} == expected and any(n for n, _, _ in expected.values())
+
+
 def test_empty_table(make_docs):
     assert repeats.remove_repeats(make_docs([None]).limit(0)).count() == 0
