@@ -20,6 +20,7 @@ from tabml.operators.metrics import (
     score_separation,
     with_class_metrics,
 )
+from tabml.plans.preparation import prepare_rows, read_raw
 from tabml.session import workspace
 from tabml.sources.tables import read_table, write_table
 
@@ -57,6 +58,36 @@ def score_separation_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_separation(_scores(spark, data_dir), [VERSION], "Survived", "probability")
 
 
+SEGMENT_COLUMNS = ("Sex", "Embarked", "Title", "Pclass")
+
+
+def holdout_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every model version among passengers of each sex, port, title and class.
+
+    A missing title, and a passenger that the training file lacks, form a segment without a name.
+    """
+    passengers = prepare_rows(read_raw(spark, data_dir)[0], None).select("PassengerId", *SEGMENT_COLUMNS)
+    scores = _scores(spark, data_dir).select(VERSION, "PassengerId", "Survived", "probability", "prediction")
+    each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("segment")) for c in SEGMENT_COLUMNS])
+    rows = scores.join(passengers, "PassengerId", "left").select("*", F.inline(each))
+    # NULL keys never join, so the segment takes part as text that tells NULL from every value.
+    rows = rows.withColumn("_key", F.coalesce(F.concat(F.lit("="), "segment"), F.lit("")))
+    by = [VERSION, "column_name", "_key"]
+    metrics = with_class_metrics(confusion_counts(rows, by, "Survived", "prediction"))
+    found = metrics.join(roc_auc(rows, by, "Survived", "probability"), by)
+    return found.select(
+        VERSION,
+        "column_name",
+        F.when(F.col("_key") != "", F.substring("_key", 2, 2**31 - 1)).alias("segment"),
+        F.col("rows").alias("holdout_rows"),
+        "positives",
+        (F.col("tp") + F.col("fp")).alias("predicted_positives"),
+        "accuracy",
+        "class1_recall",
+        "auc",
+    )
+
+
 def logged_int(col: str) -> F.Column:
     """A logged setting as an integer; NULL unless the text is an optional sign and digits."""
     return F.when(is_integer_text(col), F.col(col).try_cast("int"))

@@ -85,6 +85,28 @@ def label_backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers delivered with both labels: how often with each, and the latest one.
+
+    Rows of the training file count as delivered before every batch.
+    """
+    cols = ["PassengerId", "Survived", "loaded_at"]
+    train = read_raw(spark, data_dir)[0].withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    batches = read_table(spark, data_dir, "passenger_batches").filter("Survived IS NOT NULL")
+    moment = F.coalesce(F.unix_micros("loaded_at"), F.lit(-(2**63)))
+    per_id = train.select(cols).unionByName(batches.select(cols)).groupBy("PassengerId").agg(
+        F.count_if(F.col("Survived") == 0).alias("negative_rows"),
+        F.count_if(F.col("Survived") == 1).alias("positive_rows"),
+        F.max(F.when(F.col("Survived") == 0, moment)).alias("_0"),
+        F.max(F.when(F.col("Survived") == 1, moment)).alias("_1"),
+        F.max("loaded_at").alias("last_labelled_at"),
+    )
+    last = F.when(F.col("_1") > F.col("_0"), 1).when(F.col("_1") < F.col("_0"), 0)
+    return per_id.filter("negative_rows > 0 AND positive_rows > 0").select(
+        "PassengerId", "negative_rows", "positive_rows", last.alias("last_label"), "last_labelled_at"
+    )
+
+
 def _value_text(f: T.StructField) -> F.Column:
     c = F.col(f.name)
     if isinstance(f.dataType, T.TimestampType):

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import utc_day
-from tabml.operators.metrics import auc_from_counts, roc_auc, score_counts
+from tabml.operators.metrics import auc_from_counts, confusion_counts, roc_auc, score_counts, with_class_metrics
 from tabml.operators.prep import split_by_source, union_by_name
 from tabml.operators.registry import ModelRegistry
-from tabml.plans.preparation import processed_passengers, read_raw
+from tabml.plans.preparation import mean_values, prepare_rows, processed_passengers, read_raw
 from tabml.plans.requests import distinct_requests, production_model, request_records
 from tabml.plans.retraining import combined_history, retrained_on_batches
 from tabml.plans.scoring import score_raw
@@ -31,7 +31,7 @@ from tabml.plans.training import (
     with_imputer,
 )
 from tabml.session import checkpoint_root, fresh_dir
-from tabml.sources.tables import write_table
+from tabml.sources.tables import read_table, write_table
 from tabml.spec import PASSENGERS
 
 
@@ -158,6 +158,27 @@ def challenge_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return challenge(registry, current, retrained, rows.withColumn("sample", sample), ("history", "arrived"))
 
 
+def live_quality(model: PipelineModel, labelled: DataFrame) -> DataFrame:
+    """Per UTC month of ``loaded_at``: how well the model predicts the labels that arrived then."""
+    checkpoint_root(labelled.sparkSession)
+    month = F.trunc(utc_day("loaded_at"), "month").alias("arrival_month")
+    scored = with_probability(model, labelled, "probability").select(month, "Survived", "probability").checkpoint()
+    scored = scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0))
+    by = ["arrival_month"]
+    metrics = with_class_metrics(confusion_counts(scored, by, "Survived", "prediction"))
+    return metrics.join(roc_auc(scored, by, "Survived", "probability"), by).select(
+        "arrival_month", F.col("rows").alias("labelled_rows"), "positives",
+        (F.col("tp") + F.col("fp")).alias("predicted_positives"), "auc", "accuracy", "class1_precision", "class1_recall",
+    )
+
+
+def live_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned model against the labels of arrived batches, to see whether it ages; equal rows count once."""
+    labelled = read_table(spark, data_dir, "passenger_batches").filter("Survived IS NOT NULL").distinct()
+    prepared = prepare_rows(labelled, mean_values(*read_raw(spark, data_dir)))
+    return live_quality(train_passengers(spark, data_dir).tuned.model, prepared)
+
+
 # ---------------------------------------------------------------- replay of logged requests
 
 

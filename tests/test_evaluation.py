@@ -14,6 +14,7 @@ from tabml.plans.reference_sql import reference_sql
 from conftest import assert_same_rows
 
 JOBS = {
+    "holdout_quality_by_segment": ev.holdout_quality_by_segment,
     "confusion_matrix_by_model": ev.confusion_matrix_by_model,
     "classification_metrics_by_model": ev.classification_metrics_by_model,
     "roc_auc_by_model": ev.roc_auc_by_model,

@@ -13,6 +13,7 @@ from conftest import assert_same_rows
 
 @pytest.mark.parametrize("name,job", [("batch_label_counts", pf.batch_label_counts),
                                       ("label_backfill_counts", pf.label_backfill_counts),
+                                      ("conflicting_labels", pf.conflicting_labels),
                                       ("hash_holdout_split", tr.hash_holdout_split),
                                       ("assign_cv_folds", tr.assign_cv_folds),
                                       ("missing_value_profile", pf.missing_value_profile)])

@@ -10,6 +10,7 @@ from tabml.plans.requests import distinct_requests, production_model, request_re
 from tabml.plans.retraining import retrained_on_batches
 from tabml.plans.training import train_passengers
 from tabml.session import fresh_dir
+from tabml.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +87,18 @@ def test_only_a_better_model_is_promoted(spark, small_dir, models, registry):
     }
 
 
+def test_live_quality_by_month(spark, small_dir):
+    labelled = read_table(spark, small_dir, "passenger_batches").filter("Survived IS NOT NULL").distinct()
+    rows = pr.live_quality_by_month(spark, small_dir).collect()
+    assert sum(r.labelled_rows for r in rows) == labelled.count()
+    assert sum(r.positives for r in rows) == labelled.filter("Survived = 1").count()
+    for r in rows:
+        hits = r.class1_recall * r.positives
+        assert r.class1_precision * r.predicted_positives == pytest.approx(hits)
+        wrong = r.positives + r.predicted_positives - 2 * hits
+        assert r.accuracy == pytest.approx(1 - wrong / r.labelled_rows)
+
+
 def test_shadow_scores(spark, small_dir, models):
     records = request_records(distinct_requests(spark, small_dir))
     production = production_model(spark, small_dir)
