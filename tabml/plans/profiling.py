@@ -6,6 +6,8 @@ aggregate and unpivoted afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,11 +198,14 @@ class FileDigests:
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and content hash of every raw input table; files read by an earlier run are not read again."""
-    parts = []
-    for t in FINGERPRINT_TABLES:
-        ledger = shared_workspace(spark, data_dir, "fingerprints", t)
-        found = FileDigests(spark, data_dir, t, ledger).fingerprint()
-        parts.append(found.select(F.lit(t).alias("table_name"), "row_count", "content_hash"))
+
+    def fingerprint(table: str) -> DataFrame:
+        ledger = shared_workspace(spark, data_dir, "fingerprints", table)
+        found = FileDigests(spark, data_dir, table, ledger).fingerprint()
+        return found.select(F.lit(table).alias("table_name"), "row_count", "content_hash")
+
+    with ThreadPoolExecutor(max_workers=len(FINGERPRINT_TABLES)) as pool:  # many small jobs
+        parts = list(pool.map(fingerprint, FINGERPRINT_TABLES))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
