@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.operators.cumulative import running_sums
+from tabml.session import checkpoint_root
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -134,3 +135,59 @@ def score_separation(df: DataFrame, by: Sequence[str], label: str, score: str, p
         F.when(both, F.col("_best._gap")).alias("ks_statistic"),
         F.when(both, -F.col("_best.col2")).alias("threshold"),
     )
+
+
+def auc_gains(pairs: DataFrame, by: Sequence[str], label: str, score: str, base: str,
+              partitions: int | None = None) -> DataFrame:
+    """How much better ``score`` separates the classes than ``base`` on the same rows, with its standard error.
+
+    A positive's place is the share of negatives that score lower, a negative's
+    the share of positives that score higher; ties count half.  The AUC is the
+    mean place of either class, so the gain is the mean change of place, and the
+    spread of the changes within each class gives its error (DeLong, DeLong and
+    Clarke-Pearson).  Rows with equal scores are counted together throughout.
+
+    Returns ``by``, rows, gain and standard_error; the last two are NULL with
+    fewer than two rows of a class.
+    """
+    checkpoint_root(pairs.sparkSession)
+    y = F.col(label)
+    counts = pairs.groupBy(*by, F.col(score).alias("_own"), F.col(base).alias("_base")).agg(
+        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
+    ).checkpoint()
+    sides = F.array(*[F.struct(F.lit(s).alias("_side"), F.col(s).alias("_value")) for s in ("_own", "_base")])
+    per_score = counts.select(*by, F.inline(sides), "pos", "neg").groupBy(*by, "_side", "_value").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+    )
+    cum = running_sums(per_score, [*by, "_side"], "_value", ["pos", "neg"], partitions=partitions)
+    places = cum.select(
+        *by, "_side", "_value",
+        F.try_divide(F.col("neg_cum") - F.col("neg") / 2.0, F.col("neg_total")).alias("pos_place"),
+        F.try_divide(F.col("pos_total") - F.col("pos_cum") + F.col("pos") / 2.0, F.col("pos_total")).alias("neg_place"),
+    )
+    changes = counts
+    for side in ("_own", "_base"):
+        at = places.filter(F.col("_side") == side).select(
+            *by, F.col("_value").alias(side), *[F.col(f"{c}_place").alias(f"{c}{side}") for c in ("pos", "neg")]
+        )
+        changes = changes.join(at, [*by, side])
+    changes = changes.select(
+        *by, "pos", "neg", *[(F.col(f"{c}_own") - F.col(f"{c}_base")).alias(f"{c}_change") for c in ("pos", "neg")]
+    ).checkpoint()
+    means = changes.groupBy(*by).agg(
+        *[F.sum(c).alias(f"{c}_rows") for c in ("pos", "neg")],
+        *[F.try_divide(F.sum(F.col(c) * F.col(f"{c}_change")), F.sum(c)).alias(f"{c}_mean") for c in ("pos", "neg")],
+    )
+    spread = changes.join(means, list(by)).groupBy(*by, *[c for c in means.columns if c not in by]).agg(
+        *[F.sum(F.col(c) * (F.col(f"{c}_change") - F.col(f"{c}_mean")) ** 2).alias(f"{c}_squares") for c in ("pos", "neg")]
+    )
+    enough = (F.col("pos_rows") > 1) & (F.col("neg_rows") > 1)
+    error = F.sqrt(sum(
+        F.try_divide(F.col(f"{c}_squares"), (F.col(f"{c}_rows") - 1) * F.col(f"{c}_rows")) for c in ("pos", "neg")
+    ))
+    return spread.select(
+        *by,
+        (F.col("pos_rows") + F.col("neg_rows")).alias("rows"),
+        F.when(enough, F.col("pos_mean")).alias("gain"),
+        F.when(enough, error).alias("standard_error"),
+    )

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import is_integer_text
+from tabml.operators.calibration import calibrated_scores
 from tabml.operators.metrics import (
     auc_from_counts,
+    auc_gains,
     confusion_counts,
     confusion_matrix,
     roc_auc,
@@ -58,6 +60,35 @@ def score_separation_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_separation(_scores(spark, data_dir), [VERSION], "Survived", "probability")
 
 
+def calibrate_scores_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and probability, the chance of class 1 that the holdout shows for it."""
+    found = calibrated_scores(_scores(spark, data_dir), VERSION, "Survived", "probability")
+    return found.withColumnRenamed("rows", "holdout_rows")
+
+
+def auc_gain_over_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version, its AUC gain over the production version on passengers that both scored.
+
+    ``low`` and ``high`` enclose the gain with 95% confidence; a version is better
+    if even ``low`` is above 0.  Without a production version there are no rows.
+    """
+    registry, scores = read_table(spark, data_dir, "model_versions"), _scores(spark, data_dir)
+    production = F.lit(registry.filter("stage = 'Production'").agg(F.max(VERSION)).first()[0])
+    others = scores.filter(F.col(VERSION) != production).select(VERSION, "PassengerId", "probability")
+    base = scores.filter(F.col(VERSION) == production).select("PassengerId", "Survived", F.col("probability").alias("base"))
+    gains = auc_gains(others.join(base, "PassengerId"), [VERSION], "Survived", "probability", "base")
+    margin = 1.96 * F.col("standard_error")
+    return others.select(VERSION).distinct().join(gains, VERSION, "left").select(
+        VERSION,
+        F.coalesce("rows", F.lit(0)).alias("passengers"),
+        F.col("gain").alias("auc_gain"),
+        "standard_error",
+        (F.col("gain") - margin).alias("low"),
+        (F.col("gain") + margin).alias("high"),
+        (F.col("gain") - margin > 0).alias("better"),
+    )
+
+
 SEGMENT_COLUMNS = ("Sex", "Embarked", "Title", "Pclass")
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tabml.operators.history import HistoryStore
 from tabml.operators.prep import union_by_name
+from tabml.operators.versions import record_versions
 from tabml.plans.preparation import read_raw
-from tabml.session import shared_workspace
+from tabml.session import fresh_dir, shared_workspace
 from tabml.sources.schemas import PASSENGER_TRAIN
-from tabml.sources.tables import files_state, read_table
+from tabml.sources.tables import files_state, read_table, write_table
 
 OUTPUT_COLS = PASSENGER_TRAIN.fieldNames() + ["last_batch_id", "last_loaded_at", "deliveries"]
 
@@ -40,3 +41,15 @@ def upsert_passenger_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = passenger_store(spark, data_dir, history_folder(spark, data_dir, "upsert"))
     store.merge(read_table(spark, data_dir, "passenger_batches"), batch_unit())
     return store.read().select(*OUTPUT_COLS)
+
+
+def version_passenger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each passenger's record, so that past training data can be rebuilt.
+
+    Rows of the raw files were delivered before every batch.  ``valid_at`` picks
+    the versions of a moment.
+    """
+    deliveries = union_by_name(*read_raw(spark, data_dir), read_table(spark, data_dir, "passenger_batches"))
+    columns = [c for c in PASSENGER_TRAIN.fieldNames() if c != "PassengerId"]
+    versions = record_versions(deliveries, "PassengerId", "loaded_at", columns)
+    return spark.read.parquet(write_table(versions, fresh_dir(spark, data_dir, "history", "versions")))

@@ -208,3 +208,41 @@ def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     records = request_records(distinct_requests(spark, data_dir))
     candidate = retrained_on_batches(spark, data_dir).tuned.model
     return shadow_scores(production_model(spark, data_dir), candidate, records, fresh_dir(spark, data_dir, "shadow"))
+
+
+# ---------------------------------------------------------------- records prepared unlike the training data
+
+
+def serving_skew(model: PipelineModel, records: DataFrame, age_mean: float | None) -> DataFrame:
+    """Per client, the valid records that the training rules would prepare differently, and the answers that changes.
+
+    The family fields are derived anew from their parts, and an age of 0, sent
+    when it is unknown, becomes ``age_mean``; the other fields stay as sent.
+    """
+    # Counts of any size are valid, so their sum may need more than an integer.
+    family = F.col("SibSp").cast("bigint") + F.col("Parch") + 1
+    alone = F.when(family == 1, 1).otherwise(0)
+    valid = records.filter("valid").withColumns({
+        "_family": (F.col("FamilySize") != family) | (F.col("IsAlone") != alone),
+        "_age": F.col("Age") == 0,
+    })
+    sent = with_probability(model, valid, "_sent")
+    corrected = sent.withColumns({
+        "FamilySize": family,
+        "IsAlone": alone,
+        "Age": F.when(F.col("_age"), F.lit(age_mean).cast("double")).otherwise(F.col("Age")),
+    })
+    scored = with_probability(model, corrected, "_corrected")
+    return scored.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("_family").alias("wrong_family"),
+        F.count_if("_age").alias("unknown_age"),
+        F.count_if(F.col("_family") | F.col("_age")).alias("skewed"),
+        F.count_if((F.col("_sent") > 0.5) != (F.col("_corrected") > 0.5)).alias("changed_answers"),
+    )
+
+
+def serving_skew_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clients prepare scoring records unlike the training data, and how many answers that changes."""
+    records = request_records(distinct_requests(spark, data_dir))
+    return serving_skew(production_model(spark, data_dir), records, mean_values(*read_raw(spark, data_dir))["Age"])

@@ -37,6 +37,8 @@ HOLDOUT_SALT = "42"
 FOLD_SALT = "cv-fold"
 DEFAULT_GRID = {"numTrees": (10, 20), "maxDepth": (5, 10)}
 SEED = 42
+# Trees and depth of the forest that is fitted without tuning, to compare inputs or training rows.
+FIXED_FOREST = (20, 10)
 # Rows per partition of a training set; one tree level is one pass over every partition.
 ROWS_PER_FIT_PARTITION = 250_000
 
@@ -434,6 +436,6 @@ def fit_forest_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
     processed, _ = processed_passengers(spark, data_dir)
     labelled = with_holdout_split(split_by_source(processed, "train"), PASSENGERS.key)
     fit_rows = fit_frame(labelled.filter("split_name = 'fit'"))
-    model = fit_model(labelled, fit_rows, 20, 10)
+    model = fit_model(labelled, fit_rows, *FIXED_FOREST)
     holdout = labelled.filter("split_name = 'holdout'")
     return predictions(model, holdout, ["PassengerId", "Survived"])

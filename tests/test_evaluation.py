@@ -1,19 +1,23 @@
 """Evaluation jobs against reference SQL, and metric edge cases on hand-made rows."""
 
 import random
+import statistics
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tabml.operators.calibration import calibrated_scores
 from tabml.operators.cumulative import running_sums
-from tabml.operators.metrics import confusion_counts, roc_auc, roc_auc_binned, with_class_metrics
+from tabml.operators.metrics import auc_gains, confusion_counts, roc_auc, roc_auc_binned, with_class_metrics
 from tabml.plans import evaluation as ev
 from tabml.plans.reference_sql import reference_sql
 
 from conftest import assert_same_rows
 
 JOBS = {
+    "calibrate_scores_by_model": ev.calibrate_scores_by_model,
+    "auc_gain_over_production": ev.auc_gain_over_production,
     "holdout_quality_by_segment": ev.holdout_quality_by_segment,
     "confusion_matrix_by_model": ev.confusion_matrix_by_model,
     "classification_metrics_by_model": ev.classification_metrics_by_model,
@@ -142,3 +146,60 @@ def test_auc_property_brute_force(spark, pairs, cut):
         assert got is None
     else:
         assert got == pytest.approx(_brute_auc(rows), abs=1e-12)
+
+
+def test_calibrated_example_and_groups_apart(spark):
+    rows = [(1, 0.1, 0), (1, 0.2, 1), (1, 0.3, 0), (1, 0.9, 1), (2, 0.5, 1), (2, 0.1, 1)]
+    df = spark.createDataFrame(rows, "g int, s double, y int")
+    found = {(r.g, r.s): (r.rows, r.positives, r.calibrated) for r in calibrated_scores(df, "g", "y", "s").collect()}
+    assert found == {
+        (1, 0.1): (1, 0, 0.0), (1, 0.2): (1, 1, 0.5), (1, 0.3): (1, 0, 0.5), (1, 0.9): (1, 1, 1.0),
+        (2, 0.1): (1, 1, 1.0), (2, 0.5): (1, 1, 1.0),
+    }
+    assert calibrated_scores(df.limit(0), "g", "y", "s").collect() == []
+
+
+def test_calibration_keeps_sums_and_ignores_the_scale_of_scores(spark):
+    rng = random.Random(4)
+    rows = [(s, int(rng.random() < s * s)) for s in (round(rng.random(), 3) for _ in range(3000))]
+    df = spark.createDataFrame(rows, "s double, y int").selectExpr("1 AS g", "s", "y")
+    found = sorted((r.s, r.rows, r.positives, r.calibrated) for r in calibrated_scores(df, "g", "y", "s").collect())
+    fit = [r[3] for r in found]
+    assert fit == sorted(fit) and 0 <= fit[0] and fit[-1] <= 1
+    assert sum(r[1] * r[3] for r in found) == pytest.approx(sum(r[2] for r in found))
+    cubed = calibrated_scores(df.selectExpr("g", "s * s * s - 5 AS s", "y"), "g", "y", "s").orderBy("s").collect()
+    assert [r.calibrated for r in cubed] == pytest.approx(fit)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_auc_gains_equal_brute_force(spark, partitions):
+    rng = random.Random(5)
+    rows = [(y, round(rng.random() + 0.4 * y, 1), round(rng.random() + 0.2 * y, 1)) for y in (rng.randint(0, 1) for _ in range(200))]
+    # The second group scores like its base, the third has one positive only.
+    rows = [("a", *r) for r in rows] + [("b", y, s, s) for y, s, _ in rows] + [("c", 1, 0.5, 0.1), ("c", 0, 0.2, 0.2), ("c", 0, 0.1, 0.2)]
+    df = spark.createDataFrame(rows, "g string, y int, own double, base double")
+    found = {r.g: r for r in auc_gains(df, ["g"], "y", "own", "base", partitions).collect()}
+
+    def places(column, y):
+        own, others = ([r[column] for r in rows if r[0] == "a" and r[1] == c] for c in (y, 1 - y))
+        sign = 1 if y else -1
+        return [sum(((s - o) * sign > 0) + 0.5 * (s == o) for o in others) / len(others) for s in own]
+
+    changes = [[a - b for a, b in zip(places(2, y), places(3, y))] for y in (1, 0)]
+    error = sum(statistics.variance(c) / len(c) for c in changes) ** 0.5
+    assert found["a"].rows == 200
+    assert found["a"].gain == pytest.approx(statistics.mean(changes[0]))
+    assert found["a"].standard_error == pytest.approx(error)
+    assert tuple(found["b"]) == ("b", 200, 0.0, 0.0)
+    assert tuple(found["c"]) == ("c", 3, None, None)
+
+
+def test_gain_without_a_production_version_or_common_passengers(spark, tmp_path):
+    scores = [(1, 1, 1, 0.5), (1, 2, 0, 0.4), (2, 3, 1, 0.5)]
+    spark.createDataFrame(scores, "model_version int, PassengerId long, Survived int, probability double").write.parquet(
+        f"{tmp_path}/holdout_scores.parquet"
+    )
+    for stage, expected in (("None", []), ("Production", [(2, 0, None, None, None, None, None)])):
+        registry = spark.createDataFrame([(1, stage)], "model_version int, stage string")
+        registry.write.mode("overwrite").parquet(f"{tmp_path}/model_versions.parquet")
+        assert [tuple(r) for r in ev.auc_gain_over_production(spark, str(tmp_path)).collect()] == expected

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabml.operators.history import HistoryStore
+from tabml.operators.versions import record_versions, valid_at
 from tabml.plans import history as hs
 from tabml.plans.reference_sql import reference_sql
 from tabml.session import fresh_dir
@@ -72,3 +73,26 @@ def test_several_files_per_bucket_and_an_empty_start(spark, small_dir):
         store.initialize(batches.limit(0))
         assert store.merge(batches, hs.batch_unit()) == batches.count()
     assert sorted(map(str, stores[0].read().collect())) == sorted(map(str, stores[1].read().collect()))
+
+
+def test_versions_match_reference_sql_and_end_in_the_current_record(spark, small_dir):
+    versions = hs.version_passenger_history(spark, small_dir)
+    assert_same_rows(versions, reference_sql("version_passenger_history"), small_dir)
+    names = PASSENGER_TRAIN.fieldNames()
+    last = versions.filter("valid_to IS NULL").select(names).collect()
+    current = hs.upsert_passenger_history(spark, small_dir).select(names).collect()
+    assert sorted(map(str, last)) == sorted(map(str, current))
+
+
+def test_only_changes_start_a_version(spark):
+    nan = float("nan")
+    rows = [
+        (1, None, "a", None), (1, 1, "a", None), (1, 2, "a", nan), (1, 3, "a", nan), (1, 4, "A", nan), (1, 5, "a", nan),
+        (1, 5, "a", nan), (2, 9, None, 0.5),
+    ]
+    df = spark.createDataFrame(rows, "k int, day int, name string, age double").orderBy(F.desc("day"))
+    versions = record_versions(df, "k", "day", ["name", "age"])
+    found = [tuple(r)[:5] for r in versions.orderBy("k", "version").collect()]
+    assert found == [(1, 1, None, 2, "a"), (1, 2, 2, 4, "a"), (1, 3, 4, 5, "A"), (1, 4, 5, None, "a"), (2, 1, 9, None, None)]
+    then = versions.filter(valid_at(F.lit(4))).collect()
+    assert [(r.k, r.name) for r in then] == [(1, "A")]

@@ -111,3 +111,17 @@ def test_shadow_scores(spark, small_dir, models):
     changed = spark.read.parquet(out)
     assert changed.count() == sum(r.to_positive + r.to_negative for r in found)
     assert changed.filter("(production > 0.5) = (candidate > 0.5)").isEmpty()
+
+
+def test_serving_skew(spark, small_dir):
+    records = request_records(distinct_requests(spark, small_dir)).filter("valid")
+    rows = pr.serving_skew_by_client(spark, small_dir).collect()
+    assert sum(r.records for r in rows) == records.count() and sum(r.changed_answers for r in rows) > 0
+    assert all(r.changed_answers <= r.skewed <= min(r.records, r.wrong_family + r.unknown_age) for r in rows)
+    # Records corrected beforehand have nothing left to correct; huge counts are valid too.
+    model, first = production_model(spark, small_dir), records.limit(1).drop("SibSp", "Parch", "FamilySize", "IsAlone", "Age")
+    made = [("right", 0, 0, 1, 1, 30.0), ("alone", 0, 0, 1, 0, 30.0), ("age", 1, 0, 2, 0, 0.0), ("huge", 2**31 - 1, 5, 2, 0, 0.0)]
+    fields = "client_id string, SibSp int, Parch int, FamilySize int, IsAlone int, Age double"
+    made = spark.createDataFrame(made, fields).crossJoin(first.drop("client_id"))
+    found = {r.client_id: tuple(r)[1:5] for r in pr.serving_skew(model, made, 29.5).collect()}
+    assert found == {"right": (1, 0, 0, 0), "alone": (1, 1, 0, 1), "age": (1, 0, 1, 1), "huge": (1, 1, 1, 1)}
