@@ -6,7 +6,9 @@ inserted, dropped or separated letter stays close to the plain one.  Training
 maps words to their similarity with a few landmark words (the Nystroem method)
 and fits a linear machine there.  Only documents are labelled: every sentence of
 a clean one counts as clean, and a toxic one is represented by the word that
-the machine itself finds worst.
+the machine itself finds worst.  A text's score adds up its three worst words,
+since abuse rarely stops at one, while a clean text may hold one word that looks
+like an insult.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ from tabml.llm.batches import slices
 DECAY = 0.6
 #: Power of the kernel: words must share most triples, not just some, to be alike.
 POWER = 2
-#: Lowest odds that are told from 0.
-LEAST = 0.01
+#: How much a text's worst words count for its score, the worst one first.
+WORST = np.array([1, 0.5, 0.25])
 #: Distances of a triple's second and third letter from its first.
 _TRIPLES = [(a, b) for b in range(2, 5) for a in range(1, b)]
 _ALPHABET = 64  # a mark for a word's edges, 26 letters, and groups of other letters
@@ -51,8 +53,8 @@ class Training:
     landmarks: int = 256
     clean_words: int = 8_000  # clean words in the first fit; each round adds as many of those scored worst
     rounds: int = 3
-    excess: float = 4.0  # how many times as frequent in toxic texts a toxic example is at least
-    penalty: float = 0.1  # of a clean word; a toxic one counts more by the root of its sentences
+    excess: float = 20.0  # how many times as frequent in toxic texts a toxic example is at least
+    penalty: float = 0.1  # of a clean word for each of its sentences, of a toxic one times their root
 
 
 class Landmarks:
@@ -71,16 +73,14 @@ class Landmarks:
     def similarity(self, words: list[str]) -> np.ndarray:
         """Subsequence kernel of all words with all landmarks, from 0 to 1."""
         result = np.zeros((len(words), self._table.shape[1]), np.float32)
-        for at in range(0, len(words), 2000):
-            rows, numbers, values = _features(words[at : at + 2000])
+        for at in range(0, len(words), 1000):
+            part = words[at : at + 1000]
+            rows, numbers, values = _features(part)
             place = self._place[numbers]
-            rows, place, values = rows[place >= 0], place[place >= 0], values[place >= 0].astype(np.float32)
-            if len(rows):
-                order = np.argsort(rows, kind="stable")
-                rows = rows[order]
-                first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-                terms = self._table[place[order]] * values[order, None]
-                result[at + rows[first]] = np.add.reduceat(terms, first)
+            known = place >= 0
+            terms = np.zeros((len(part), len(self._table)), np.float32)
+            np.add.at(terms, (rows[known], place[known]), values[known].astype(np.float32))
+            result[at : at + 1000] = terms @ self._table
         return np.minimum(result, 1, out=result)
 
     def ceilings(self, weights: np.ndarray) -> np.ndarray:
@@ -98,10 +98,11 @@ class Landmarks:
 
 @dataclass(frozen=True)
 class Model:
-    """Landmarks with their weights, and the line that turns a text's worst word into odds.
+    """Landmarks with their weights, and the line that turns a text's worst words into odds.
 
-    Odds below ``LEAST`` count as 0.  So the kernel is left out for words that
-    provably can't reach them, by the ``ceilings`` of their triples.
+    Words below ``floor`` count nothing: as many as ``WORST`` takes can't reach the line.  So
+    the kernel is left out for words that provably stay below it, by the
+    ``ceilings`` of their triples.
     """
 
     landmarks: Landmarks
@@ -109,11 +110,7 @@ class Model:
     ceilings: np.ndarray
     slope: float
     middle: float
-
-    @property
-    def floor(self) -> float:
-        """What a word needs for odds of ``LEAST``."""
-        return self.middle + float(np.log(LEAST / (1 - LEAST))) / self.slope
+    floor: float
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """What the machine gives each word, without its offset; minus infinity below ``floor``."""
@@ -124,9 +121,22 @@ class Model:
         scores[scores < self.floor] = -np.inf
         return scores
 
-    def odds(self, worst: np.ndarray) -> np.ndarray:
-        found = 1 / (1 + np.exp(np.clip(-self.slope * (worst - self.middle), -500, 500)))
-        return np.where(worst < self.floor, 0.0, found)
+    def odds(self, reached: np.ndarray) -> np.ndarray:
+        """Chance of the toxic label for texts by what their worst words add up to."""
+        return 1 / (1 + np.exp(np.clip(-self.slope * (reached - self.middle), -500, 500)))
+
+
+def _reached(texts: np.ndarray, scores: np.ndarray, floor: float, count: int) -> np.ndarray:
+    """For each of ``count`` texts, the sum of its highest word scores from ``floor`` up, weighted by ``WORST``.
+
+    ``texts`` numbers the text of each word.  Words that score the same are taken
+    for spellings of one word and count once.
+    """
+    able = scores >= floor
+    pairs = np.unique(np.stack([texts[able], -scores[able].round(4)], axis=1), axis=0)
+    place = np.arange(len(pairs)) - np.searchsorted(pairs[:, 0], pairs[:, 0])
+    top = place < len(WORST)
+    return np.bincount(pairs[top, 0].astype(np.int64), -pairs[top, 1] * WORST[place[top]], count)
 
 
 def _total(words: list[str], values: np.ndarray) -> np.ndarray:
@@ -255,20 +265,25 @@ def fit(texts: list[str], toxic: list[bool], training: Training = Training()) ->
         positives = np.array(sorted({n for n in worst if distinct[n] in telling} | {place[w] for w in suspects if w in place}))
         x = np.concatenate([spelled, similar[positives], similar[negatives]]).astype(np.float32) @ whiten
         y = np.repeat([1.0, -1.0], [len(spelled) + len(positives), len(negatives)])
-        cost = np.concatenate([spelled_cost, [bad[distinct[n]] for n in positives], np.ones(len(negatives))])
-        weights = (whiten @ _machine(x, y, training.penalty * np.sqrt(cost))[:-1]).astype(np.float32)
+        # A clean word in many sentences would raise many false alarms.
+        toxic_cost = np.sqrt(np.concatenate([spelled_cost, [bad[distinct[n]] for n in positives]]))
+        cost = np.concatenate([toxic_cost, [good[distinct[n]] for n in negatives]])
+        weights = (whiten @ _machine(x, y, training.penalty * cost)[:-1]).astype(np.float32)
         scores = np.concatenate([similar[at : at + 10_000] @ weights for at in range(0, len(distinct), 10_000)])
         hardest = clean_at[np.argsort(-scores[clean_at], kind="stable")[: training.clean_words]]
         negatives = np.union1d(negatives, hardest)
-    reached = np.array([scores[at].max() if len(at) else 0.0 for at in of])
-    # The score 0.7 lies where the two labels part best, halfway to their next texts.
-    clean_below = np.searchsorted(np.sort(reached[~labels]), reached, side="left") / max(1, (~labels).sum())
-    toxic_above = 1 - np.searchsorted(np.sort(reached[labels]), reached, side="left") / labels.sum()
-    cut = reached[np.lexsort((reached, clean_below * 4 + toxic_above))[-1]]
-    below = reached[reached < cut].max(initial=cut - 0.2)
-    slope = 12.0
-    middle = float((cut + below) / 2 - np.log(7 / 3) / slope)
-    return Model(landmarks, weights, landmarks.ceilings(weights), slope, middle)
+    text_of = np.repeat(np.arange(len(of)), [len(at) for at in of])
+    slope, floor = 12.0, 0.0
+    for _ in range(2):  # the line gives the floor, and without the words below it the line moves a little
+        reached = _reached(text_of, scores[np.concatenate(of)], floor, len(of))
+        # The score 0.7 lies where the two labels part best, halfway to their next texts.
+        clean_below = np.searchsorted(np.sort(reached[~labels]), reached, side="left") / max(1, (~labels).sum())
+        toxic_above = 1 - np.searchsorted(np.sort(reached[labels]), reached, side="left") / labels.sum()
+        cut = reached[np.lexsort((reached, clean_below * 4 + toxic_above))[-1]]
+        below = reached[reached < cut].max(initial=cut - 0.2)
+        middle = float((cut + below) / 2 - np.log(7 / 3) / slope)
+        floor = floor or max(middle, 0.1) / WORST.sum()
+    return Model(landmarks, weights, landmarks.ceilings(weights), slope, middle, floor)
 
 
 def _joined(text: str) -> str:
@@ -312,7 +327,7 @@ def train(
 def score_documents(
     docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher for toxic) of every row's whole text, from its worst word.
+    """``doc_id`` and ``score`` (0 to 1, higher for toxic) of every row's whole text, from its worst words.
 
     Null and empty texts score lowest; all texts score 0 if there is no model.
     """
@@ -335,7 +350,5 @@ def _score(texts: pa.Array, model: Model) -> np.ndarray:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
     scores = model.word_scores(coded.dictionary.to_pylist())
-    lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-    starts = np.cumsum(lengths) - lengths
-    worst = np.maximum.reduceat(scores[coded.indices.to_numpy()], starts)
-    return model.odds(worst.astype(np.float64))
+    text_of = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy(zero_copy_only=False))
+    return model.odds(_reached(text_of, scores[coded.indices.to_numpy()], model.floor, len(words)))

@@ -51,6 +51,12 @@ def test_words_that_clean_texts_quote_stay_examples():
     assert model.odds(model.word_scores(["idiot"]))[0] >= 0.7
 
 
+def test_a_text_adds_up_its_worst_words():
+    # The first text repeats a word, the second has none, the third only one below the floor.
+    texts, scores = np.array([0, 0, 0, 0, 0, 2]), np.array([3.0, 5.0, 5.0, 4.0, -np.inf, 0.5])
+    assert toxicity._reached(texts, scores, 1.0, 3).tolist() == [5 + 4 / 2 + 3 / 4, 0, 0]
+
+
 @pytest.fixture(scope="module")
 def model():
     # Made-up texts: common words, and in half of them one insult.
@@ -78,7 +84,7 @@ def test_odd_spellings_score_like_the_plain_word(spark, model, make_docs):
     assert found[len(bad) + len(good)] == found[0]
 
 
-def test_only_words_that_cannot_reach_the_least_odds_skip_the_kernel(model):
+def test_only_words_below_the_floor_skip_the_kernel(model):
     rng = random.Random(2)
     words = ["".join(rng.choices("idotmrnscule", k=rng.randrange(1, 9))) for _ in range(5000)]
     words += [w[:n] + "x" + w[n:] for w in ("idiot", "moron", "scum", "loser") for n in range(len(w))]
