@@ -30,7 +30,7 @@ from tabml.plans.training import (
     with_holdout_split,
     with_imputer,
 )
-from tabml.session import checkpoint_root, fresh_dir
+from tabml.session import checkpoint_root, fresh_dir, scratch_dir
 from tabml.sources.tables import read_table, write_table
 from tabml.spec import PASSENGERS
 
@@ -182,6 +182,17 @@ def live_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- replay of logged requests
 
 
+def stored_valid(records: DataFrame) -> DataFrame:
+    """Valid records, stored before they are scored.
+
+    A filter on ``valid`` over records that are not stored is pushed below their
+    projections, and every use of a field then repeats its checks.
+    """
+    return records.sparkSession.read.schema(records.schema).parquet(
+        write_table(records, scratch_dir(records.sparkSession))
+    ).filter("valid")
+
+
 def shadow_scores(production: PipelineModel, candidate: PipelineModel, records: DataFrame, out_dir: str) -> DataFrame:
     """Per month of arrival, how the candidate's answers to valid records differ from production's.
 
@@ -189,7 +200,7 @@ def shadow_scores(production: PipelineModel, candidate: PipelineModel, records:
     to ``out_dir`` with both probabilities.
     """
     checkpoint_root(records.sparkSession)
-    valid = records.filter("valid")
+    valid = stored_valid(records)
     both = with_probability(candidate, with_probability(production, valid, "production"), "candidate")
     month = F.trunc(utc_day("received_at"), "month").alias("arrival_month")
     scored = both.select("request_id", "record_index", "client_id", month, "production", "candidate").checkpoint()

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.operators.records import validate_records
 from tabml.operators.registry import ModelRegistry
 from tabml.plans import promotion as pr
 from tabml.plans.preparation import prepare_rows, read_raw
@@ -125,3 +126,12 @@ def test_serving_skew(spark, small_dir):
     made = spark.createDataFrame(made, fields).crossJoin(first.drop("client_id"))
     found = {r.client_id: tuple(r)[1:5] for r in pr.serving_skew(model, made, 29.5).collect()}
     assert found == {"right": (1, 0, 0, 0), "alone": (1, 1, 0, 1), "age": (1, 0, 1, 1), "huge": (1, 1, 1, 1)}
+
+
+def test_records_are_checked_once_before_scoring(spark):
+    """Scoring reads stored fields; it never parses a body or checks a field again."""
+    log = spark.createDataFrame([(1, "[1]"), (2, "no JSON")], "request_id bigint, body string")
+    records = validate_records(log, ["request_id"])
+    valid = pr.stored_valid(records)
+    assert valid.schema.names == records.schema.names and valid.isEmpty()
+    assert valid.inputFiles() and not records.filter("valid").inputFiles()
