@@ -233,7 +233,7 @@ def serving_skew(model: PipelineModel, records: DataFrame, age_mean: float | Non
     # Counts of any size are valid, so their sum may need more than an integer.
     family = F.col("SibSp").cast("bigint") + F.col("Parch") + 1
     alone = F.when(family == 1, 1).otherwise(0)
-    valid = records.filter("valid").withColumns({
+    valid = stored_valid(records).withColumns({
         "_family": (F.col("FamilySize") != family) | (F.col("IsAlone") != alone),
         "_age": F.col("Age") == 0,
     })
