@@ -29,7 +29,7 @@ from tabml.functions.columns import finite_or_null, group_size, key_bucket
 from tabml.operators.metrics import auc_from_counts, confusion_counts, roc_auc, score_counts, with_class_metrics
 from tabml.operators.prep import split_by_source, union_by_name
 from tabml.plans.preparation import processed_passengers, read_raw
-from tabml.session import workspace
+from tabml.session import scratch_dir, workspace
 from tabml.sources.tables import files_state, write_table
 from tabml.spec import PASSENGERS, FeatureSpec
 
@@ -224,52 +224,53 @@ def cross_validate(df: DataFrame, grid: dict = DEFAULT_GRID, folds: int = 3, see
     ``df`` must carry ``fold``.  The feature stages are fitted once per fold on
     its training part (so vocabularies never see the validation fold); then
     every setting's forest is fitted
-    concurrently from a thread pool, and all validation folds are scored in
-    one grouped AUC job.
+    concurrently from a thread pool.  All forests of a fold score its rows in
+    one pass, and the score counts go to one stored table, so the grouped AUC
+    job over them has one input and as many tasks as its size needs.
     """
     points = grid_points(grid)
+    spark = df.sparkSession
     encoded: dict[int, tuple[DataFrame, DataFrame]] = {}
 
     def encode(k: int) -> None:
-        # The encoded rows are a row-wise projection of the cached input; the forest caches its
-        # own binned copy, so they are not cached a second time.
+        # Every forest of the fold passes over its training rows several times before it has its own binned copy.
         train = df.filter(F.col("fold") != k)
         features = Pipeline(stages=feature_stages(spec)).fit(train)
-        fit_part = features.transform(train).select("features", "label")
+        fit_part = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         valid = features.transform(df.filter(F.col("fold") == k)).select("features", "label")
         encoded[k] = (fit_part, valid)
 
-    lock = threading.Lock()
-    scored: list[DataFrame] = []
-
-    def run(task):
-        k, trees, depth = task
-        fit_part, valid = encoded[k]
-        model = forest(trees, depth, seed).fit(fit_part)
-        p = vector_to_array(F.col("probability"))[1]
-        out = model.transform(valid).select(
-            F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(k).alias("fold"),
-            "label", p.alias("probability"),
-        )
-        counts = score_counts(out, ["num_trees", "max_depth", "fold"], "label", "probability")
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        counts.count()
-        with lock:
-            scored.append(counts)
+    def fit(task):
+        k, (trees, depth) = task
+        return forest(trees, depth, seed).fit(encoded[k][0])
 
+    tasks = list(product(range(folds), points))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(encode, range(folds)))
-        list(pool.map(run, [(k, t, d) for k in range(folds) for (t, d) in points]))
-    everything = scored[0]
-    for s in scored[1:]:
-        everything = everything.unionByName(s)
-    aucs = auc_from_counts(everything, ["num_trees", "max_depth", "fold"], "probability").select(
-        "num_trees", "max_depth", "fold", "auc"
-    )
+        try:
+            list(pool.map(encode, range(folds)))
+            models = dict(zip(tasks, pool.map(fit, tasks)))
+        finally:
+            for fit_part, _ in encoded.values():
+                fit_part.unpersist()
+
+    def scored(k: int) -> DataFrame:
+        rows = encoded[k][1]
+        for n, point in enumerate(points):
+            model = models[k, point].setProbabilityCol(f"_p{n}").setRawPredictionCol("").setPredictionCol("")
+            rows = model.transform(rows)
+        each = F.array(*[
+            F.struct(F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(k).alias("fold"),
+                     vector_to_array(F.col(f"_p{n}"))[1].alias("probability"))
+            for n, (trees, depth) in enumerate(points)
+        ])
+        return rows.select("label", F.inline(each))
+
+    by = ["num_trees", "max_depth", "fold"]
+    counts = score_counts(union_by_name(*map(scored, range(folds))), by, "label", "probability")
+    counts = spark.read.schema(counts.schema).parquet(write_table(counts, scratch_dir(spark)))
+    aucs = auc_from_counts(counts, by, "probability").select(*by, "auc")
     aucs = aucs.persist(StorageLevel.MEMORY_AND_DISK)
     aucs.count()
-    for s in scored:
-        s.unpersist()
     return aucs
 
 

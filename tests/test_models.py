@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabml.plans import scoring, training
 from tabml.plans.training import load_model, predictions
+from tabml.spec import PASSENGERS
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,21 @@ def test_a_changed_training_file_gives_a_new_model(spark, small_dir, tmp_path):
     assert files_state(spark, data, "passenger_train") != state and second.model_path != first.model_path
     assert second.report.first().holdout_rows < first.report.first().holdout_rows
 
+
+
+def test_fold_scores_are_read_from_one_table(spark, monkeypatch):
+    """The AUC job's plan and tasks don't multiply with the settings and folds."""
+    n = F.col("id")
+    rows = spark.range(150).select(
+        *[(n % (3 + k)).cast("double").alias(c) for k, c in enumerate(PASSENGERS.numeric)],
+        *[F.when(n % 2 == 0, "a").otherwise("b").alias(c) for c in PASSENGERS.categorical],
+        (n % 3).cast("int").alias("fold"), (n % 5 < 2).cast("double").alias("label"),
+    )
+    given = []
+    auc = training.auc_from_counts
+    monkeypatch.setattr(training, "auc_from_counts", lambda counts, *args: given.append(counts) or auc(counts, *args))
+    found = training.cross_validate(rows, {"numTrees": (1, 2), "maxDepth": (2,)}).collect()
+    assert sorted((r.num_trees, r.max_depth, r.fold) for r in found) == [(t, 2, k) for t in (1, 2) for k in range(3)]
+    assert given[0].inputFiles() and given[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    per_fold = given[0].groupBy("num_trees", "fold").agg(F.sum(F.col("pos") + F.col("neg")).alias("n")).collect()
+    assert len(per_fold) == 6 and all(r.n == 50 for r in per_fold)
