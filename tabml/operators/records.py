@@ -75,7 +75,9 @@ def _int_value(x: Column, kind: Column) -> Column:
     from_double = F.when((double == F.floor(double)) & double.between(INT_MIN, INT_MAX), double.cast("int"))
     digits = F.regexp_extract(text, r"^(-?[0-9]+)(?:\.0*)?\z", 1)
     return (
-        F.when(kind == "STRING", F.when(is_integer_text(text), text.try_cast("int")))
+        # Nearly all values are of this kind, and need no detour by way of text.
+        F.when(kind == "BIGINT", F.try_variant_get(x, "$", "int"))
+        .when(kind == "STRING", F.when(is_integer_text(text), text.try_cast("int")))
         .when(kind.isin("DOUBLE", "FLOAT"), from_double)
         .when(_is_numeric(kind), digits.try_cast("int"))
     )
@@ -97,28 +99,25 @@ def _string_value(x: Column, kind: Column) -> Column:
 def with_typed_fields(df: DataFrame, record: str) -> DataFrame:
     """Add the ten record fields of the VARIANT column ``record``, typed, NULL where unacceptable.
 
-    Each field is looked up once and its JSON kind computed once (separate
-    projections, so the optimizer does not repeat them per use).
+    All fields are taken from the record in one pass, and each one's JSON kind is
+    computed once (separate projections, so the optimizer does not repeat them per
+    use).  A record that is no object has none of them.
     """
     names = [f.name for f in RECORD]
     keep = [c for c in df.columns if c != record]
-    is_object = F.schema_of_variant(F.col(record)).startswith("OBJECT")
-    raw = df.select(
-        *keep,
-        is_object.alias("_is_object"),
-        *[F.try_variant_get(F.col(record), f"$.{n}", "variant").alias(f"_x_{n}") for n in names],
-    )
-    kinds = raw.select("*", *[F.schema_of_variant(F.col(f"_x_{n}")).alias(f"_k_{n}") for n in names])
+    fields = F.try_variant_get(F.col(record), "$", f"struct<{','.join(f'{n}:variant' for n in names)}>")
+    raw = df.select(*keep, fields.alias("_x"))
+    kinds = raw.select("*", *[F.schema_of_variant(F.col(f"_x.{n}")).alias(f"_k_{n}") for n in names])
     typed = []
     for f in RECORD:
-        x, k = F.col(f"_x_{f.name}"), F.col(f"_k_{f.name}")
+        x, k = F.col(f"_x.{f.name}"), F.col(f"_k_{f.name}")
         if f.dataType.typeName() == "integer":
             value = _int_value(x, k)
         elif f.dataType.typeName() == "double":
             value = _double_value(x, k)
         else:
             value = _string_value(x, k)
-        typed.append(F.when(F.col("_is_object"), value).alias(f.name))
+        typed.append(value.alias(f.name))
     return kinds.select(*keep, *typed)
 
 
@@ -144,10 +143,5 @@ def validate_records(requests: DataFrame, keep: list[str]) -> DataFrame:
     ).otherwise(
         F.filter(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in names]), lambda e: e.isNotNull())
     )
-    return typed.select(
-        *keep,
-        F.col("record_index").cast("int").alias("record_index"),
-        (F.size(failed) == 0).alias("valid"),
-        failed.alias("errors"),
-        *names,
-    )
+    checked = typed.select(*keep, F.col("record_index").cast("int").alias("record_index"), failed.alias("errors"), *names)
+    return checked.select(*keep, "record_index", (F.size("errors") == 0).alias("valid"), "errors", *names)

@@ -87,6 +87,13 @@ def test_exact_numbers(spark):
     assert [big[(i, 0)].errors for i in range(3)] == [["Fare"], ["Fare"], []]
 
 
+def test_fields_are_taken_from_a_record_in_one_pass(spark):
+    df = spark.createDataFrame([(0, GOOD)], "request_id long, body string").checkpoint()
+    plan = validate_records(df, ["request_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_variant_get(_record") == 1
+    assert "schemaOfVariant(_record" not in plan
+
+
 def test_request_delay_counts(spark, small_dir):
     from pyspark.sql import functions as F
 
