@@ -131,6 +131,13 @@ def test_running_sums_spread_a_large_group(spark):
     assert all("HashAggregate" in line for line in below)
 
 
+def test_running_sums_gather_no_table_on_the_driver(spark, capsys):
+    df = spark.createDataFrame([("a", v, 1) for v in range(20)], "g string, v int, n long")
+    running_sums(df, ["g"], "v", ["n"], partitions=4).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Broadcast" not in plan and "Join" not in plan
+
+
 _pairs = st.lists(st.tuples(st.integers(min_value=0, max_value=9), st.integers(min_value=0, max_value=1)),
                   min_size=2, max_size=50)
 
